@@ -68,12 +68,13 @@ def folded_aggregate(
         else:
             raise ValueError(f"unknown measure kind {kind!r}")
 
-    per_spelling = df.groupBy(*[e.alias(n) for n, e in raw.items()], *plain_keys).agg(*first)
+    spelled = [e.alias(n) for n, e in raw.items()]
+    if first:
+        per_spelling = df.groupBy(*spelled, *plain_keys).agg(*first)
+    else:
+        per_spelling = df.select(*spelled, *plain_keys).distinct()
     keys = [fold(n).alias(f"_key_{n}") for n in raw]
-    merged = per_spelling.groupBy(*keys, *plain_keys).agg(
-        *[F.min(n).alias(n) for n in raw],
-        *second,
-    )
+    merged = per_spelling.groupBy(*keys, *plain_keys).agg(*[F.min(n).alias(n) for n in raw], *second)
     return merged.select(
         *[F.col(f"_raw_{name}").alias(name) for name in text_keys],
         *plain_keys,
