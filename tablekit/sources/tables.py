@@ -27,6 +27,15 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_source(root: str, name: str) -> str:
+    """Path for ``readStream`` over ``<root>/<name>.parquet``.
+
+    File stream sources take a folder or a glob.  Bracketing the first letter
+    turns the table path into a glob that matches exactly that file or folder.
+    """
+    return f"{root.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
+
+
 def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """Read ``<root>/<name>.parquet`` with its declared schema."""
     return spark.read.schema(schema or SCHEMAS[name]).parquet(table_path(root, name))
