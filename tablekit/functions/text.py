@@ -57,8 +57,17 @@ def _col(c: str | Column) -> Column:
 
 
 def fold(c: str | Column) -> Column:
-    """Case- and accent-insensitive key of a text column (NULL stays NULL)."""
-    return F.translate(F.lower(_col(c)), FOLD_FROM, FOLD_TO)
+    """Case- and accent-insensitive key of a text column (NULL stays NULL).
+
+    Pure-ASCII text (one byte per character) needs only ``lower``; the
+    per-character translation runs only on the rest, which keeps the common
+    case as cheap as a plain ``lower``.
+    """
+    col = _col(c)
+    lowered = F.lower(col)
+    return F.when(F.length(col) == F.octet_length(col), lowered).otherwise(
+        F.translate(lowered, FOLD_FROM, FOLD_TO)
+    )
 
 
 def fold_text(s: str) -> str:

@@ -55,14 +55,22 @@ def find_duplicates(
 def deduplicate(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Keep one row per group of copies: the member smallest column by column (NULL first).
 
-    One aggregation: ``min(struct(...))`` per folded key, combined map-side so
-    a group of copies holding a large share of the rows is collapsed before
-    the shuffle.
+    One aggregation per folded key.  Members of a group share their non-text
+    values, so only the text columns go into the ``min(struct(...))``; the rest
+    come from the grouping key.  The aggregation is combined map-side, so a
+    group of copies holding a large share of the rows is collapsed before the
+    shuffle.
     """
     cols = list(columns or df.columns)
     text = _text_columns(df, cols)
     keys = [(fold(c) if c in text else F.col(c)).alias(f"_k{i}") for i, c in enumerate(cols)]
-    return df.groupBy(*keys).agg(F.min(F.struct(*cols)).alias("_kept")).select("_kept.*")
+    text_cols = [c for c in cols if c in text]
+    if not text_cols:
+        return df.select(*cols).distinct()
+    kept = df.groupBy(*keys).agg(F.min(F.struct(*text_cols)).alias("_kept"))
+    return kept.select(
+        *[F.col(f"_kept.{c}").alias(c) if c in text else F.col(f"_k{i}").alias(c) for i, c in enumerate(cols)]
+    )
 
 
 def trim_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:

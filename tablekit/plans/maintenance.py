@@ -177,7 +177,7 @@ def purge_idle_sessions(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_
 def lock_fiscal_year(
     spark: SparkSession, root: str, cutoff: str = LOCK_CUTOFF, as_of: str = LOCK_AS_OF
 ) -> DataFrame:
-    status = read_table(spark, root, "fiscal_status")
+    status = read_table(spark, root, "fiscal_status", balance=False)
     locked = flag_after_cutoff(status, "fiscal_year_locked", cutoff, as_of)
     return run_table_rewrite(spark, locked, f"{workspace(spark, 'fiscal_lock')}/fiscal_status")
 

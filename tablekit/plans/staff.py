@@ -196,12 +196,12 @@ def name_letter_ops(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dept_report_all(spark: SparkSession, root: str, threshold: int = 60000) -> DataFrame:
-    return dept_report(_pay(spark, root), read_table(spark, root, "departments"), threshold)
+    return dept_report(_pay(spark, root), read_table(spark, root, "departments", balance=False), threshold)
 
 
 def dept_report_high_earners(spark: SparkSession, root: str, threshold: int = 60000) -> DataFrame:
     return dept_report(
-        _pay(spark, root), read_table(spark, root, "departments"), threshold, require_high_earner=True
+        _pay(spark, root), read_table(spark, root, "departments", balance=False), threshold, require_high_earner=True
     )
 
 

@@ -36,9 +36,32 @@ def stream_source(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read ``<root>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(schema or SCHEMAS[name]).parquet(table_path(root, name))
+def balance_input(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has cores.
+
+    A table stored as a few large row groups is scanned by a few tasks, and
+    every map-side step after the scan (text folding, partial aggregation,
+    sorting) would run on those tasks alone.  When the scan yields fewer
+    partitions than ``defaultParallelism`` the rows are spread round-robin
+    over that many partitions; a large, well-split input passes through
+    unchanged, so at scale this adds nothing.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_table(
+    spark: SparkSession,
+    root: str,
+    name: str,
+    schema: T.StructType | None = None,
+    balance: bool = True,
+) -> DataFrame:
+    """Read ``<root>/<name>.parquet`` with its declared schema (balanced, see ``balance_input``)."""
+    df = spark.read.schema(schema or SCHEMAS[name]).parquet(table_path(root, name))
+    return balance_input(df) if balance else df
 
 
 def origin_column() -> Column:
@@ -56,8 +79,8 @@ def origin_column() -> Column:
 
 def read_table_with_origin(spark: SparkSession, root: str, name: str) -> DataFrame:
     """``read_table`` plus the ``_origin`` cell column."""
-    df = read_table(spark, root, name)
-    return df.select(*df.columns, origin_column())
+    df = read_table(spark, root, name, balance=False)
+    return balance_input(df.select(*df.columns, origin_column()))
 
 
 def workspace(spark: SparkSession, job: str) -> str:
