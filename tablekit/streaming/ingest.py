@@ -91,12 +91,13 @@ def save_mark(spark: SparkSession, state_dir: str, mark: dt.datetime) -> None:
 
 
 def pending(staged: DataFrame, mark: dt.datetime | None) -> tuple[list[int], dt.datetime | None]:
-    """Buckets with rows ingested at or after ``mark`` (all buckets if None), and the newest ingest time.
+    """Buckets with rows ingested after ``mark`` (all buckets if None), and the newest ingest time.
 
-    Returns at most ``BUCKETS`` numbers; re-running a bucket is harmless, so the
-    comparison is inclusive.
+    Micro-batches run one after another and each stamps its rows with its own
+    start time, so a later batch always carries a later time than ``mark``.
+    Returns at most ``BUCKETS`` numbers.
     """
-    new = staged if mark is None else staged.filter(F.col(INGESTED_AT) >= F.lit(mark))
+    new = staged if mark is None else staged.filter(F.col(INGESTED_AT) > F.lit(mark))
     rows = new.groupBy(BUCKET).agg(F.max(INGESTED_AT).alias("_latest")).collect()
     buckets = sorted(r[BUCKET] for r in rows)
     latest = max((r["_latest"] for r in rows), default=None)
