@@ -223,6 +223,15 @@ def share_of_group(clean: DataFrame, group: str, value: str, drop_nulls: bool =
     )
 
 
+def totals_by_label(clean: DataFrame, column: str) -> DataFrame:
+    """Head count, report count and companies per folded label (country, stage, ...)."""
+    return folded_aggregate(
+        clean,
+        {column: column},
+        [("sum_of_layoffs", "sum", "total_laid_off"), ("reports", "rows", None)],
+    )
+
+
 def totals_by_company_year(clean: DataFrame) -> DataFrame:
     with_year = clean.withColumn("year", F.year("date"))
     return folded_aggregate(
@@ -390,6 +399,16 @@ def layoff_yearly_ranking_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(ranking_path)
 
 
+def country_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Laid-off head count and number of reports per country in the cleaned rows."""
+    return totals_by_label(cleaned(spark, root), "country")
+
+
+def stage_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Laid-off head count and number of reports per funding stage in the cleaned rows."""
+    return totals_by_label(cleaned(spark, root), "stage")
+
+
 def company_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
     return spelling_variants(read_table(spark, root, RAW))
 
@@ -563,6 +582,16 @@ COMPANY_YEAR_RANK_SQL = _over_clean(
 )
 LAYOFF_YEARLY_RANKING_JOB_SQL = COMPANY_YEAR_RANK_SQL
 
+COUNTRY_TOTALS_SQL = _over_clean(
+    "SELECT min(country) AS country, CAST(sum(total_laid_off) AS BIGINT) AS sum_of_layoffs, "
+    f"CAST(count(*) AS BIGINT) AS reports FROM clean GROUP BY {_fold_sql('country')}"
+)
+
+STAGE_TOTALS_SQL = _over_clean(
+    "SELECT min(stage) AS stage, CAST(sum(total_laid_off) AS BIGINT) AS sum_of_layoffs, "
+    f"CAST(count(*) AS BIGINT) AS reports FROM clean GROUP BY {_fold_sql('stage')}"
+)
+
 COMPANY_SPELLING_VARIANTS_SQL = f"""
 SELECT min(trim(company, ' ')) AS company, CAST(count(DISTINCT company) AS BIGINT) AS spellings,
        CAST(count(*) AS BIGINT) AS row_count
