@@ -34,7 +34,6 @@ from tablekit.operators.numbering import assign_ids
 from tablekit.streaming.ingest import (
     BUCKET,
     INGESTED_AT,
-    bucket_of,
     ingest,
     last_mark,
     overwrite_buckets,
