@@ -46,6 +46,7 @@ from tablekit.operators.ranking import dense_rank_within
 from tablekit.sources.schemas import LAYOFF_COLUMNS
 from tablekit.sources.tables import (
     ORIGIN,
+    balance_input,
     read_table,
     read_table_with_origin,
     stage_copy,
@@ -118,7 +119,7 @@ def run_clean_job(spark: SparkSession, raw_path: str, out_dir: str) -> CleanRun:
     from tablekit.sources.schemas import LAYOFF_REPORTS
 
     raw = spark.read.schema(LAYOFF_REPORTS).parquet(raw_path)
-    staged = stage_copy(spark, raw, f"{out_dir}/staged")
+    staged = balance_input(stage_copy(spark, raw, f"{out_dir}/staged"))
     observation = Observation("layoff_dates")
     clean = clean_layoff_rows(staged, observation)
     write_table(clean, f"{out_dir}/clean")

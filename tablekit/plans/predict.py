@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tablekit.functions.text import fold
 from tablekit.plans.layoffs import cleaned
 from tablekit.sources.schemas import LAYOFF_COLUMNS
+from tablekit.sources.tables import checkpointed
 
 FEATURES = ["stage", "country", "location", "name_word", "funds_scale"]
 
@@ -67,7 +68,7 @@ def fit_industry_model(clean: DataFrame) -> PipelineModel:
     train = with_features(clean.filter(F.col("industry").isNotNull())).select(
         "industry", *[f"f_{f}" for f in FEATURES]
     )
-    return industry_pipeline().fit(train.checkpoint(eager=True))
+    return industry_pipeline().fit(checkpointed(train))
 
 
 def predict_industry(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -84,7 +85,7 @@ def predict_industry(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 def predict_missing_industry(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned rows whose industry is still NULL, with a predicted industry and its probability."""
-    clean = cleaned(spark, root).checkpoint(eager=True)
+    clean = checkpointed(cleaned(spark, root))
     model = fit_industry_model(clean)
     return predict_industry(model, clean.filter(F.col("industry").isNull()))
 

@@ -83,14 +83,27 @@ def read_table_with_origin(spark: SparkSession, root: str, name: str) -> DataFra
     return balance_input(df.select(*df.columns, origin_column()))
 
 
-def workspace(spark: SparkSession, job: str) -> str:
-    """A new folder for one run of ``job`` under the session's checkpoint folder."""
+def checkpoint_base(spark: SparkSession) -> str:
+    """The shared folder named by the session's ``spark.checkpoint.dir``."""
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage or pass an explicit output path"
         )
-    return f"{base.rstrip('/')}/tablekit/{job}-{uuid.uuid4().hex[:12]}"
+    return base.rstrip("/")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df.checkpoint()`` into the session's checkpoint folder (reliable, survives executor loss)."""
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(checkpoint_base(df.sparkSession))
+    return df.checkpoint(eager=True)
+
+
+def workspace(spark: SparkSession, job: str) -> str:
+    """A new folder for one run of ``job`` under the session's checkpoint folder."""
+    return f"{checkpoint_base(spark)}/tablekit/{job}-{uuid.uuid4().hex[:12]}"
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
