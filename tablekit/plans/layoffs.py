@@ -351,7 +351,8 @@ def full_shutdowns(spark: SparkSession, root: str) -> DataFrame:
 
 
 def company_totals(spark: SparkSession, root: str) -> DataFrame:
-    return totals_by_company(cleaned(spark, root))
+    """Head count per company, largest first."""
+    return totals_by_company(cleaned(spark, root)).orderBy(F.col("sum_of_layoffs").desc_nulls_last())
 
 
 def grand_total_layoffs(spark: SparkSession, root: str) -> DataFrame:
@@ -363,15 +364,17 @@ def layoff_date_range(spark: SparkSession, root: str) -> DataFrame:
 
 
 def yearly_totals(spark: SparkSession, root: str) -> DataFrame:
-    return totals_by_year(cleaned(spark, root))
+    """Head count per year, largest first."""
+    return totals_by_year(cleaned(spark, root)).orderBy(F.col("sum_of_layoffs").desc_nulls_last())
 
 
 def monthly_totals(spark: SparkSession, root: str) -> DataFrame:
-    return totals_by_month(cleaned(spark, root))
+    """Head count per month, in calendar order."""
+    return totals_by_month(cleaned(spark, root)).orderBy("month")
 
 
 def rolling_monthly_total(spark: SparkSession, root: str) -> DataFrame:
-    return rolling_by_month(cleaned(spark, root))
+    return rolling_by_month(cleaned(spark, root)).orderBy("month")
 
 
 def industry_running_total(spark: SparkSession, root: str) -> DataFrame:

@@ -110,7 +110,7 @@ def global_avg_on_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_occupations(spark: SparkSession, root: str) -> DataFrame:
-    return folded_distinct(_pay(spark, root), "occupation")
+    return folded_distinct(_pay(spark, root), "occupation").orderBy(F.col("occupation").asc_nulls_first())
 
 
 def avg_age_by_gender(spark: SparkSession, root: str) -> DataFrame:
@@ -131,9 +131,10 @@ def staff_names_a_or_m(spark: SparkSession, root: str) -> DataFrame:
 
 
 def age_range_by_gender(spark: SparkSession, root: str) -> DataFrame:
-    return folded_aggregate(
+    ranges = folded_aggregate(
         _profiles(spark, root), {"gender": "gender"}, [("min_age", "min", "age"), ("max_age", "max", "age")]
     )
+    return ranges.orderBy(F.col("gender").desc_nulls_last(), F.col("max_age").desc_nulls_last())
 
 
 def director_avg_salary(spark: SparkSession, root: str) -> DataFrame:

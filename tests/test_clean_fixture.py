@@ -92,3 +92,12 @@ def test_accented_names_group_together(spark, tmp_path):
     fixtures.write_layoffs(spark, root, rows)
     totals = layoffs.company_totals(spark, root).collect()
     assert [(r.company, r.sum_of_layoffs) for r in totals] == [("JENA", 12)]
+
+
+def test_reports_come_sorted(spark, root):
+    totals = [r.sum_of_layoffs for r in layoffs.company_totals(spark, root).collect()]
+    assert totals == sorted(totals, key=lambda v: (v is None, -(v or 0)))
+    months = [r.month for r in layoffs.monthly_totals(spark, root).collect()]
+    assert months == sorted(months)
+    years = [r.sum_of_layoffs for r in layoffs.yearly_totals(spark, root).collect()]
+    assert years == sorted(years, key=lambda v: (v is None, -(v or 0)))

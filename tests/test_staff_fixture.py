@@ -120,3 +120,12 @@ def test_annual_raise_payroll(spark, root):
     raised = maintenance.compound_raise(spark, root, periods=1)
     payroll = raised.filter("dept_id = 1").agg(F.sum("salary")).first()[0]
     assert payroll == 414750
+
+
+def test_sorted_staff_reports(spark, root):
+    ranges = [(r.gender, r.max_age) for r in staff.age_range_by_gender(spark, root).collect()]
+    assert ranges == [("Male", 61), ("Female", 46)]
+    titles = [r.occupation for r in staff.distinct_occupations(spark, root).collect()]
+    assert titles == sorted(titles)
+    ages = [r.age for r in staff.staff_names_a_or_m(spark, root).collect()]
+    assert ages == sorted(ages, reverse=True)
