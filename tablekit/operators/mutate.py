@@ -21,31 +21,31 @@ class DeleteRefused(RuntimeError):
     """Raised when a guarded delete targets a protected row; nothing is written."""
 
 
-def _true(p: Column) -> Column:
-    return F.coalesce(p, F.lit(False))
-
-
 def update_where(df: DataFrame, assignments: Mapping[str, Column], where: Column | None = None) -> DataFrame:
     """Assign new values to columns on rows where ``where`` is true (all rows if None)."""
     if where is None:
         return df.withColumns(dict(assignments))
-    hit = _true(where)
-    return df.withColumns({c: F.when(hit, v).otherwise(F.col(c)) for c, v in assignments.items()})
+    # A NULL condition falls through to ``otherwise``: the row keeps its value.
+    return df.withColumns({c: F.when(where, v).otherwise(F.col(c)) for c, v in assignments.items()})
 
 
 def delete_where(df: DataFrame, where: Column) -> DataFrame:
-    """Remove rows where ``where`` is true; rows where it is NULL stay."""
-    return df.filter(~_true(where))
+    """Remove rows where ``where`` is true; rows where it is NULL stay.
+
+    Written as ``NOT where OR where IS NULL`` rather than with ``coalesce`` so
+    simple comparisons still reach the Parquet reader as pushed filters.
+    """
+    return df.filter(~where | where.isNull())
 
 
 def guarded_value(old: Column, new: Column, keep_old_if: Callable[[Column], Column]) -> Column:
     """``new`` unless ``keep_old_if(new)`` is true, in which case ``old`` is kept."""
-    return F.when(_true(keep_old_if(new)), old).otherwise(new)
+    return F.when(keep_old_if(new), old).otherwise(new)
 
 
 def delete_violations(df: DataFrame, where: Column, protected: Column) -> DataFrame:
     """Rows a delete would target that are protected; empty means the delete may run."""
-    return df.filter(_true(where) & _true(protected))
+    return df.filter(where & protected)
 
 
 def guarded_delete(df: DataFrame, where: Column, protected: Column) -> DataFrame:
@@ -104,7 +104,7 @@ def latest_accepted(
     without a separate deduplication pass.  ``max(struct(...))`` is combined
     map-side, so a key with very many requests is reduced before the shuffle.
     """
-    accepted = requests.filter(_true(accept(F.col(value))))
+    accepted = requests.filter(accept(F.col(value)))
     latest = accepted.groupBy(key).agg(F.max(F.struct(*order, value)).alias("_latest"))
     return latest.select(key, F.col(f"_latest.{value}").alias("_new"), F.lit(True).alias("_applied"))
 
