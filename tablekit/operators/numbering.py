@@ -20,8 +20,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Number of range buckets used for distributed prefix sums.  The per-bucket
-# totals table has at most this many rows, which bounds what is broadcast.
+# Least number of range buckets used for distributed prefix sums; a larger
+# cluster uses one bucket per core.  The per-bucket totals table has one row
+# per bucket, which bounds what is broadcast.
 PREFIX_BUCKETS = 64
 
 
@@ -41,12 +42,15 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def ordered_offsets(frame: DataFrame, order: Sequence[Column], weight: str, name: str) -> DataFrame:
     """Add ``name`` = total ``weight`` of all rows strictly before each row in ``order``.
 
-    A distributed prefix sum: rows are range-partitioned into ``PREFIX_BUCKETS``
-    buckets (Spark samples the bounds), summed per bucket and within bucket,
-    and the bucket totals -- at most ``PREFIX_BUCKETS`` rows -- are broadcast
-    as offsets.  ``order`` must be a total order over the rows of ``frame``.
+    A distributed prefix sum: rows are range-partitioned into buckets (Spark
+    samples the bounds), summed per bucket and within bucket, and the bucket
+    totals -- one row per bucket -- are broadcast as offsets.  The bucket
+    count is ``max(PREFIX_BUCKETS, defaultParallelism)``.  ``order`` must be
+    a total order over the rows of ``frame``; range partitioning is
+    deterministic, so recomputed tasks put every row in the same bucket.
     """
-    bucketed = frame.repartitionByRange(PREFIX_BUCKETS, *order).withColumn("_bucket", F.spark_partition_id())
+    buckets = max(PREFIX_BUCKETS, frame.sparkSession.sparkContext.defaultParallelism)
+    bucketed = frame.repartitionByRange(buckets, *order).withColumn("_bucket", F.spark_partition_id())
     within = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     bucketed = bucketed.withColumn("_before", F.coalesce(F.sum(weight).over(within), F.lit(0)))
     totals = bucketed.groupBy("_bucket").agg(F.sum(weight).alias("_bucket_weight"))
