@@ -22,6 +22,7 @@ accents and show each group's code-point-smallest spelling.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -55,6 +56,8 @@ from tablekit.sources.tables import (
     write_table,
 )
 
+log = logging.getLogger(__name__)
+
 RAW = "layoff_reports"
 # Label rules: (case- and accent-insensitive LIKE pattern, label).
 INDUSTRY_RULES = [("%crypto%", "Crypto")]
@@ -72,6 +75,12 @@ def standardize_labels(df: DataFrame) -> DataFrame:
     return canonicalize(df, "country", COUNTRY_RULES)
 
 
+def count_unparsed_dates(df: DataFrame) -> int:
+    """Number of non-NULL date texts that do not parse (one aggregate over the date column)."""
+    failed = F.count_if(F.col("date").isNotNull() & parse_mdy("date").isNull())
+    return int(df.select(failed).first()[0])
+
+
 def parse_dates_observed(df: DataFrame, observation: Observation | None = None) -> DataFrame:
     """Parse the date text; if given, ``observation`` counts non-NULL texts that failed."""
     parsed = df.withColumn("_date_text", F.col("date")).withColumn("date", parse_mdy("date"))
@@ -124,6 +133,7 @@ def run_clean_job(spark: SparkSession, raw_path: str, out_dir: str) -> CleanRun:
     clean = clean_layoff_rows(staged, observation)
     write_table(clean, f"{out_dir}/clean")
     failed = int(observation.get.get("failed_dates", 0) or 0)
+    log.info("clean layoffs: %d non-NULL date texts did not parse", failed)
     return CleanRun(f"{out_dir}/staged", f"{out_dir}/clean", failed)
 
 
@@ -317,8 +327,10 @@ def canonicalize_layoff_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_layoff_dates(spark: SparkSession, root: str) -> DataFrame:
-    """Parsed dates; ``parse_dates_observed`` with an ``Observation`` reports the failures."""
-    return parse_dates_observed(read_table(spark, root, RAW))
+    """Raw rows with the date parsed; logs how many non-NULL date texts gave NULL."""
+    raw = read_table(spark, root, RAW)
+    log.info("layoff_reports: %d non-NULL date texts did not parse", count_unparsed_dates(raw))
+    return parse_dates_observed(raw)
 
 
 def blank_industry_to_null(spark: SparkSession, root: str) -> DataFrame:

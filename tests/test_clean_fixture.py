@@ -101,3 +101,12 @@ def test_reports_come_sorted(spark, root):
     assert months == sorted(months)
     years = [r.sum_of_layoffs for r in layoffs.yearly_totals(spark, root).collect()]
     assert years == sorted(years, key=lambda v: (v is None, -(v or 0)))
+
+
+def test_unparsed_dates_are_counted(spark, tmp_path):
+    root = str(tmp_path)
+    fixtures.write_layoffs(spark, root, fixtures.LAYOFFS + [("Elm", "Food", 3, None, "13/1/2022", "Chile"), ("Oak", "Food", 4, None, "2022-07-15", "Chile")])
+    raw = layoffs.read_table(spark, root, "layoff_reports")
+    assert layoffs.count_unparsed_dates(raw) == 2
+    parsed = layoffs.parse_layoff_dates(spark, root)
+    assert parsed.filter("date IS NULL").count() == 3
