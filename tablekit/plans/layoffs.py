@@ -102,8 +102,12 @@ def clean_layoff_rows(raw: DataFrame, observation: Observation | None = None) ->
     return df.select(*LAYOFF_COLUMNS)
 
 
+def _raw(spark: SparkSession, root: str, balance: bool = False) -> DataFrame:
+    return read_table(spark, root, RAW, balance=balance)
+
+
 def cleaned(spark: SparkSession, root: str) -> DataFrame:
-    return clean_layoff_rows(read_table(spark, root, RAW))
+    return clean_layoff_rows(_raw(spark, root, balance=True))
 
 
 # --------------------------------------------------------------------------
@@ -307,15 +311,15 @@ def clean_layoffs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def find_duplicate_layoffs(spark: SparkSession, root: str) -> DataFrame:
-    return find_duplicates(read_table_with_origin(spark, root, RAW), ORIGIN)
+    return find_duplicates(read_table_with_origin(spark, root, RAW, balance=True), ORIGIN)
 
 
 def number_layoff_copies(spark: SparkSession, root: str) -> DataFrame:
-    return number_copies(read_table_with_origin(spark, root, RAW), ORIGIN)
+    return number_copies(read_table_with_origin(spark, root, RAW, balance=True), ORIGIN)
 
 
 def dedup_layoffs(spark: SparkSession, root: str) -> DataFrame:
-    return deduplicate(read_table(spark, root, RAW))
+    return deduplicate(_raw(spark, root, balance=True))
 
 
 def trim_company(spark: SparkSession, root: str) -> DataFrame:
@@ -338,7 +342,7 @@ def blank_industry_to_null(spark: SparkSession, root: str) -> DataFrame:
 
 
 def backfill_industry(spark: SparkSession, root: str) -> DataFrame:
-    raw = read_table(spark, root, RAW)
+    raw = _raw(spark, root, balance=True)
     return backfill_by_key(raw, "company", "industry", blank_is_missing=True).select(*LAYOFF_COLUMNS)
 
 
@@ -347,7 +351,7 @@ def drop_unusable_layoffs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def industry_donor_candidates(spark: SparkSession, root: str) -> DataFrame:
-    return donor_candidates(read_table(spark, root, RAW))
+    return donor_candidates(_raw(spark, root, balance=True))
 
 
 def layoffs_for_company(spark: SparkSession, root: str, name: str = "orvanta") -> DataFrame:
@@ -426,7 +430,7 @@ def stage_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def company_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
-    return spelling_variants(read_table(spark, root, RAW))
+    return spelling_variants(_raw(spark, root, balance=True))
 
 
 # --------------------------------------------------------------------------

@@ -57,9 +57,14 @@ def read_table(
     root: str,
     name: str,
     schema: T.StructType | None = None,
-    balance: bool = True,
+    balance: bool = False,
 ) -> DataFrame:
-    """Read ``<root>/<name>.parquet`` with its declared schema (balanced, see ``balance_input``)."""
+    """Read ``<root>/<name>.parquet`` with its declared schema.
+
+    ``balance=True`` spreads an under-split input (see ``balance_input``); use
+    it where heavy map-side work such as folding and partial aggregation of
+    every row follows the scan, not for plain projections and filters.
+    """
     df = spark.read.schema(schema or SCHEMAS[name]).parquet(table_path(root, name))
     return balance_input(df) if balance else df
 
@@ -77,10 +82,11 @@ def origin_column() -> Column:
     ).alias(ORIGIN)
 
 
-def read_table_with_origin(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_table_with_origin(spark: SparkSession, root: str, name: str, balance: bool = False) -> DataFrame:
     """``read_table`` plus the ``_origin`` cell column."""
-    df = read_table(spark, root, name, balance=False)
-    return balance_input(df.select(*df.columns, origin_column()))
+    df = read_table(spark, root, name)
+    tagged = df.select(*df.columns, origin_column())
+    return balance_input(tagged) if balance else tagged
 
 
 def checkpoint_base(spark: SparkSession) -> str:

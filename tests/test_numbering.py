@@ -85,7 +85,7 @@ def test_assign_ids_are_consecutive(spark, data_dir, small_cells):
 
 def test_balanced_read_keeps_rows(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
-    balanced = tables.read_table(spark, root, "staff_pay")
+    balanced = tables.read_table(spark, root, "staff_pay", balance=True)
     plain = tables.read_table(spark, root, "staff_pay", balance=False)
     assert balanced.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
     assert Counter(map(tuple, balanced.collect())) == Counter(map(tuple, plain.collect()))
