@@ -105,9 +105,15 @@ def pending(staged: DataFrame, mark: dt.datetime | None) -> tuple[list[int], dt.
 
 
 def overwrite_buckets(df: DataFrame, path: str) -> None:
-    """Replace only the bucket partitions present in ``df``."""
+    """Replace only the bucket partitions present in ``df``.
+
+    The ``rebalance`` hint lets adaptive execution gather each bucket's rows
+    into partitions of the advisory size -- one for a small bucket, several
+    for a large one -- so every bucket is written as a few well-sized files.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", BUCKET)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
         .parquet(path)
