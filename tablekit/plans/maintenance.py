@@ -18,7 +18,6 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from tablekit.operators.mutate import (
     apply_requests,
@@ -31,7 +30,7 @@ from tablekit.operators.mutate import (
     retention_purge,
 )
 from tablekit.sources.schemas import PAY_AUDIT_LOG, STAFF_PAY, STAFF_PROFILES
-from tablekit.sources.tables import ORIGIN, read_table, read_table_with_origin, workspace, write_table
+from tablekit.sources.tables import ORIGIN, path_exists, read_table, read_table_with_origin, workspace, write_table
 
 NEW_PAY_ACTION = "New employee salary record created"
 DEFAULT_AS_OF = "2025-01-15 00:00:00"
@@ -56,12 +55,9 @@ def default_delete_target() -> Column:
 
 def _stored_batches(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """Batches already written under ``table_dir`` (with their ``batch_id``), or None."""
-    try:
-        return spark.read.parquet(table_dir)
-    except AnalysisException as exc:
-        if exc.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
+    if not path_exists(spark, table_dir):
+        return None
+    return spark.read.parquet(table_dir)
 
 
 def _write_partition(df: DataFrame, table_dir: str, batch_id: int) -> str:

@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablekit.sources.tables import path_exists
+
 # Number of hash buckets used to bound the work of one refresh.
 BUCKETS = 64
 INGESTED_AT = "ingested_at"
@@ -68,10 +70,14 @@ def ingest(
 
 
 def read_optional(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None when nothing has been written there yet."""
+    if not path_exists(spark, path):
+        return None
     try:
         return spark.read.parquet(path)
     except AnalysisException as exc:
-        if exc.getCondition() == "PATH_NOT_FOUND":
+        # A stream sink folder that exists but has committed no file yet.
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
 
