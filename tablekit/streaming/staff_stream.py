@@ -51,13 +51,39 @@ def _accepted(v):
 
 @dataclass
 class StreamPaths:
+    """Where a staff stream reads from (``source``) and keeps its tables (under ``base``)."""
+
     source: str
     base: str
 
-    def __getattr__(self, name: str) -> str:
-        if name in {"staged", "checkpoint", "state", "latest", "table", "log"}:
-            return f"{self.base}/{name}"
-        raise AttributeError(name)
+    @property
+    def staged(self) -> str:
+        """Ingested rows, partitioned by bucket."""
+        return f"{self.base}/staged"
+
+    @property
+    def checkpoint(self) -> str:
+        return f"{self.base}/checkpoint"
+
+    @property
+    def state(self) -> str:
+        """The refresh mark."""
+        return f"{self.base}/state"
+
+    @property
+    def latest(self) -> str:
+        """Latest accepted request per employee, partitioned by bucket."""
+        return f"{self.base}/latest"
+
+    @property
+    def table(self) -> str:
+        """The maintained table (pay or profiles)."""
+        return f"{self.base}/table"
+
+    @property
+    def log(self) -> str:
+        """Audit rows, one partition per refresh."""
+        return f"{self.base}/log"
 
 
 # --------------------------------------------------------------------------
