@@ -434,7 +434,7 @@ def company_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) stating what each report returns.  The tests
+# DuckDB SQL stating what each report returns.  The tests
 # run these over the same Parquet tables, registered as views by table name,
 # and compare them with the Spark results.  Text keys are folded with
 # strip_accents(lower(...)).

@@ -193,7 +193,7 @@ def derive_profile_emails(spark: SparkSession, root: str, domain: str = EMAIL_DO
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) for the tests.
+# DuckDB SQL stating what each job returns, for the tests.
 # --------------------------------------------------------------------------
 
 

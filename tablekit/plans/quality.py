@@ -45,7 +45,7 @@ def profile_columns(spark: SparkSession, root: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) for the tests, generated from the declared schemas.
+# DuckDB SQL stating what each report returns, generated from the declared schemas.
 # --------------------------------------------------------------------------
 
 

@@ -281,7 +281,7 @@ def salary_global_ranks(spark: SparkSession, root: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) for the tests.
+# DuckDB SQL stating what each report returns, for the tests.
 # --------------------------------------------------------------------------
 
 

@@ -1,4 +1,4 @@
-"""Every report with reference SQL returns the same rows as DuckDB on the same tables."""
+"""Every report with DuckDB SQL returns the same rows as DuckDB on the same tables."""
 
 import os
 
@@ -18,7 +18,7 @@ CASES = [
 
 @pytest.mark.parametrize("module,name", CASES, ids=[f"{m.__name__.rsplit('.', 1)[-1]}.{n}" for m, n in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_dir, module, name, scale):
+def test_matches_duckdb_sql(spark, data_dir, module, name, scale):
     root = os.path.join(data_dir, scale)
     df = getattr(module, name)(spark, root)
     sql = getattr(module, f"{name.upper()}_SQL")
