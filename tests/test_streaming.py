@@ -78,3 +78,9 @@ def test_insert_rule_streams(spark, root, scratch):
     assert log.filter(F.col("log_date").isNull()).count() == 0
     stored_profiles = spark.read.parquet(profiles.table).drop("bucket", "ingested_at")
     assert diff(stored_profiles, maintenance.DERIVE_PROFILE_EMAILS_SQL, root) is None
+
+
+def test_streams_on_odd_rows(spark, data_dir):
+    odd = os.path.join(data_dir, "odd")
+    assert diff(layoff_stream.stream_clean_layoffs(spark, odd), layoffs.CLEAN_LAYOFFS_SQL, odd) is None
+    assert diff(staff_stream.stream_pay_updates(spark, odd), maintenance.GUARDED_PAY_UPDATE_SQL, odd) is None
