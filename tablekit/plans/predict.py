@@ -58,17 +58,18 @@ def industry_pipeline(smoothing: float = 1.0) -> Pipeline:
     return Pipeline(stages=[indexer, encoder, assembler, label, model])
 
 
-def fit_industry_model(clean: DataFrame) -> PipelineModel:
+def fit_industry_model(clean: DataFrame, materialize: bool = True) -> PipelineModel:
     """Fit on rows with an industry.
 
     Fitting reads the training rows more than once (category indexes, then
-    class counts), so the feature table is checkpointed to the session's
-    checkpoint folder first instead of recomputing the cleaning each time.
+    class counts).  With ``materialize`` the feature table is checkpointed to
+    the session's checkpoint folder first, so the cleaning is not recomputed
+    for every pass; pass False when ``clean`` is already materialised.
     """
     train = with_features(clean.filter(F.col("industry").isNotNull())).select(
         "industry", *[f"f_{f}" for f in FEATURES]
     )
-    return industry_pipeline().fit(checkpointed(train))
+    return industry_pipeline().fit(checkpointed(train) if materialize else train)
 
 
 def predict_industry(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -86,7 +87,7 @@ def predict_industry(model: PipelineModel, rows: DataFrame) -> DataFrame:
 def predict_missing_industry(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned rows whose industry is still NULL, with a predicted industry and its probability."""
     clean = checkpointed(cleaned(spark, root))
-    model = fit_industry_model(clean)
+    model = fit_industry_model(clean, materialize=False)
     return predict_industry(model, clean.filter(F.col("industry").isNull()))
 
 
