@@ -106,3 +106,26 @@ def assign_ids(df: DataFrame, origin: str, name: str, start: Column | int = 1) -
     return joined.withColumn(
         name, (base.cast("bigint") + F.col("_cell_start") + F.row_number().over(local) - F.lit(1)).cast("bigint")
     ).drop("_cell_start")
+
+
+def assign_keys(
+    df: DataFrame,
+    order_by: Sequence[str],
+    origin: str,
+    name: str,
+    start: Column | int = 1,
+) -> DataFrame:
+    """Consecutive keys ``start, start + 1, ...`` following ``order_by`` (ascending, NULLs first).
+
+    Rows equal in every ``order_by`` column get consecutive keys in an open
+    order.  Built on the same cells and range-bucketed prefix sums as
+    ``global_ranks``, so no task sees more than a bucket of the order.
+    """
+    from tablekit.operators.ranking import global_ranks
+
+    keyed = df.withColumn("_order_key", F.struct(*order_by))
+    numbered = global_ranks(keyed, "_order_key", origin, descending=False, row_number="_pos", rank=None, dense_rank=None)
+    base = start if isinstance(start, Column) else F.lit(start)
+    return numbered.withColumn(name, (base.cast("bigint") + F.col("_pos") - F.lit(1)).cast("bigint")).drop(
+        "_pos", "_order_key"
+    )

@@ -7,7 +7,8 @@ Each operator returns a new DataFrame.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,3 +60,17 @@ def add_column(df: DataFrame, name: str, data_type: T.DataType) -> DataFrame:
 def retype_column(df: DataFrame, name: str, data_type: T.DataType) -> DataFrame:
     """Convert a column to ``data_type``; a value that does not convert fails the job."""
     return df.withColumn(name, F.col(name).cast(data_type))
+
+
+@contextmanager
+def temp_result(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Expose ``df`` to SQL as the temporary view ``name`` for the duration of a block.
+
+    The view is a name for the lazy plan, not a copy; it is dropped when the
+    block ends, even on error.
+    """
+    df.createOrReplaceTempView(name)
+    try:
+        yield df
+    finally:
+        df.sparkSession.catalog.dropTempView(name)

@@ -38,3 +38,23 @@ def test_append_defaults_and_columns(spark):
     with pytest.raises(ValueError):
         add_column(log, "log_id", T.LongType())
     assert retype_column(log, "log_id", T.StringType()).schema["log_id"].dataType == T.StringType()
+
+
+def test_temp_result_is_dropped(spark):
+    from tablekit.operators.shape import temp_result
+
+    df = spark.createDataFrame([(1,), (2,)], "x int")
+    with temp_result(df, "young_people") as view:
+        assert spark.sql("SELECT sum(x) AS s FROM young_people").first().s == 3
+        assert view is df
+    assert not spark.catalog.tableExists("young_people")
+
+
+def test_assign_keys_follow_order(spark):
+    from tablekit.operators.numbering import assign_keys
+
+    # Made-up department names inserted in this order.
+    names = ["Grounds", "Animal Care", "Public Works", "Healthcare", "Library", "Finance"]
+    df = spark.createDataFrame([(i, n, i % 2) for i, n in enumerate(names)], "pos int, department_name string, _origin long")
+    keyed = assign_keys(df, ["pos"], "_origin", "department_id", start=1).orderBy("department_id").collect()
+    assert [(r.department_id, r.department_name) for r in keyed] == list(enumerate(names, start=1))
