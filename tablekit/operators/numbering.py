@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablekit.sources.tables import checkpointed
+
 # Least number of range buckets used for distributed prefix sums; a larger
 # cluster uses one bucket per core.  The per-bucket totals table has one row
 # per bucket, which bounds what is broadcast.
@@ -46,11 +48,17 @@ def ordered_offsets(frame: DataFrame, order: Sequence[Column], weight: str, name
     samples the bounds), summed per bucket and within bucket, and the bucket
     totals -- one row per bucket -- are broadcast as offsets.  The bucket
     count is ``max(PREFIX_BUCKETS, defaultParallelism)``.  ``order`` must be
-    a total order over the rows of ``frame``; range partitioning is
-    deterministic, so recomputed tasks put every row in the same bucket.
+    a total order over the rows of ``frame``.  ``frame`` is a small table of
+    cells or values, never raw rows.
     """
     buckets = max(PREFIX_BUCKETS, frame.sparkSession.sparkContext.defaultParallelism)
-    bucketed = frame.repartitionByRange(buckets, *order).withColumn("_bucket", F.spark_partition_id())
+    # The bucketed rows are read twice (per-bucket totals, then the offsets
+    # join).  Checkpointing them fixes each row's bucket once, in shared
+    # storage, so both reads -- and any recomputation after a lost executor --
+    # agree even if sampling the range bounds again would pick other bounds.
+    bucketed = checkpointed(
+        frame.repartitionByRange(buckets, *order).withColumn("_bucket", F.spark_partition_id())
+    )
     within = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     bucketed = bucketed.withColumn("_before", F.coalesce(F.sum(weight).over(within), F.lit(0)))
     totals = bucketed.groupBy("_bucket").agg(F.sum(weight).alias("_bucket_weight"))
