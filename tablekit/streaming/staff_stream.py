@@ -6,8 +6,8 @@ Salary requests
     the employee buckets that received requests, the latest accepted request
     per employee (by request time, ties by id) over all staged requests of
     those buckets -- so a late request never overrides a later-timed one and a
-    redelivered request counts once -- and the pay table is the base pay
-    table with those latest requests applied.
+    redelivered request counts once -- and rewrites just those buckets of the
+    pay table, which is stored partitioned by employee bucket.
 
 Insert rules
     New profile rows get their derived e-mail address in the stream itself
@@ -29,11 +29,19 @@ from pyspark.sql import functions as F
 from tablekit.operators.mutate import apply_requests
 from tablekit.plans.maintenance import NEW_PAY_ACTION, profiles_with_emails
 from tablekit.sources.schemas import PAY_AUDIT_LOG, PAY_UPDATES, STAFF_PAY, STAFF_PROFILES
-from tablekit.sources.tables import origin_column, read_table, stream_source, workspace, write_table
+from tablekit.sources.tables import (
+    origin_column,
+    path_exists,
+    read_table,
+    stream_source,
+    workspace,
+    write_table,
+)
 from tablekit.operators.numbering import assign_ids
 from tablekit.streaming.ingest import (
     BUCKET,
     INGESTED_AT,
+    bucket_of,
     ingest,
     last_mark,
     overwrite_buckets,
@@ -105,26 +113,41 @@ def ingest_pay_updates(spark: SparkSession, paths: StreamPaths, max_files_per_tr
 
 
 def refresh_pay_updates(spark: SparkSession, paths: StreamPaths, base_pay: DataFrame) -> DataFrame:
-    """Update the latest-request table for touched buckets; write and return the pay table."""
+    """Bring the pay table up to date with the requests ingested since the last refresh.
+
+    The pay table is stored partitioned by employee bucket.  The first
+    refresh writes every bucket; later ones rewrite only the buckets whose
+    employees received requests, from the base pay rows of those buckets and
+    the latest accepted request per employee.  Returns the whole pay table.
+    """
     staged = read_optional(spark, paths.staged)
+    first = not path_exists(spark, paths.table)
+    buckets: list[int] = []
+    latest_seen = None
     if staged is not None:
         buckets, latest_seen = pending(staged, last_mark(spark, paths.state))
-        if buckets:
-            touched = staged.filter(F.col(BUCKET).isin(buckets))
-            latest = touched.groupBy("employee_id", BUCKET).agg(
-                F.max(F.struct(*REQUEST_ORDER, "new_salary")).alias("_latest")
-            ).select("employee_id", BUCKET, *[F.col(f"_latest.{c}").alias(c) for c in [*REQUEST_ORDER, "new_salary"]])
-            overwrite_buckets(latest, paths.latest)
-            save_mark(spark, paths.state, latest_seen)
-    stored = read_optional(spark, paths.latest)
-    if stored is None:
-        updated = base_pay
-    else:
-        updated = apply_requests(
-            base_pay, stored.drop(BUCKET), "employee_id", "salary", "new_salary", REQUEST_ORDER, _accepted
-        )
-    write_table(updated, paths.table)
-    return spark.read.schema(STAFF_PAY).parquet(paths.table)
+    if buckets:
+        touched = staged.filter(F.col(BUCKET).isin(buckets))
+        latest = touched.groupBy("employee_id", BUCKET).agg(
+            F.max(F.struct(*REQUEST_ORDER, "new_salary")).alias("_latest")
+        ).select("employee_id", BUCKET, *[F.col(f"_latest.{c}").alias(c) for c in [*REQUEST_ORDER, "new_salary"]])
+        overwrite_buckets(latest, paths.latest)
+    if first or buckets:
+        base = base_pay.withColumn(BUCKET, bucket_of(F.col("employee_id")))
+        if not first:
+            base = base.filter(F.col(BUCKET).isin(buckets))
+        stored = read_optional(spark, paths.latest)
+        if stored is None:
+            updated = base
+        else:
+            requests = stored if first else stored.filter(F.col(BUCKET).isin(buckets))
+            updated = apply_requests(
+                base, requests.drop(BUCKET), "employee_id", "salary", "new_salary", REQUEST_ORDER, _accepted
+            )
+        overwrite_buckets(updated, paths.table)
+    if latest_seen is not None:
+        save_mark(spark, paths.state, latest_seen)
+    return spark.read.parquet(paths.table).select(*STAFF_PAY.fieldNames())
 
 
 def stream_pay_updates(spark: SparkSession, root: str) -> DataFrame:
