@@ -417,6 +417,22 @@ def layoff_yearly_ranking_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(ranking_path)
 
 
+def totals_by_industry_year(clean: DataFrame) -> DataFrame:
+    """Head count and report count per folded industry and calendar year (NULL year kept)."""
+    with_year = clean.withColumn("year", F.year("date"))
+    return folded_aggregate(
+        with_year,
+        {"industry": "industry"},
+        [("sum_of_layoffs", "sum", "total_laid_off"), ("reports", "rows", None)],
+        plain_keys=["year"],
+    )
+
+
+def industry_year_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Laid-off head count per industry and year in the cleaned rows, to follow sectors over time."""
+    return totals_by_industry_year(cleaned(spark, root))
+
+
 def country_totals(spark: SparkSession, root: str) -> DataFrame:
     """Laid-off head count and number of reports per country in the cleaned rows."""
     return totals_by_label(cleaned(spark, root), "country")
@@ -600,6 +616,12 @@ COMPANY_YEAR_RANK_SQL = _over_clean(
 )
 LAYOFF_YEARLY_RANKING_JOB_SQL = COMPANY_YEAR_RANK_SQL
 
+INDUSTRY_YEAR_TOTALS_SQL = _over_clean(
+    'SELECT min(industry) AS industry, CAST(year("date") AS INTEGER) AS year, '
+    "CAST(sum(total_laid_off) AS BIGINT) AS sum_of_layoffs, CAST(count(*) AS BIGINT) AS reports "
+    f"FROM clean GROUP BY {_fold_sql('industry')}, 2"
+)
+
 COUNTRY_TOTALS_SQL = _over_clean(
     "SELECT min(country) AS country, CAST(sum(total_laid_off) AS BIGINT) AS sum_of_layoffs, "
     f"CAST(count(*) AS BIGINT) AS reports FROM clean GROUP BY {_fold_sql('country')}"
