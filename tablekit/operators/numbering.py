@@ -86,22 +86,24 @@ def number_within_groups(
     """Number the rows of each group of ``keys`` 1..n (which row gets which number is open).
 
     ``keys`` are column names (NULL is a key value).  ``origin`` is a
-    deterministic cell column that splits hot groups.  The result keeps all
-    columns of ``df``.
+    deterministic cell column that splits hot groups.  The keys travel as one
+    struct, whose equality treats NULL fields as equal, so the join of rows
+    to their cell offsets is a plain equi-join whose partitioning the local
+    numbering window reuses.  The result keeps all columns of ``df``.
     """
-    cells = df.groupBy(*keys, origin).agg(F.count(F.lit(1)).alias("_cell_rows"))
-    before = Window.partitionBy(*keys).orderBy(origin).rowsBetween(Window.unboundedPreceding, -1)
+    keyed = df.withColumn("_group", F.struct(*keys))
+    cells = keyed.groupBy("_group", origin).agg(F.count(F.lit(1)).alias("_cell_rows"))
+    before = Window.partitionBy("_group").orderBy(origin).rowsBetween(Window.unboundedPreceding, -1)
     cells = cells.select(
-        *keys,
+        "_group",
         origin,
         F.coalesce(F.sum("_cell_rows").over(before), F.lit(0)).alias("_cell_start"),
     )
-    joined = null_safe_join(df, cells, [*keys, origin])
+    joined = keyed.join(cells, ["_group", origin])
     local_order = list(order_within) if order_within else [c for c in df.columns if c != origin]
-    local = Window.partitionBy(*keys, origin).orderBy(*local_order)
-    return joined.withColumn(name, (F.col("_cell_start") + F.row_number().over(local)).cast("int")).drop(
-        "_cell_start"
-    )
+    local = Window.partitionBy("_group", origin).orderBy(*local_order)
+    numbered = joined.withColumn(name, (F.col("_cell_start") + F.row_number().over(local)).cast("int"))
+    return numbered.select(*df.columns, name)
 
 
 def assign_ids(df: DataFrame, origin: str, name: str, start: Column | int = 1) -> DataFrame:

@@ -67,13 +67,15 @@ def global_ranks(
                 per_value.withColumn("_one", F.lit(1)), [order_value], "_one", "_values_before"
             ).drop("_one")
         cells = null_safe_join(cells, per_value, [value])
-    joined = null_safe_join(df, cells, [value, origin])
+    # One struct key (NULL-safe equality) so the join's partitioning serves the local window too.
+    cells = cells.withColumn("_value_key", F.struct(value)).drop(value)
+    joined = df.withColumn("_value_key", F.struct(value)).join(cells, ["_value_key", origin])
     out = joined
     if row_number:
-        local = Window.partitionBy(value, origin).orderBy(*[c for c in df.columns if c != origin])
+        local = Window.partitionBy("_value_key", origin).orderBy(*[c for c in df.columns if c != origin])
         out = out.withColumn(row_number, (F.col("_cell_start") + F.row_number().over(local)).cast("bigint"))
     if rank:
         out = out.withColumn(rank, (F.col("_rows_before") + 1).cast("int"))
     if dense_rank:
         out = out.withColumn(dense_rank, (F.col("_values_before") + 1).cast("int"))
-    return out.drop("_cell_rows", "_cell_start", "_rows_before", "_values_before")
+    return out.drop("_cell_rows", "_cell_start", "_rows_before", "_values_before", "_value_key")
