@@ -42,28 +42,31 @@ def ingest(
     schema: T.StructType,
     staged_dir: str,
     checkpoint_dir: str,
-    bucket_key: Column,
+    bucket_key: Column | None,
     transform: Callable[[DataFrame], DataFrame] | None = None,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Drain everything that arrived under ``source`` into ``staged_dir`` exactly once."""
+    """Drain everything that arrived under ``source`` into ``staged_dir`` exactly once.
+
+    With a ``bucket_key`` the rows are stamped with ``ingested_at`` and
+    partitioned by ``bucket`` for later refreshes; without one they land as
+    they are (a plain append-only table).
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source)
     if transform is not None:
         stream = transform(stream)
-    stamped = stream.withColumn(INGESTED_AT, F.current_timestamp().cast("timestamp_ntz")).withColumn(
-        BUCKET, bucket_of(bucket_key)
-    )
-    query = (
-        stamped.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint_dir)
-        .partitionBy(BUCKET)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start(staged_dir)
-    )
+    writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir)
+    if bucket_key is not None:
+        stamped = stream.withColumn(INGESTED_AT, F.current_timestamp().cast("timestamp_ntz")).withColumn(
+            BUCKET, bucket_of(bucket_key)
+        )
+        writer = stamped.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir).partitionBy(
+            BUCKET
+        )
+    query = writer.outputMode("append").trigger(availableNow=True).start(staged_dir)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -168,7 +168,7 @@ def ingest_profiles(spark: SparkSession, paths: StreamPaths, domain: str | None
         STAFF_PROFILES,
         paths.table,
         paths.checkpoint,
-        F.col("employee_id"),
+        None,
         transform=(lambda s: profiles_with_emails(s, domain)) if domain else profiles_with_emails,
     )
 

@@ -76,7 +76,7 @@ def test_insert_rule_streams(spark, root, scratch):
     start = base_log.agg(F.max("log_id")).first()[0] + 1
     assert sorted(r.log_id for r in log.collect()) == list(range(start, start + n))
     assert log.filter(F.col("log_date").isNull()).count() == 0
-    stored_profiles = spark.read.parquet(profiles.table).drop("bucket", "ingested_at")
+    stored_profiles = spark.read.parquet(profiles.table)
     assert diff(stored_profiles, maintenance.DERIVE_PROFILE_EMAILS_SQL, root) is None
 
 
