@@ -89,3 +89,11 @@ def test_balanced_read_keeps_rows(spark, data_dir):
     plain = tables.read_table(spark, root, "staff_pay", balance=False)
     assert balanced.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
     assert Counter(map(tuple, balanced.collect())) == Counter(map(tuple, plain.collect()))
+
+
+def test_row_origin_is_stable_across_reads(spark, data_dir, small_cells):
+    root = os.path.join(data_dir, "sf0.01")
+    first = tables.read_table_with_origin(spark, root, "staff_pay", balance=True)
+    second = tables.read_table_with_origin(spark, root, "staff_pay")
+    assert Counter(map(tuple, first.collect())) == Counter(map(tuple, second.collect()))
+    assert first.select("_origin").distinct().count() > 1
