@@ -71,6 +71,7 @@ MEASURES = ["total_laid_off", "percentage_laid_off"]
 
 
 def standardize_labels(df: DataFrame) -> DataFrame:
+    """Map crypto spellings of industry to Crypto and united...states spellings of country to United States."""
     df = canonicalize(df, "industry", INDUSTRY_RULES)
     return canonicalize(df, "country", COUNTRY_RULES)
 
@@ -107,6 +108,7 @@ def _raw(spark: SparkSession, root: str, balance: bool = False) -> DataFrame:
 
 
 def cleaned(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned layoff rows of ``<root>/layoff_reports.parquet`` (lazy, nothing is written)."""
     return clean_layoff_rows(_raw(spark, root, balance=True))
 
 
@@ -157,6 +159,7 @@ def run_yearly_ranking_job(spark: SparkSession, raw_path: str, out_dir: str) ->
 
 
 def max_values(clean: DataFrame) -> DataFrame:
+    """Largest head count, and the largest percentage text compared as text ignoring case."""
     top_pct = F.max(F.struct(F.lower("percentage_laid_off").alias("k"), F.col("percentage_laid_off").alias("v")))
     return clean.agg(
         F.max("total_laid_off").alias("max_total_laid_off"),
@@ -170,27 +173,33 @@ def shutdown_rows(clean: DataFrame) -> DataFrame:
 
 
 def totals_by_company(clean: DataFrame) -> DataFrame:
+    """Laid-off head count per folded company, shown by its smallest spelling."""
     return folded_aggregate(clean, {"company": "company"}, [("sum_of_layoffs", "sum", "total_laid_off")])
 
 
 def grand_total(clean: DataFrame) -> DataFrame:
+    """One row: the sum of all head counts."""
     return clean.agg(F.sum("total_laid_off").alias("total_layoffs"))
 
 
 def date_range(clean: DataFrame) -> DataFrame:
+    """One row: the earliest and latest date."""
     return clean.agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
 
 
 def totals_by_year(clean: DataFrame) -> DataFrame:
+    """Head count per calendar year; rows without a date form the NULL year."""
     return clean.groupBy(F.year("date").alias("year")).agg(F.sum("total_laid_off").alias("sum_of_layoffs"))
 
 
 def totals_by_month(clean: DataFrame, total_name: str = "sum_of_layoffs") -> DataFrame:
+    """Head count per ``yyyy-MM`` month of dated rows."""
     dated = clean.filter(F.col("date").isNotNull())
     return dated.groupBy(month_text("date").alias("month")).agg(F.sum("total_laid_off").alias(total_name))
 
 
 def rolling_by_month(clean: DataFrame) -> DataFrame:
+    """Monthly totals with their running total over months."""
     monthly = totals_by_month(clean, "tot_off")
     # One row per calendar month: the single ordered window is bounded by the calendar.
     running = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -216,6 +225,7 @@ def running_total_in_group(clean: DataFrame, group: str, order: str, value: str,
 
 
 def industry_running(clean: DataFrame) -> DataFrame:
+    """Every row with the running head count of its industry up to its date."""
     out = running_total_in_group(clean, "industry", "date", "total_laid_off", "industry_running_total")
     return out.select("company", "industry", "date", "total_laid_off", "industry_running_total")
 
@@ -246,6 +256,7 @@ def totals_by_label(clean: DataFrame, column: str) -> DataFrame:
 
 
 def totals_by_company_year(clean: DataFrame) -> DataFrame:
+    """Head count per folded company and calendar year."""
     with_year = clean.withColumn("year", F.year("date"))
     return folded_aggregate(
         with_year, {"company": "company"}, [("sum_layoff", "sum", "total_laid_off")], plain_keys=["year"]
@@ -253,6 +264,7 @@ def totals_by_company_year(clean: DataFrame) -> DataFrame:
 
 
 def rank_company_years(clean: DataFrame) -> DataFrame:
+    """Company-year totals with the dense rank of the total within each year, largest first."""
     totals = totals_by_company_year(clean)
     ranked = dense_rank_within(totals, ["year"], "sum_layoff", "year_rank")
     return ranked.select("company", "year", "sum_layoff", "year_rank")
@@ -309,22 +321,27 @@ def clean_layoffs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def find_duplicate_layoffs(spark: SparkSession, root: str) -> DataFrame:
+    """The surplus copies of the raw feed (numbers 2..n of each group), the preview before removing them."""
     return find_duplicates(read_table_with_origin(spark, root, RAW, balance=True), ORIGIN)
 
 
 def number_layoff_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw row with its number 1..n inside its group of copies."""
     return number_copies(read_table_with_origin(spark, root, RAW, balance=True), ORIGIN)
 
 
 def dedup_layoffs(spark: SparkSession, root: str) -> DataFrame:
+    """The raw feed with one row (the smallest member) per group of copies."""
     return deduplicate(_raw(spark, root, balance=True))
 
 
 def trim_company(spark: SparkSession, root: str) -> DataFrame:
+    """The raw feed with spaces stripped around company names."""
     return trim_columns(read_table(spark, root, RAW), ["company"])
 
 
 def canonicalize_layoff_labels(spark: SparkSession, root: str) -> DataFrame:
+    """The raw feed with industry and country spellings mapped to one label each."""
     return standardize_labels(read_table(spark, root, RAW))
 
 
@@ -336,31 +353,38 @@ def parse_layoff_dates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def blank_industry_to_null(spark: SparkSession, root: str) -> DataFrame:
+    """The raw feed with empty industry text turned into NULL."""
     return blank_to_null(read_table(spark, root, RAW), ["industry"])
 
 
 def backfill_industry(spark: SparkSession, root: str) -> DataFrame:
+    """The raw feed with missing (NULL or empty) industries filled from the same company."""
     raw = _raw(spark, root, balance=True)
     return backfill_by_key(raw, "company", "industry", blank_is_missing=True).select(*LAYOFF_COLUMNS)
 
 
 def drop_unusable_layoffs(spark: SparkSession, root: str) -> DataFrame:
+    """The raw feed without rows that carry neither a head count nor a percentage."""
     return drop_unusable_rows(read_table(spark, root, RAW), MEASURES)
 
 
 def industry_donor_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Per company with industry-less rows, the industries that could fill them."""
     return donor_candidates(_raw(spark, root, balance=True))
 
 
 def layoffs_for_company(spark: SparkSession, root: str, name: str = "orvanta") -> DataFrame:
+    """All raw rows of one company, matched ignoring case and accents."""
     return read_table(spark, root, RAW).filter(equals_ci("company", name))
 
 
 def layoff_max_values(spark: SparkSession, root: str) -> DataFrame:
+    """Largest head count and percentage text over the cleaned rows."""
     return max_values(cleaned(spark, root))
 
 
 def full_shutdowns(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned rows where the whole company was laid off."""
     return shutdown_rows(cleaned(spark, root))
 
 
@@ -370,10 +394,12 @@ def company_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def grand_total_layoffs(spark: SparkSession, root: str) -> DataFrame:
+    """Total laid-off head count over the cleaned rows."""
     return grand_total(cleaned(spark, root))
 
 
 def layoff_date_range(spark: SparkSession, root: str) -> DataFrame:
+    """Earliest and latest layoff date over the cleaned rows."""
     return date_range(cleaned(spark, root))
 
 
@@ -388,26 +414,32 @@ def monthly_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rolling_monthly_total(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly totals and their running total over the cleaned rows, in calendar order."""
     return rolling_by_month(cleaned(spark, root)).orderBy("month")
 
 
 def industry_running_total(spark: SparkSession, root: str) -> DataFrame:
+    """Running head count within each industry by date, on every cleaned row."""
     return industry_running(cleaned(spark, root))
 
 
 def industry_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each cleaned row's percent share of its industry's head count."""
     return share_of_group(cleaned(spark, root), "industry", "total_laid_off")
 
 
 def industry_share_nonnull(spark: SparkSession, root: str) -> DataFrame:
+    """Percent shares over cleaned rows that have both an industry and a head count."""
     return share_of_group(cleaned(spark, root), "industry", "total_laid_off", drop_nulls=True)
 
 
 def company_year_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Head count per company and year over the cleaned rows."""
     return totals_by_company_year(cleaned(spark, root))
 
 
 def company_year_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Companies ranked by yearly head count within each year over the cleaned rows."""
     return rank_company_years(cleaned(spark, root))
 
 
@@ -444,6 +476,7 @@ def stage_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def company_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Companies appearing under several spellings that differ by case, accents or padding."""
     return spelling_variants(_raw(spark, root, balance=True))
 
 

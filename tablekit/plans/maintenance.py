@@ -45,6 +45,7 @@ def _protected() -> Column:
 
 
 def default_delete_target() -> Column:
+    """The default rows a pay delete targets: a NULL or zero salary."""
     return F.col("salary").isNull() | (F.col("salary") == 0)
 
 
@@ -97,6 +98,7 @@ def run_audit_inserts(
 
 
 def profiles_with_emails(batch: DataFrame, domain: str = EMAIL_DOMAIN) -> DataFrame:
+    """The profile batch with ``email_address`` derived from the names (any supplied value is replaced)."""
     return batch.withColumn("email_address", derive_email("first_name", "last_name", domain)).select(
         *STAFF_PROFILES.fieldNames()
     )
@@ -128,17 +130,20 @@ def run_table_rewrite(spark: SparkSession, df: DataFrame, out_path: str) -> Data
 def annual_raise(
     spark: SparkSession, root: str, dept: int = 1, factor: str = "1.05", periods: int = 1
 ) -> DataFrame:
+    """Raise one department's pay once and store the updated pay table."""
     pay = read_table(spark, root, "staff_pay")
     raised = periodic_raise(pay, "salary", Decimal(factor), F.col("dept_id") == dept, periods)
     return run_table_rewrite(spark, raised, f"{workspace(spark, 'annual_raise')}/staff_pay")
 
 
 def compound_raise(spark: SparkSession, root: str, dept: int = 1, factor: str = "1.05", periods: int = 5) -> DataFrame:
+    """One department's pay after several yearly raises, rounded each year."""
     pay = read_table(spark, root, "staff_pay")
     return periodic_raise(pay, "salary", Decimal(factor), F.col("dept_id") == dept, periods)
 
 
 def guarded_pay_update(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the salary change requests (refusing 0 or below) and store the updated pay table."""
     pay = read_table(spark, root, "staff_pay")
     updates = read_table(spark, root, "pay_updates")
     updated = apply_requests(
@@ -154,17 +159,20 @@ def guarded_pay_update(spark: SparkSession, root: str) -> DataFrame:
 
 
 def guarded_pay_delete(spark: SparkSession, root: str, target: Column | None = None) -> DataFrame:
+    """Delete the targeted pay rows unless a targeted row is protected, and store the result."""
     pay = read_table(spark, root, "staff_pay")
     kept = guarded_delete(pay, target if target is not None else default_delete_target(), _protected())
     return run_table_rewrite(spark, kept, f"{workspace(spark, 'pay_delete')}/staff_pay")
 
 
 def pay_delete_violations(spark: SparkSession, root: str, target: Column | None = None) -> DataFrame:
+    """The protected pay rows that would make a delete be refused."""
     pay = read_table(spark, root, "staff_pay")
     return delete_violations(pay, target if target is not None else F.col("dept_id") == 1, _protected())
 
 
 def purge_idle_sessions(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, days: int = 30) -> DataFrame:
+    """Drop sessions idle for more than ``days`` before ``as_of`` and store the kept sessions."""
     sessions = read_table(spark, root, "user_sessions")
     kept = retention_purge(sessions, "last_activity", days, as_of)
     return run_table_rewrite(spark, kept, f"{workspace(spark, 'session_purge')}/user_sessions")
@@ -173,6 +181,7 @@ def purge_idle_sessions(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_
 def lock_fiscal_year(
     spark: SparkSession, root: str, cutoff: str = LOCK_CUTOFF, as_of: str = LOCK_AS_OF
 ) -> DataFrame:
+    """Set the fiscal-year lock on every status row once ``as_of`` reaches ``cutoff``; store the table."""
     status = read_table(spark, root, "fiscal_status")
     locked = flag_after_cutoff(status, "fiscal_year_locked", cutoff, as_of)
     return run_table_rewrite(spark, locked, f"{workspace(spark, 'fiscal_lock')}/fiscal_status")
@@ -188,6 +197,7 @@ def audit_pay_inserts(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF
 
 
 def derive_profile_emails(spark: SparkSession, root: str, domain: str = EMAIL_DOMAIN) -> DataFrame:
+    """Insert the profile rows as one batch with derived e-mail addresses; return the stored batch."""
     batch = read_table(spark, root, "staff_profiles")
     return run_profile_inserts(spark, batch, f"{workspace(spark, 'profile_inserts')}/staff_profiles", 0, domain)
 

@@ -46,6 +46,7 @@ def with_features(clean: DataFrame) -> DataFrame:
 
 
 def industry_pipeline(smoothing: float = 1.0) -> Pipeline:
+    """Index and one-hot encode the features, index the label, fit multinomial naive Bayes."""
     indexer = StringIndexer(
         inputCols=[f"f_{f}" for f in FEATURES], outputCols=[f"i_{f}" for f in FEATURES], handleInvalid="keep"
     )

@@ -87,16 +87,19 @@ def above_group_average(pay: DataFrame, group: str, value: str) -> DataFrame:
 
 
 def dept_salary_dense_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Pay rows of staffed departments with the dense rank of salary in the department."""
     staffed = _pay(spark, root).filter(F.col("dept_id").isNotNull())
     return dense_rank_within(staffed, ["dept_id"], "salary", "rank_num").select(*PAY_COLUMNS, "rank_num")
 
 
 def avg_salary_by_gender(spark: SparkSession, root: str) -> DataFrame:
+    """Average salary per gender over profiles joined to pay rows."""
     joined = join_profiles_pay(_profiles(spark, root), _pay(spark, root))
     return folded_aggregate(joined, {"gender": "p_gender"}, [("avg_salary", "avg", "s_salary")])
 
 
 def gender_avg_on_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every joined staff row with its gender's average salary."""
     joined = join_profiles_pay(_profiles(spark, root), _pay(spark, root)).withColumn("_g", fold("p_gender"))
     averages = joined.groupBy("_g").agg(F.avg("s_salary").alias("avg_salary"))
     out = null_safe_join(joined, averages, ["_g"])
@@ -104,20 +107,24 @@ def gender_avg_on_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def global_avg_on_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every pay row with the table-wide average salary."""
     pay = _pay(spark, root)
     average = pay.select(F.avg("salary")).scalar()
     return pay.select("first_name", "salary", average.alias("avg_salary"))
 
 
 def distinct_occupations(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct job titles (folded), in order."""
     return folded_distinct(_pay(spark, root), "occupation").orderBy(F.col("occupation").asc_nulls_first())
 
 
 def avg_age_by_gender(spark: SparkSession, root: str) -> DataFrame:
+    """Average age per gender."""
     return folded_aggregate(_profiles(spark, root), {"gender": "gender"}, [("avg_age", "avg", "age")])
 
 
 def dept_headcount_max_salary(spark: SparkSession, root: str) -> DataFrame:
+    """Pay rows and top salary per department id."""
     staffed = _pay(spark, root).filter(F.col("dept_id").isNotNull())
     return staffed.groupBy("dept_id").agg(
         F.count(F.lit(1)).alias("staff_count"), F.max("salary").alias("max_salary")
@@ -125,12 +132,14 @@ def dept_headcount_max_salary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def staff_names_a_or_m(spark: SparkSession, root: str) -> DataFrame:
+    """Staff whose first name starts with A or M (ignoring case and accents), oldest first."""
     profiles = _profiles(spark, root)
     picked = profiles.filter(like_ci("first_name", "a%") | like_ci("first_name", "m%"))
     return picked.select("first_name", "last_name", "age").orderBy(F.col("age").desc_nulls_last())
 
 
 def age_range_by_gender(spark: SparkSession, root: str) -> DataFrame:
+    """Youngest and oldest age per gender."""
     ranges = folded_aggregate(
         _profiles(spark, root), {"gender": "gender"}, [("min_age", "min", "age"), ("max_age", "max", "age")]
     )
@@ -138,22 +147,26 @@ def age_range_by_gender(spark: SparkSession, root: str) -> DataFrame:
 
 
 def director_avg_salary(spark: SparkSession, root: str) -> DataFrame:
+    """Average salary per director job title, highest first."""
     directors = _pay(spark, root).filter(contains_ci("occupation", "director"))
     out = folded_aggregate(directors, {"occupation": "occupation"}, [("avg_salary", "avg", "salary")])
     return out.orderBy(F.col("avg_salary").desc_nulls_last())
 
 
 def dept_avg_above_50000(spark: SparkSession, root: str, threshold: int = 50000) -> DataFrame:
+    """Departments (NULL included) whose average salary exceeds the threshold."""
     per_dept = _pay(spark, root).groupBy("dept_id").agg(F.avg("salary").alias("average_salary"))
     return per_dept.filter(F.col("average_salary") > threshold)
 
 
 def highest_paid(spark: SparkSession, root: str, k: int = 1) -> DataFrame:
+    """The k best-paid pay rows."""
     pay = _pay(spark, root)
     return pay.orderBy(F.col("salary").desc_nulls_last()).limit(k).select("first_name", "last_name", "salary")
 
 
 def profile_pay_join(spark: SparkSession, root: str) -> DataFrame:
+    """Profiles joined to pay rows: id, names, age and job."""
     joined = join_profiles_pay(_profiles(spark, root), _pay(spark, root))
     return joined.select(
         F.col("p_employee_id").alias("employee_id"),
@@ -165,6 +178,7 @@ def profile_pay_join(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pay_right_join_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Every pay row with the matching profile's id and age where one exists."""
     joined = join_profiles_pay(_profiles(spark, root), _pay(spark, root), how="right")
     return joined.select(
         F.col("p_employee_id").alias("employee_id"),
@@ -176,6 +190,7 @@ def pay_right_join_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def old_young_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Staff over 40 labelled old stacked on staff 35 or younger labelled young."""
     profiles = _profiles(spark, root)
     old = profiles.filter(F.col("age") > 40).select("first_name", "last_name", F.lit("old").alias("Old"))
     young = profiles.filter(F.col("age") <= 35).select("first_name", "last_name", F.lit("young").alias("Young"))
@@ -183,11 +198,13 @@ def old_young_cohorts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def short_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Every job title with its first ten characters in lower case."""
     pay = _pay(spark, root)
     return pay.select("occupation", F.lower(F.left(F.col("occupation"), F.lit(10))).alias("short_title"))
 
 
 def name_letter_ops(spark: SparkSession, root: str) -> DataFrame:
+    """Per profile, the position of the first 'e' (ignoring case and accents) and the name with 'a' masked."""
     profiles = _profiles(spark, root)
     return profiles.select(
         "first_name",
@@ -197,21 +214,25 @@ def name_letter_ops(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dept_report_all(spark: SparkSession, root: str, threshold: int = 60000) -> DataFrame:
+    """Headcount, payroll and high earners for every staffed department."""
     return dept_report(_pay(spark, root), read_table(spark, root, "departments"), threshold)
 
 
 def dept_report_high_earners(spark: SparkSession, root: str, threshold: int = 60000) -> DataFrame:
+    """The department report limited to departments with at least one high earner."""
     return dept_report(
         _pay(spark, root), read_table(spark, root, "departments"), threshold, require_high_earner=True
     )
 
 
 def staff_by_min_salary(spark: SparkSession, root: str, minimum: int = 60000) -> DataFrame:
+    """Staff paid at least ``minimum``."""
     pay = _pay(spark, root)
     return pay.filter(F.col("salary") >= minimum).select("first_name", "last_name", "occupation", "salary")
 
 
 def young_staff(spark: SparkSession, root: str, below: int = 38) -> DataFrame:
+    """Id, full name and age of staff younger than ``below``."""
     profiles = _profiles(spark, root)
     return profiles.filter(F.col("age") < below).select(
         F.col("employee_id").alias("id"),
@@ -228,6 +249,7 @@ def top_paid_leaders(
     min_salary: int = 55000,
     titles: tuple[str, ...] = ("%manager%", "%director%"),
 ) -> DataFrame:
+    """The k best-paid managers or directors over a minimum age and salary, names upper-cased."""
     joined = join_profiles_pay(_profiles(spark, root), _pay(spark, root))
     title_match = None
     for pattern in titles:
@@ -243,6 +265,7 @@ def top_paid_leaders(
 
 
 def above_avg_ranked(spark: SparkSession, root: str) -> DataFrame:
+    """Above-average earners with an age band and their salary rank in the department."""
     pay = _pay(spark, root)
     average = pay.select(F.avg("salary")).scalar()
     joined = join_profiles_pay(_profiles(spark, root), pay)
@@ -257,6 +280,7 @@ def above_avg_ranked(spark: SparkSession, root: str) -> DataFrame:
 
 
 def above_dept_avg(spark: SparkSession, root: str) -> DataFrame:
+    """Pay rows above their department's average salary."""
     above = above_group_average(_pay(spark, root), "dept_id", "salary")
     return above.select(
         "first_name", "last_name", "salary", F.col("_group_avg").alias("average_department_salary")
@@ -264,17 +288,20 @@ def above_dept_avg(spark: SparkSession, root: str) -> DataFrame:
 
 
 def salary_tiers(spark: SparkSession, root: str) -> DataFrame:
+    """Every pay row labelled with its salary tier."""
     pay = _pay(spark, root)
     return pay.select("first_name", "last_name", "salary", salary_tier_column().alias("salary_tier"))
 
 
 def above_global_avg(spark: SparkSession, root: str) -> DataFrame:
+    """Pay rows above the table-wide average salary."""
     pay = _pay(spark, root)
     average = pay.select(F.avg("salary")).scalar()
     return pay.filter(F.col("salary") > average).select("first_name", "last_name", "salary")
 
 
 def salary_global_ranks(spark: SparkSession, root: str) -> DataFrame:
+    """Row number, rank and dense rank of every pay row by salary, highest first."""
     pay = read_table_with_origin(spark, root, "staff_pay")
     ranked = global_ranks(pay, "salary", ORIGIN)
     return ranked.select("first_name", "last_name", "salary", "row_num", "rank_num", "dense_rank_num")
