@@ -105,6 +105,7 @@ def blank_to_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def is_missing_text(c: str | Column, blank_is_missing: bool = False) -> Column:
+    """NULL, or also the empty string when ``blank_is_missing``."""
     col = F.col(c) if isinstance(c, str) else c
     return (col.isNull() | (col == "")) if blank_is_missing else col.isNull()
 

@@ -32,6 +32,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def table_path(root: str, name: str) -> str:
+    """Location of table ``name`` under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
@@ -121,6 +122,7 @@ def workspace(spark: SparkSession, job: str) -> str:
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
+    """Write ``df`` as Parquet at ``path`` (overwrite by default, optionally partitioned)."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -33,6 +33,7 @@ BUCKET = "bucket"
 
 
 def bucket_of(key: Column) -> Column:
+    """Hash bucket (0..BUCKETS-1) of a key column."""
     return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
 
 
@@ -95,6 +96,7 @@ def last_mark(spark: SparkSession, state_dir: str) -> dt.datetime | None:
 
 
 def save_mark(spark: SparkSession, state_dir: str, mark: dt.datetime) -> None:
+    """Record ``mark`` as the ingest time the latest refresh has processed."""
     schema = T.StructType([T.StructField("mark", T.TimestampNTZType())])
     spark.createDataFrame([(mark,)], schema).write.mode("overwrite").parquet(f"{state_dir}/mark")
 

@@ -40,22 +40,27 @@ class LayoffStreamPaths:
 
     @property
     def staged(self) -> str:
+        """Ingested raw rows, partitioned by bucket."""
         return f"{self.base}/staged"
 
     @property
     def checkpoint(self) -> str:
+        """Streaming checkpoint of the ingest query."""
         return f"{self.base}/checkpoint"
 
     @property
     def state(self) -> str:
+        """The refresh mark."""
         return f"{self.base}/state"
 
     @property
     def clean(self) -> str:
+        """The clean layoff table, partitioned by bucket."""
         return f"{self.base}/clean"
 
     @property
     def monthly_parts(self) -> str:
+        """Monthly partial sums per bucket."""
         return f"{self.base}/monthly_parts"
 
 
@@ -65,10 +70,12 @@ def company_key():
 
 
 def company_bucket():
+    """Bucket of the trimmed, folded company name."""
     return bucket_of(company_key())
 
 
 def ingest_layoffs(spark: SparkSession, paths: LayoffStreamPaths, max_files_per_trigger: int | None = None) -> None:
+    """Stage all raw layoff files that arrived since the last run, exactly once."""
     ingest(
         spark,
         paths.source,
@@ -103,26 +110,31 @@ def refresh_layoffs(spark: SparkSession, paths: LayoffStreamPaths) -> list[int]:
 
 
 def stored_clean(spark: SparkSession, paths: LayoffStreamPaths) -> DataFrame:
+    """The maintained clean layoff table."""
     return spark.read.parquet(paths.clean).select(*LAYOFF_COLUMNS)
 
 
 def stored_monthly(spark: SparkSession, paths: LayoffStreamPaths) -> DataFrame:
+    """Monthly head count from the per-bucket partial sums."""
     parts = spark.read.parquet(paths.monthly_parts)
     return parts.groupBy("month").agg(F.sum("sum_of_layoffs").alias("sum_of_layoffs"))
 
 
 def run_layoff_stream(spark: SparkSession, paths: LayoffStreamPaths) -> None:
+    """Ingest what has arrived, then refresh the touched buckets."""
     ingest_layoffs(spark, paths)
     refresh_layoffs(spark, paths)
 
 
 def stream_clean_layoffs(spark: SparkSession, root: str) -> DataFrame:
+    """Run the layoff stream over ``<root>/layoff_reports.parquet`` and return the clean table."""
     paths = LayoffStreamPaths(stream_source(root, "layoff_reports"), workspace(spark, "layoff_stream"))
     run_layoff_stream(spark, paths)
     return stored_clean(spark, paths)
 
 
 def stream_monthly_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Run the layoff stream over ``<root>/layoff_reports.parquet`` and return monthly totals."""
     paths = LayoffStreamPaths(stream_source(root, "layoff_reports"), workspace(spark, "layoff_stream"))
     run_layoff_stream(spark, paths)
     return stored_monthly(spark, paths)

@@ -71,6 +71,7 @@ class StreamPaths:
 
     @property
     def checkpoint(self) -> str:
+        """Streaming checkpoint of the ingest query."""
         return f"{self.base}/checkpoint"
 
     @property
@@ -100,6 +101,7 @@ class StreamPaths:
 
 
 def ingest_pay_updates(spark: SparkSession, paths: StreamPaths, max_files_per_trigger: int | None = None) -> None:
+    """Stage the accepted salary requests that arrived since the last run, exactly once."""
     ingest(
         spark,
         paths.source,
@@ -151,6 +153,7 @@ def refresh_pay_updates(spark: SparkSession, paths: StreamPaths, base_pay: DataF
 
 
 def stream_pay_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Run the request stream over ``<root>/pay_updates.parquet`` and return the pay table."""
     paths = StreamPaths(stream_source(root, "pay_updates"), workspace(spark, "pay_update_stream"))
     ingest_pay_updates(spark, paths)
     return refresh_pay_updates(spark, paths, read_table(spark, root, "staff_pay"))
@@ -162,6 +165,7 @@ def stream_pay_updates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_profiles(spark: SparkSession, paths: StreamPaths, domain: str | None = None) -> None:
+    """Append arriving profile rows with derived e-mails to the profile table, exactly once."""
     ingest(
         spark,
         paths.source,
@@ -174,6 +178,7 @@ def ingest_profiles(spark: SparkSession, paths: StreamPaths, domain: str | None
 
 
 def ingest_pay_rows(spark: SparkSession, paths: StreamPaths) -> None:
+    """Append arriving pay rows, stamped with their batch time, to the pay table, exactly once."""
     ingest(spark, paths.source, STAFF_PAY, paths.table, paths.checkpoint, F.col("employee_id"))
 
 
