@@ -109,6 +109,7 @@ def test_guarded_update_keeps_old_salary(spark, root):
 
 def test_guarded_delete_refuses_protected_row(spark, root):
     pay = read_table(spark, root, "staff_pay")
+    # A made-up executive row earning above the protected threshold.
     ceo = spark.createDataFrame([(13, "Nadia", "Berg", "CEO", 1000000, None)], pay.schema)
     grown = pay.unionByName(ceo)
     with pytest.raises(DeleteRefused):
