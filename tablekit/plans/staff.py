@@ -153,6 +153,21 @@ def director_avg_salary(spark: SparkSession, root: str) -> DataFrame:
     return out.orderBy(F.col("avg_salary").desc_nulls_last())
 
 
+def dept_pay_spread(spark: SparkSession, root: str) -> DataFrame:
+    """Per department id: pay rows, lowest and highest salary, and the salary standard deviation.
+
+    The deviation is the sample standard deviation of non-NULL salaries,
+    rounded to cents; NULL when a department has fewer than two salaries.
+    """
+    staffed = _pay(spark, root).filter(F.col("dept_id").isNotNull())
+    return staffed.groupBy("dept_id").agg(
+        F.count(F.lit(1)).alias("staff_count"),
+        F.min("salary").alias("min_salary"),
+        F.max("salary").alias("max_salary"),
+        F.round(F.stddev_samp("salary"), 2).alias("salary_stddev"),
+    )
+
+
 def dept_avg_above_50000(spark: SparkSession, root: str, threshold: int = 50000) -> DataFrame:
     """Departments (NULL included) whose average salary exceeds the threshold."""
     per_dept = _pay(spark, root).groupBy("dept_id").agg(F.avg("salary").alias("average_salary"))
@@ -359,6 +374,12 @@ SELECT min(occupation) AS occupation, avg(salary) AS avg_salary FROM staff_pay
 WHERE {_fold_sql('occupation')} LIKE '%director%' GROUP BY {_fold_sql('occupation')}
 """
 
+DEPT_PAY_SPREAD_SQL = """
+SELECT dept_id, CAST(count(*) AS BIGINT) AS staff_count, min(salary) AS min_salary, max(salary) AS max_salary,
+       round(stddev_samp(salary), 2) AS salary_stddev
+FROM staff_pay WHERE dept_id IS NOT NULL GROUP BY dept_id
+"""
+
 DEPT_AVG_ABOVE_50000_SQL = """
 SELECT dept_id, avg(salary) AS average_salary FROM staff_pay GROUP BY dept_id HAVING avg(salary) > 50000
 """
