@@ -40,9 +40,11 @@ def stream_source(root: str, name: str) -> str:
     """Path for ``readStream`` over ``<root>/<name>.parquet``.
 
     File stream sources take a folder or a glob.  Bracketing the first letter
-    turns the table path into a glob that matches exactly that file or folder.
+    turns the table path into a glob that matches exactly that file or folder;
+    glob characters already in the path are escaped so they match literally.
     """
-    return f"{root.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
+    escaped = "".join("\\" + ch if ch in "\\[]{}*?" else ch for ch in root.rstrip("/"))
+    return f"{escaped}/[{name[0]}]{name[1:]}.parquet"
 
 
 def balance_input(df: DataFrame) -> DataFrame:

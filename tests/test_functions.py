@@ -77,3 +77,10 @@ def test_percent_of_rounds_half_away_from_zero(spark, part, whole, expected):
 @pytest.mark.parametrize("value,expected", [(10, 11), (30, 32), (25000, 26250), (-10, -11), (None, None)])
 def test_scale_round(spark, value, expected):
     assert one(spark, scale_round("v", "1.05"), value, "v int") == expected
+
+
+def test_stream_source_matches_only_the_table():
+    from tablekit.sources.tables import stream_source
+
+    assert stream_source("/data/x", "staff_pay") == "/data/x/[s]taff_pay.parquet"
+    assert stream_source("/data/run[1]/", "staff_pay") == "/data/run\\[1\\]/[s]taff_pay.parquet"
