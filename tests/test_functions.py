@@ -84,3 +84,9 @@ def test_stream_source_matches_only_the_table():
 
     assert stream_source("/data/x", "staff_pay") == "/data/x/[s]taff_pay.parquet"
     assert stream_source("/data/run[1]/", "staff_pay") == "/data/run\\[1\\]/[s]taff_pay.parquet"
+
+
+def test_fold_does_not_expand_sharp_s(spark):
+    # Documented limit: the fold is one character to one character, so 'ß' is not 'ss'.
+    assert one(spark, fold("v"), "Straße") == "straße"
+    assert fold_text("Straße") == "straße"
