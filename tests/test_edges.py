@@ -37,3 +37,12 @@ def test_empty_inputs(spark):
     assert global_ranks(pay, "salary", "_origin").count() == 0
     assert assign_ids(pay, "_origin", "id").count() == 0
     assert dense_rank_within(pay, ["dept_id"], "salary", "r").count() == 0
+
+
+def test_checkpoints_go_to_the_session_folder(spark):
+    from tablekit.sources.tables import checkpoint_base, checkpointed
+
+    df = checkpointed(spark.range(5))
+    assert df.count() == 5
+    base = checkpoint_base(spark).removeprefix("file:")
+    assert base in spark.sparkContext.getCheckpointDir()
