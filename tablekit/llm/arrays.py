@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +19,9 @@ _BYTE = _rng.integers(1, 1 << 63, 256, dtype=np.uint64) | _U(1)
 _BYTE[list(SPACES)] = 0
 _FOLDED = _BYTE.copy()
 _FOLDED[65:91] = _BYTE[97:123]
-_IS_WORD = np.ones(256, dtype=bool)
-_IS_WORD[list(SPACES)] = False
+# The same with ASCII punctuation and control bytes as separators.
+_PLAIN = _FOLDED.copy()
+_PLAIN[[i for i in range(128) if not chr(i).isalnum()]] = 0
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -69,15 +70,16 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def words(data: np.ndarray, offsets: np.ndarray, fold: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def words(data: np.ndarray, offsets: np.ndarray, fold: bool = False, plain: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Words of the rows: 64-bit hashes, first byte, end byte, and the first word of each row (one more at the end).
 
-    ``fold`` takes A-Z as a-z.
+    ``fold`` takes A-Z as a-z; ``plain`` also takes ASCII punctuation as white space.
     """
+    table = _PLAIN if plain else _FOLDED if fold else _BYTE
     if not len(data):
         none = np.zeros(0, np.int64)
         return np.zeros(0, np.uint64), none, none, np.zeros(len(offsets), np.int64)
-    inside = _IS_WORD[data]
+    inside = (table != 0)[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     last = inside.copy()
@@ -95,7 +97,7 @@ def words(data: np.ndarray, offsets: np.ndarray, fold: bool = False) -> tuple[np
     powers = np.full(int(place.max()) + 1, _U(0xD6E8FEB86659FD93), np.uint64)
     powers[0] = 1
     powers = np.multiply.accumulate(powers) if longest else powers
-    value = (_FOLDED if fold else _BYTE)[data[starts[0] :]]
+    value = table[data[starts[0] :]]
     value *= powers[place]
     hashes = mix(np.add.reduceat(value, starts - starts[0]) + (ends - starts).astype(np.uint64))
     return hashes, starts, ends, np.searchsorted(starts, offsets)
@@ -116,3 +118,48 @@ def windows(hashes: np.ndarray, length: int, salt: int = 0) -> np.ndarray:
             return out if length > 1 else mix(out + _U(salt))
         power = joined(power[:-size], power[size:], salt)
         size *= 2
+
+
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """Least of each run of ``width`` values; the last runs are shorter."""
+    size, least = 1, values
+    while 2 * size <= width:
+        least = np.append(np.minimum(least[:-size], least[size:]), least[-size:]) if len(least) > size else least
+        size *= 2
+    rest = width - size
+    return np.append(np.minimum(least[:-rest], least[rest:]), least[-rest:]) if 0 < rest < len(least) else least
+
+
+class WordTable:
+    """A row of numbers for each distinct word, computed once and remembered within one process."""
+
+    def __init__(self, compute: Callable[[list[bytes]], np.ndarray], memory: int = 1_000_000):
+        self.compute, self.memory = compute, memory
+        self.place: dict[bytes, int] = {}
+        self.rows = compute([])
+
+    def __call__(self, texts: list[list[bytes]]) -> np.ndarray:
+        """The rows of all words of the texts, one text behind the other."""
+        if len(self.place) > self.memory:
+            self.place, self.rows = {}, self.compute([])
+        base = len(self.place)
+        new = list(set().union(*texts) - self.place.keys())
+        if new:
+            if base + len(new) > len(self.rows):
+                room = np.zeros((max(base, len(new)) + len(new), self.rows.shape[1]), self.rows.dtype)
+                self.rows = np.concatenate([self.rows[:base], room])
+            self.rows[base : base + len(new)] = self.compute(new)
+            self.place.update(zip(new, range(base, base + len(new)), strict=True))
+        get = self.place.__getitem__
+        return self.rows[np.fromiter((i for text in texts for i in map(get, text)), np.int64, sum(map(len, texts)))]
+
+
+_tables: dict[str, WordTable] = {}
+
+
+def word_table(key: str, compute: Callable[[list[bytes]], np.ndarray]) -> WordTable:
+    """This process's table for a model, which ``key`` names; only the latest is kept."""
+    if key not in _tables:
+        _tables.clear()
+        _tables[key] = WordTable(compute)
+    return _tables[key]

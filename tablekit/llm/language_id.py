@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.llm.arrays import slices
+from tablekit.llm.arrays import slices, word_table
 from tablekit.sources.tables import table_path
 
 UNKNOWN = "und"
@@ -32,8 +32,6 @@ BUCKETS = 1 << 17
 ROUNDS = 30
 # Words of one training sequence, and of one stretch of a document within it.
 SEQUENCE, STRETCH = 48, (3, 24)
-# Words remembered by one worker process.
-MEMORY = 1_000_000
 
 
 def _features(word: bytes) -> list[int]:
@@ -182,31 +180,11 @@ def fit_on_sample(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Tagger:
     return fit([(bytes(row["text"]), row["lang"]) for row in sorted(rows.collect(), key=lambda row: (row["place"], row["lang"]))])
 
 
-_known: dict[str, tuple[dict[bytes, int], list[np.ndarray]]] = {}
-
-
-def _word_scores(model: Tagger, words: list[list[bytes]]) -> np.ndarray:
-    """``Tagger.scores`` of all words of some texts, remembered by this process."""
-    if model.key not in _known or len(_known[model.key][0]) > MEMORY:
-        _known.clear()
-        _known[model.key] = ({}, [np.zeros((0, len(model.languages) + 1), np.float32)])
-    place, rows = _known[model.key]
-    new = list(set().union(*words) - place.keys())
-    found = model.scores(new)
-    base = len(place)
-    place.update(zip(new, range(base, base + len(new)), strict=True))
-    if base + len(new) > len(rows[0]):
-        rows[0] = np.concatenate([rows[0][:base], np.zeros((max(base, len(new)) + len(new), found.shape[1]), np.float32)])
-    rows[0][base : base + len(new)] = found
-    get = place.__getitem__
-    return rows[0][np.fromiter((i for text in words for i in map(get, text)), np.int64, sum(map(len, words)))]
-
-
 def label_words(model: Tagger, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each word's probabilities of the languages, whether it has a letter, and the words of each text."""
     words = [(text or b"").split() for text in texts]
     sizes = np.array([len(x) for x in words], np.int64)
-    scores = _word_scores(model, words)
+    scores = word_table(model.key, model.scores)(words)
     found, _ = marginals(scores[:, :-1].astype(np.float64), sizes, model.start, model.moves)
     return found, scores[:, -1] > 0, sizes
 
