@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # Month/day/year with one- or two-digit month and day and a four-digit year.
 MONTH_DAY_YEAR = "M/d/yyyy"
+_LAYOUT = r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
 
 def parse_mdy(c: str | Column) -> Column:
@@ -14,10 +15,11 @@ def parse_mdy(c: str | Column) -> Column:
 
     ``'3/6/2021'`` and ``'03/06/2021'`` both give 2021-03-06.  NULL, days that
     do not exist (``'2/30/2021'``) and other layouts (``'2022-07-15'``,
-    two-digit years) give NULL instead of failing the job.
+    two-digit years, three-digit months, signs) give NULL instead of failing the
+    job.
     """
     col = F.col(c) if isinstance(c, str) else c
-    return F.try_to_date(col, MONTH_DAY_YEAR)
+    return F.when(col.rlike(_LAYOUT), F.try_to_date(col, MONTH_DAY_YEAR))
 
 
 def month_text(c: str | Column) -> Column:

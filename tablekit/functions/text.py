@@ -9,13 +9,14 @@ keys force sort-based aggregation and cost an ICU collation key per row.  We
 instead compute an explicit *fold key*: ``lower`` followed by a one-to-one
 ``translate`` of accented Latin letters to their base letter.  The key is a
 plain string, so grouping and joining on it stay in hash aggregation, hash
-joins and whole-stage code generation.  Because the mapping is one character
-to one character, positions in the folded text equal positions in the original
-(which ``locate_ci`` relies on).
+joins and whole-stage code generation.  Accents written as combining marks
+behind their letter are removed, which makes the folded text shorter than the
+original; ``locate_ci`` still counts positions in the original.
 """
 
 from __future__ import annotations
 
+import re
 import unicodedata
 
 from pyspark.sql import Column
@@ -25,13 +26,13 @@ from pyspark.sql import functions as F
 def _fold_table() -> tuple[str, str]:
     """Build the accent-folding table by rule from Unicode decompositions.
 
-    Every letter in Latin-1 Supplement and Latin Extended-A/B (U+00C0 to
-    U+024F) whose canonical decomposition starts with an ASCII letter maps to
+    Every letter in Latin-1 Supplement, Latin Extended-A/B (U+00C0 to U+024F)
+    and Latin Extended Additional (U+1E00 to U+1EFF) whose canonical decomposition starts with an ASCII letter maps to
     that letter in lower case.
     """
     src: list[str] = []
     dst: list[str] = []
-    for code in range(0x00C0, 0x0250):
+    for code in (*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)):
         ch = chr(code)
         decomposed = unicodedata.normalize("NFD", ch)
         base = decomposed[0]
@@ -50,6 +51,8 @@ def _fold_table() -> tuple[str, str]:
 
 FOLD_FROM, FOLD_TO = _fold_table()
 _PY_FOLD = str.maketrans(FOLD_FROM, FOLD_TO)
+# Combining accents, as in an ``e`` followed by U+0301.
+_MARKS = "[\u0300-\u036f]"
 
 
 def _col(c: str | Column) -> Column:
@@ -66,13 +69,13 @@ def fold(c: str | Column) -> Column:
     col = _col(c)
     lowered = F.lower(col)
     return F.when(F.length(col) == F.octet_length(col), lowered).otherwise(
-        F.translate(lowered, FOLD_FROM, FOLD_TO)
+        F.regexp_replace(F.translate(lowered, FOLD_FROM, FOLD_TO), _MARKS, "")
     )
 
 
 def fold_text(s: str) -> str:
     """The same fold applied to a Python literal (patterns, lookup names)."""
-    return s.lower().translate(_PY_FOLD)
+    return re.sub(_MARKS, "", s.lower().translate(_PY_FOLD))
 
 
 def like_ci(c: str | Column, pattern: str) -> Column:
@@ -92,7 +95,11 @@ def equals_ci(c: str | Column, text: str) -> Column:
 
 def locate_ci(fragment: str, c: str | Column) -> Column:
     """1-based position of ``fragment`` ignoring case and accents; 0 if absent."""
-    return F.instr(fold(c), fold_text(fragment))
+    col = _col(c)
+    place = F.instr(fold(col), fold_text(fragment))
+    # Where marks were removed, the place is the shortest start of the original that folds to as many characters.
+    starts = F.filter(F.sequence(F.lit(1), F.length(col)), lambda k: F.length(fold(col.substr(F.lit(1), k))) >= place)
+    return F.when((place > 0) & (F.length(fold(col)) < F.length(col)), F.get(starts, F.lit(0))).otherwise(place)
 
 
 def concat_strict(*parts: str | Column) -> Column:

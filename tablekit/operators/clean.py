@@ -113,7 +113,8 @@ def is_missing_text(c: str | Column, blank_is_missing: bool = False) -> Column:
 def donor_values(df: DataFrame, key: str, column: str, blank_is_missing: bool = False) -> DataFrame:
     """Per folded ``key``: the smallest present ``column`` value (``_donor_key``, ``_donor``)."""
     present = df.filter(F.col(key).isNotNull() & ~is_missing_text(column, blank_is_missing))
-    return present.groupBy(fold(key).alias("_donor_key")).agg(F.min(column).alias("_donor"))
+    pairs = present.select(fold(key).alias("_donor_key"), F.col(column).alias("_value")).distinct()
+    return pairs.groupBy("_donor_key").agg(F.min("_value").alias("_donor"))
 
 
 def backfill_by_key(df: DataFrame, key: str, column: str, blank_is_missing: bool = False) -> DataFrame:

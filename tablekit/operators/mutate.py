@@ -73,9 +73,12 @@ def periodic_raise(
     NULL stays NULL.  Not idempotent: running it again raises again.
     """
     target_type = df.schema[column].dataType
-    value = F.col(column)
-    for _ in range(periods):
-        value = guarded_value(value, scale_round(value, factor), lambda new: new <= 0)
+    # A fold over the periods: the expression stays as large as one period.
+    value = F.aggregate(
+        F.sequence(F.lit(1), F.lit(periods)) if periods > 0 else F.array().cast("array<int>"),
+        F.col(column).cast("bigint"),
+        lambda value, _: guarded_value(value, scale_round(value, factor), lambda new: new <= 0),
+    )
     return update_where(df, {column: value.cast(target_type)}, where)
 
 

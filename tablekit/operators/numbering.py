@@ -92,6 +92,12 @@ def number_within_groups(
     numbering window reuses.  The result keeps all columns of ``df``.
     """
     keyed = df.withColumn("_group", F.struct(*keys))
+    # Most groups hold one row, which is number 1; only the others go on.
+    repeated = keyed.groupBy("_group").agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+    repeated = repeated.select("_group", F.lit(True).alias("_repeated"))
+    marked = keyed.join(repeated, "_group", "left")
+    alone = marked.where(F.col("_repeated").isNull()).select(*df.columns, F.lit(1).alias(name))
+    keyed = marked.where("_repeated").drop("_repeated")
     cells = keyed.groupBy("_group", origin).agg(F.count(F.lit(1)).alias("_cell_rows"))
     before = Window.partitionBy("_group").orderBy(origin).rowsBetween(Window.unboundedPreceding, -1)
     cells = cells.select(
@@ -103,7 +109,7 @@ def number_within_groups(
     local_order = list(order_within) if order_within else [c for c in df.columns if c != origin]
     local = Window.partitionBy("_group", origin).orderBy(*local_order)
     numbered = joined.withColumn(name, (F.col("_cell_start") + F.row_number().over(local)).cast("int"))
-    return numbered.select(*df.columns, name)
+    return alone.unionByName(numbered.select(*df.columns, name))
 
 
 def assign_ids(df: DataFrame, origin: str, name: str, start: Column | int = 1) -> DataFrame:

@@ -42,10 +42,12 @@ from tablekit.operators.clean import (
     trim_columns,
 )
 from tablekit.operators.grouping import folded_aggregate
+from tablekit.operators.joins import small_side
 from tablekit.operators.numbering import null_safe_join
 from tablekit.operators.ranking import dense_rank_within
 from tablekit.sources.schemas import LAYOFF_COLUMNS, LAYOFF_REPORTS
 from tablekit.sources.tables import (
+    checkpointed,
     ORIGIN,
     balance_input,
     read_table,
@@ -92,8 +94,12 @@ def parse_dates_observed(df: DataFrame, observation: Observation | None = None)
 
 
 def clean_layoff_rows(raw: DataFrame, observation: Observation | None = None) -> DataFrame:
-    """The full cleaning pipeline over raw layoff rows (nine declared columns)."""
-    df = deduplicate(raw.select(*LAYOFF_COLUMNS))
+    """The full cleaning pipeline over raw layoff rows (nine declared columns).
+
+    The rows without copies are checkpointed, because the backfill reads them
+    three times.
+    """
+    df = checkpointed(deduplicate(raw.select(*LAYOFF_COLUMNS)))
     df = trim_columns(df, ["company"])
     df = standardize_labels(df)
     df = parse_dates_observed(df, observation)
@@ -108,7 +114,7 @@ def _raw(spark: SparkSession, root: str, balance: bool = False) -> DataFrame:
 
 
 def cleaned(spark: SparkSession, root: str) -> DataFrame:
-    """The cleaned layoff rows of ``<root>/layoff_reports.parquet`` (lazy, nothing is written)."""
+    """The cleaned layoff rows of ``<root>/layoff_reports.parquet`` (only a checkpoint is written)."""
     return clean_layoff_rows(_raw(spark, root, balance=True))
 
 
@@ -129,7 +135,8 @@ def run_clean_job(spark: SparkSession, raw_path: str, out_dir: str) -> CleanRun:
 
     The raw rows are read with the declared schema and staged to
     ``<out_dir>/staged`` first; cleaning reads the staged copy.  The number of
-    non-NULL date texts that failed to parse is observed during the write.
+    non-NULL date texts that failed to parse is observed during the write and
+    stored as ``<out_dir>/report``.
     """
     raw = spark.read.schema(LAYOFF_REPORTS).parquet(raw_path)
     staged = balance_input(stage_copy(spark, raw, f"{out_dir}/staged"))
@@ -137,7 +144,8 @@ def run_clean_job(spark: SparkSession, raw_path: str, out_dir: str) -> CleanRun:
     clean = clean_layoff_rows(staged, observation)
     write_table(clean, f"{out_dir}/clean")
     failed = int(observation.get.get("failed_dates", 0) or 0)
-    log.info("clean layoffs: %d non-NULL date texts did not parse", failed)
+    write_table(spark.createDataFrame([(failed,)], "failed_dates bigint"), f"{out_dir}/report")
+    log.log(logging.WARNING if failed else logging.INFO, "clean layoffs: %d non-NULL date texts did not parse", failed)
     return CleanRun(f"{out_dir}/staged", f"{out_dir}/clean", failed)
 
 
@@ -168,8 +176,8 @@ def max_values(clean: DataFrame) -> DataFrame:
 
 
 def shutdown_rows(clean: DataFrame) -> DataFrame:
-    """Rows whose percentage text reads as exactly 1 (``'1'``, ``'1.0'``)."""
-    return clean.filter(F.col("percentage_laid_off").try_cast("decimal(38,10)") == F.lit(1))
+    """Rows whose percentage text reads as exactly 1 (``'1'``, ``'1.0'``), however many digits it has."""
+    return clean.filter(F.col("percentage_laid_off").rlike(r"\A\s*\+?0*1(\.0*)?\s*\z"))
 
 
 def totals_by_company(clean: DataFrame) -> DataFrame:
@@ -221,7 +229,7 @@ def running_total_in_group(clean: DataFrame, group: str, order: str, value: str,
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     running = per_step.select("_group", order, F.sum("_step").over(frame).alias(name))
-    return null_safe_join(keyed, running, ["_group", order]).drop("_group")
+    return null_safe_join(keyed, small_side(running), ["_group", order]).drop("_group")
 
 
 def industry_running(clean: DataFrame) -> DataFrame:
@@ -236,7 +244,7 @@ def share_of_group(clean: DataFrame, group: str, value: str, drop_nulls: bool =
         clean = clean.filter(F.col(group).isNotNull() & F.col(value).isNotNull())
     keyed = clean.withColumn("_group", fold(group))
     totals = keyed.groupBy("_group").agg(F.sum(value).alias("sum_layoff"))
-    joined = null_safe_join(keyed, totals, ["_group"])
+    joined = null_safe_join(keyed, small_side(totals), ["_group"])
     return joined.select(
         "company",
         group,
@@ -348,7 +356,8 @@ def canonicalize_layoff_labels(spark: SparkSession, root: str) -> DataFrame:
 def parse_layoff_dates(spark: SparkSession, root: str) -> DataFrame:
     """Raw rows with the date parsed; logs how many non-NULL date texts gave NULL."""
     raw = read_table(spark, root, RAW)
-    log.info("layoff_reports: %d non-NULL date texts did not parse", count_unparsed_dates(raw))
+    failed = count_unparsed_dates(raw)
+    log.log(logging.WARNING if failed else logging.INFO, "layoff_reports: %d non-NULL date texts did not parse", failed)
     return parse_dates_observed(raw)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tablekit.functions.text import concat_strict, contains_ci, like_ci, locate_ci
 from tablekit.operators.grouping import folded_aggregate, folded_distinct
-from tablekit.operators.joins import broadcast_if_small
+from tablekit.operators.joins import broadcast_if_small, small_side
 from tablekit.operators.ranking import dense_rank_within, global_ranks
 from tablekit.functions.text import fold
 from tablekit.operators.numbering import null_safe_join
@@ -78,7 +78,7 @@ def above_group_average(pay: DataFrame, group: str, value: str) -> DataFrame:
         .groupBy(group)
         .agg(F.avg(value).alias("_group_avg"))
     )
-    return pay.join(averages, group).filter(F.col(value) > F.col("_group_avg"))
+    return pay.join(small_side(averages), group).filter(F.col(value) > F.col("_group_avg"))
 
 
 # --------------------------------------------------------------------------
@@ -102,7 +102,7 @@ def gender_avg_on_rows(spark: SparkSession, root: str) -> DataFrame:
     """Every joined staff row with its gender's average salary."""
     joined = join_profiles_pay(_profiles(spark, root), _pay(spark, root)).withColumn("_g", fold("p_gender"))
     averages = joined.groupBy("_g").agg(F.avg("s_salary").alias("avg_salary"))
-    out = null_safe_join(joined, averages, ["_g"])
+    out = null_safe_join(joined, small_side(averages), ["_g"])
     return out.select(F.col("p_gender").alias("gender"), F.col("p_first_name").alias("first_name"), "avg_salary")
 
 

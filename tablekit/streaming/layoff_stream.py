@@ -15,11 +15,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablekit.functions.text import fold
 from tablekit.functions.dates import month_text
 from tablekit.plans.layoffs import clean_layoff_rows
-from tablekit.sources.schemas import LAYOFF_COLUMNS, LAYOFF_REPORTS
+from tablekit.sources.schemas import CLEAN_LAYOFFS, LAYOFF_COLUMNS, LAYOFF_REPORTS
 from tablekit.sources.tables import stream_source, workspace
 from tablekit.streaming.ingest import (
     BUCKET,
@@ -30,9 +31,14 @@ from tablekit.streaming.ingest import (
     pending,
     read_optional,
     save_mark,
+    stored_table,
+    stream_buckets,
 )
 
 
+MONTHLY_SCHEMA = T.StructType([T.StructField("month", T.StringType()), T.StructField("sum_of_layoffs", T.LongType())])
+
+
 @dataclass
 class LayoffStreamPaths:
     source: str
@@ -69,20 +75,23 @@ def company_key():
     return fold(F.trim(F.col("company")))
 
 
-def company_bucket():
+def company_bucket(buckets: int):
     """Bucket of the trimmed, folded company name."""
-    return bucket_of(company_key())
+    return bucket_of(company_key(), buckets)
 
 
-def ingest_layoffs(spark: SparkSession, paths: LayoffStreamPaths, max_files_per_trigger: int | None = None) -> None:
-    """Stage all raw layoff files that arrived since the last run, exactly once."""
+def ingest_layoffs(
+    spark: SparkSession, paths: LayoffStreamPaths, max_files_per_trigger: int | None = None, buckets: int | None = None
+) -> None:
+    """Stage all raw layoff files that arrived since the last run, exactly once; a new stream gets ``buckets``."""
     ingest(
         spark,
         paths.source,
         LAYOFF_REPORTS,
         paths.staged,
         paths.checkpoint,
-        company_key(),
+        company_bucket(stream_buckets(spark, paths.base, buckets)),
+        after=last_mark(spark, paths.state),
         max_files_per_trigger=max_files_per_trigger,
     )
 
@@ -96,7 +105,9 @@ def refresh_layoffs(spark: SparkSession, paths: LayoffStreamPaths) -> list[int]:
     if not buckets:
         return []
     touched = staged.filter(F.col(BUCKET).isin(buckets))
-    clean = clean_layoff_rows(touched.select(*LAYOFF_COLUMNS)).withColumn(BUCKET, company_bucket())
+    clean = clean_layoff_rows(touched.select(*LAYOFF_COLUMNS)).withColumn(
+        BUCKET, company_bucket(stream_buckets(spark, paths.base))
+    )
     overwrite_buckets(clean, paths.clean)
     stored = spark.read.parquet(paths.clean).filter(F.col(BUCKET).isin(buckets))
     parts = (
@@ -111,12 +122,12 @@ def refresh_layoffs(spark: SparkSession, paths: LayoffStreamPaths) -> list[int]:
 
 def stored_clean(spark: SparkSession, paths: LayoffStreamPaths) -> DataFrame:
     """The maintained clean layoff table."""
-    return spark.read.parquet(paths.clean).select(*LAYOFF_COLUMNS)
+    return stored_table(spark, paths.clean, CLEAN_LAYOFFS)
 
 
 def stored_monthly(spark: SparkSession, paths: LayoffStreamPaths) -> DataFrame:
     """Monthly head count from the per-bucket partial sums."""
-    parts = spark.read.parquet(paths.monthly_parts)
+    parts = stored_table(spark, paths.monthly_parts, MONTHLY_SCHEMA)
     return parts.groupBy("month").agg(F.sum("sum_of_layoffs").alias("sum_of_layoffs"))
 
 

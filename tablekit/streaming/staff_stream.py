@@ -21,6 +21,7 @@ Insert rules
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +32,6 @@ from tablekit.plans.maintenance import NEW_PAY_ACTION, profiles_with_emails
 from tablekit.sources.schemas import PAY_AUDIT_LOG, PAY_UPDATES, STAFF_PAY, STAFF_PROFILES
 from tablekit.sources.tables import (
     origin_column,
-    path_exists,
     read_table,
     stream_source,
     workspace,
@@ -48,6 +48,8 @@ from tablekit.streaming.ingest import (
     pending,
     read_optional,
     save_mark,
+    stored_table,
+    stream_buckets,
 )
 
 REQUEST_ORDER = ["requested_at", "update_id"]
@@ -108,7 +110,8 @@ def ingest_pay_updates(spark: SparkSession, paths: StreamPaths, max_files_per_tr
         PAY_UPDATES,
         paths.staged,
         paths.checkpoint,
-        F.col("employee_id"),
+        bucket_of(F.col("employee_id"), stream_buckets(spark, paths.base)),
+        after=last_mark(spark, paths.state),
         transform=lambda s: s.filter(_accepted(F.col("new_salary"))),
         max_files_per_trigger=max_files_per_trigger,
     )
@@ -123,7 +126,8 @@ def refresh_pay_updates(spark: SparkSession, paths: StreamPaths, base_pay: DataF
     the latest accepted request per employee.  Returns the whole pay table.
     """
     staged = read_optional(spark, paths.staged)
-    first = not path_exists(spark, paths.table)
+    # A first write that died leaves a folder behind, but not this mark.
+    first = read_optional(spark, f"{paths.state}/complete") is None
     buckets: list[int] = []
     latest_seen = None
     if staged is not None:
@@ -135,7 +139,7 @@ def refresh_pay_updates(spark: SparkSession, paths: StreamPaths, base_pay: DataF
         ).select("employee_id", BUCKET, *[F.col(f"_latest.{c}").alias(c) for c in [*REQUEST_ORDER, "new_salary"]])
         overwrite_buckets(latest, paths.latest)
     if first or buckets:
-        base = base_pay.withColumn(BUCKET, bucket_of(F.col("employee_id")))
+        base = base_pay.withColumn(BUCKET, bucket_of(F.col("employee_id"), stream_buckets(spark, paths.base)))
         if not first:
             base = base.filter(F.col(BUCKET).isin(buckets))
         stored = read_optional(spark, paths.latest)
@@ -147,9 +151,11 @@ def refresh_pay_updates(spark: SparkSession, paths: StreamPaths, base_pay: DataF
                 base, requests.drop(BUCKET), "employee_id", "salary", "new_salary", REQUEST_ORDER, _accepted
             )
         overwrite_buckets(updated, paths.table)
+        if first:
+            spark.createDataFrame([(True,)], "complete boolean").write.mode("overwrite").parquet(f"{paths.state}/complete")
     if latest_seen is not None:
         save_mark(spark, paths.state, latest_seen)
-    return spark.read.parquet(paths.table).select(*STAFF_PAY.fieldNames())
+    return stored_table(spark, paths.table, STAFF_PAY)
 
 
 def stream_pay_updates(spark: SparkSession, root: str) -> DataFrame:
@@ -179,18 +185,35 @@ def ingest_profiles(spark: SparkSession, paths: StreamPaths, domain: str | None
 
 def ingest_pay_rows(spark: SparkSession, paths: StreamPaths) -> None:
     """Append arriving pay rows, stamped with their batch time, to the pay table, exactly once."""
-    ingest(spark, paths.source, STAFF_PAY, paths.table, paths.checkpoint, F.col("employee_id"))
+    ingest(spark, paths.source, STAFF_PAY, paths.table, paths.checkpoint, bucket_of(F.col("employee_id"), stream_buckets(spark, paths.base)), after=last_mark(spark, paths.state))
 
 
-def refresh_audit_log(spark: SparkSession, paths: StreamPaths, base_log: DataFrame) -> DataFrame | None:
-    """Number the audit rows of pay rows ingested since the last refresh."""
-    staged = read_optional(spark, paths.table)
-    if staged is None:
-        return None
+def _next_range(spark: SparkSession, paths: StreamPaths, staged: DataFrame) -> tuple[dt.datetime | None, dt.datetime] | None:
+    """The ingest times to log next: after the first, up to the second.
+
+    A range is saved before any of its rows is logged, so a run that died is
+    repeated with the same rows, whatever has arrived since.
+    """
     mark = last_mark(spark, paths.state)
-    buckets, latest_seen = pending(staged, mark)
-    if buckets:
-        new = staged if mark is None else staged.filter(F.col(INGESTED_AT) > F.lit(mark))
+    saved = read_optional(spark, f"{paths.state}/ranges")
+    begun = None if saved is None else saved.agg(F.max("until")).first()[0]
+    if begun is not None and (mark is None or begun > mark):
+        return mark, begun
+    buckets, newest = pending(staged, mark)
+    if not buckets:
+        return None
+    spark.createDataFrame([(newest,)], "until timestamp_ntz").write.mode("append").parquet(f"{paths.state}/ranges")
+    return mark, newest
+
+
+def refresh_audit_log(spark: SparkSession, paths: StreamPaths, base_log: DataFrame) -> DataFrame:
+    """Number the audit rows of pay rows ingested since the last refresh; returns all rows logged so far."""
+    staged = read_optional(spark, paths.table)
+    while staged is not None and (span := _next_range(spark, paths, staged)) is not None:
+        mark, latest_seen = span
+        new = staged.filter(F.col(INGESTED_AT) <= F.lit(latest_seen))
+        if mark is not None:
+            new = new.filter(F.col(INGESTED_AT) > F.lit(mark))
         run_id = latest_seen.strftime("%Y%m%d%H%M%S%f")
         earlier = base_log.select("log_id")
         logged = read_optional(spark, paths.log)
@@ -206,7 +229,7 @@ def refresh_audit_log(spark: SparkSession, paths: StreamPaths, base_log: DataFra
         )
         write_table(rows, f"{paths.log}/run_id={run_id}")
         save_mark(spark, paths.state, latest_seen)
-    return spark.read.parquet(paths.log).select(*PAY_AUDIT_LOG.fieldNames())
+    return stored_table(spark, paths.log, PAY_AUDIT_LOG)
 
 
 def stream_insert_rules(spark: SparkSession, root: str) -> DataFrame:

@@ -10,22 +10,21 @@ import datetime as dt
 from tablekit.sources.schemas import SCHEMAS
 from tablekit.sources.tables import table_path
 
-# (id, first, last, age, gender, salary, dept, occupation); id 2 has no profile row.
+# (id, first, last, age, gender, salary, dept, occupation); Selma has no profile row.
 STAFF = [
-    (1, "Lena", "Okafor", 44, "Female", 75000, 1, "Deputy Director of Grounds"),
-    (2, "Rafael", "Moss", None, None, 70000, 1, "Director of Grounds"),
-    (3, "Tariq", "Hale", 36, "Male", 50000, 1, "Entrepreneur"),
-    (4, "Amara", "Lind", 29, "Female", 25000, 1, "Assistant to the Director"),
-    (5, "Jonas", "Pell", 61, "Male", 50000, 1, "Office Manager"),
-    (6, "Dalia", "Voss", 46, "Female", 60000, 1, "Office Manager"),
-    (7, "Ana", "Brandt", 35, "Female", 55000, 4, "Nurse"),
-    (8, "Caleb", "Ruiz", 43, "Male", 90000, 3, "City Manager"),
-    (9, "Bruno", "Sato", 38, "Male", 70000, 6, "State Auditor"),
-    (10, "Arlo", "Quinn", 34, "Male", 20000, None, "Musician"),
-    (11, "Mateo", "Ferris", 40, "Male", 57000, 3, "City Planner"),
-    (12, "Cyrus", "Dane", 37, "Male", 65000, 1, "Grounds Director"),
+    (101, "Ingrid", "Solheim", 52, "Female", 82000, 10, "Director of Harbours"),
+    (102, "Marek", "Dvorak", 27, "Male", 41000, 10, "Crane Operator"),
+    (103, "Yusuf", "Adeyemi", 48, "Male", 58500, 20, "Tram Depot Manager"),
+    (104, "Alina", "Petrescu", 31, "Female", 47500, 20, "Timetable Planner"),
+    (105, "Selma", "Nygaard", None, None, 66000, 20, "Deputy Tram Director"),
+    (106, "Oskar", "Lindqvist", 58, "Male", 39000, 30, "Museum Guard"),
+    (107, "Mina", "Farouk", 45, "Female", 73500, 30, "Museum Director"),
+    (108, "Tomas", "Varga", 33, "Male", 73500, None, "Festival Manager"),
+    (109, "Anselm", "Krug", 24, "Male", 28000, 10, "Dock Apprentice"),
+    (110, "Beatriz", "Lopes", 39, "Female", 51000, 40, "Archivist"),
 ]
-DEPARTMENTS = [(1, "Grounds"), (2, "Animal Care"), (3, "Public Works"), (4, "Healthcare"), (5, "Library"), (6, "Finance")]
+NO_PROFILE = 105
+DEPARTMENTS = [(10, "Harbour"), (20, "Tramways"), (30, "Museums"), (40, "Archive"), (50, "Ferries")]
 
 # Dirty layoff rows: location 'X', stage 'Seed', funds NULL throughout.
 # (company, industry, total, percentage, date, country)
@@ -48,7 +47,7 @@ def write_staff(spark, root: str) -> None:
     profiles = [
         (i, f, l, a, g, dt.date(2024 - a, 1, 1) if a else None, None)
         for i, f, l, a, g, _, _, _ in STAFF
-        if i != 2
+        if i != NO_PROFILE
     ]
     pay = [(i, f, l, o, s, d) for i, f, l, _, _, s, d, o in STAFF]
     write(spark, root, "staff_profiles", profiles)

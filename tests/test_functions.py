@@ -15,6 +15,7 @@ from tablekit.functions import (
     percent_of,
     scale_round,
 )
+from tablekit.plans import layoffs
 
 
 def one(spark, expr, value, ddl="v string"):
@@ -90,3 +91,23 @@ def test_fold_does_not_expand_sharp_s(spark):
     # Documented limit: the fold is one character to one character, so 'ß' is not 'ss'.
     assert one(spark, fold("v"), "Straße") == "straße"
     assert fold_text("Straße") == "straße"
+
+
+def test_accents_beyond_latin_1_and_combining_marks(spark):
+    texts = [("Nguy\u1ec5n",), ("cafe\u0301 bar",), ("\u0130zmir",)]
+    df = spark.createDataFrame(texts, "t string")
+    assert [r[0] for r in df.select(fold("t")).collect()] == ["nguyen", "cafe bar", "izmir"]
+    # Positions count the characters of the original text.
+    assert [r[0] for r in df.select(locate_ci("bar", "t")).collect()] == [0, 7, 0]
+
+
+def test_dates_need_the_exact_layout(spark):
+    df = spark.createDataFrame([("003/6/2021",), ("3/6/+12021",), ("3/6/21",), ("3/6/2021 ",), ("3/6/2021",)], "t string")
+    found = [r[0] for r in df.select(parse_mdy("t")).collect()]
+    assert found == [None, None, None, None, dt.date(2021, 3, 6)]
+
+
+def test_full_shutdown_is_exactly_one(spark):
+    texts = ["1", "1.0", " 01.00 ", "0.99999999999", "1.00000000001", "10", "", "n/a", None]
+    df = spark.createDataFrame([(t,) for t in texts], "percentage_laid_off string")
+    assert [r[0] for r in layoffs.shutdown_rows(df).collect()] == texts[:3]

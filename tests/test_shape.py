@@ -12,9 +12,9 @@ from tablekit.sources.schemas import PAY_AUDIT_LOG, STAFF_PROFILES
 
 def test_conform_casts_and_fills(spark):
     # Made-up profile row given as text.
-    df = spark.createDataFrame([("16", "Jon", "Dale", "23", "2003-12-14")], "employee_id string, first_name string, last_name string, age string, birth_date string")
+    df = spark.createDataFrame([("204", "Ewa", "Zielinska", "30", "1994-05-09")], "employee_id string, first_name string, last_name string, age string, birth_date string")
     row = conform(df, STAFF_PROFILES).first()
-    assert (row.employee_id, row.age, row.birth_date, row.gender, row.email_address) == (16, 23, dt.date(2003, 12, 14), None, None)
+    assert (row.employee_id, row.age, row.birth_date, row.gender, row.email_address) == (204, 30, dt.date(1994, 5, 9), None, None)
     with pytest.raises(ValueError):
         conform(df.withColumn("extra", F.lit(1)), STAFF_PROFILES)
 
@@ -44,17 +44,17 @@ def test_temp_result_is_dropped(spark):
     from tablekit.operators.shape import temp_result
 
     df = spark.createDataFrame([(1,), (2,)], "x int")
-    with temp_result(df, "young_people") as view:
-        assert spark.sql("SELECT sum(x) AS s FROM young_people").first().s == 3
+    with temp_result(df, "chosen_rows") as view:
+        assert spark.sql("SELECT sum(x) AS s FROM chosen_rows").first().s == 3
         assert view is df
-    assert not spark.catalog.tableExists("young_people")
+    assert not spark.catalog.tableExists("chosen_rows")
 
 
 def test_assign_keys_follow_order(spark):
     from tablekit.operators.numbering import assign_keys
 
     # Made-up department names inserted in this order.
-    names = ["Grounds", "Animal Care", "Public Works", "Healthcare", "Library", "Finance"]
+    names = ["Harbour", "Tramways", "Museums", "Archive", "Ferries"]
     df = spark.createDataFrame([(i, n, i % 2) for i, n in enumerate(names)], "pos int, department_name string, _origin long")
     keyed = assign_keys(df, ["pos"], "_origin", "department_id", start=1).orderBy("department_id").collect()
     assert [(r.department_id, r.department_name) for r in keyed] == list(enumerate(names, start=1))

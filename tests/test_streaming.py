@@ -84,3 +84,64 @@ def test_streams_on_odd_rows(spark, data_dir):
     odd = os.path.join(data_dir, "odd")
     assert diff(layoff_stream.stream_clean_layoffs(spark, odd), layoffs.CLEAN_LAYOFFS_SQL, odd) is None
     assert diff(staff_stream.stream_pay_updates(spark, odd), maintenance.GUARDED_PAY_UPDATE_SQL, odd) is None
+
+
+def test_bucket_count_stays_with_the_stream(spark, root, scratch):
+    paths = layoff_stream.LayoffStreamPaths(f"{scratch}/incoming", f"{scratch}/stream")
+    split_into(f"{root}/layoff_reports.parquet", f"{scratch}/incoming", 1)
+    layoff_stream.ingest_layoffs(spark, paths, buckets=8)
+    with pytest.raises(ValueError):
+        layoff_stream.ingest_layoffs(spark, paths, buckets=16)
+    layoff_stream.run_layoff_stream(spark, paths)
+    assert spark.read.parquet(paths.clean).agg(F.max("bucket")).first()[0] < 8
+
+
+def test_empty_feeds_give_no_rows(spark, root, scratch):
+    layoff_paths = layoff_stream.LayoffStreamPaths(f"{scratch}/a-in", f"{scratch}/a")
+    pay_paths = staff_stream.StreamPaths(f"{scratch}/b-in", f"{scratch}/b")
+    for folder in ("a-in", "b-in"):
+        os.makedirs(f"{scratch}/{folder}")
+    layoff_stream.run_layoff_stream(spark, layoff_paths)
+    assert layoff_stream.stored_clean(spark, layoff_paths).count() == 0
+    assert layoff_stream.stored_monthly(spark, layoff_paths).count() == 0
+    staff_stream.ingest_pay_rows(spark, pay_paths)
+    assert staff_stream.refresh_audit_log(spark, pay_paths, read_table(spark, root, "pay_audit_log")).count() == 0
+
+
+def test_audit_log_after_a_crash_and_new_rows(spark, root, scratch, monkeypatch):
+    """A run dies between writing the log and saving its mark; more rows arrive before the restart."""
+    paths = staff_stream.StreamPaths(f"{scratch}/in", f"{scratch}/stream")
+    log = read_table(spark, root, "pay_audit_log")
+    split_into(f"{root}/staff_pay.parquet", paths.source, 3, range(0, 1))
+    staff_stream.ingest_pay_rows(spark, paths)
+    with monkeypatch.context() as broken:
+        broken.setattr(staff_stream, "save_mark", lambda *_: (_ for _ in ()).throw(RuntimeError("lost")))
+        with pytest.raises(RuntimeError):
+            staff_stream.refresh_audit_log(spark, paths, log)
+    split_into(f"{root}/staff_pay.parquet", paths.source, 3, range(1, 3))
+    staff_stream.ingest_pay_rows(spark, paths)
+    rows = staff_stream.refresh_audit_log(spark, paths, log)
+    count = read_table(spark, root, "staff_pay").count()
+    assert rows.count() == count == rows.select("log_id").distinct().count()
+
+
+def test_pay_table_after_a_first_write_that_died(spark, root, scratch, monkeypatch):
+    paths = staff_stream.StreamPaths(f"{scratch}/in", f"{scratch}/stream")
+    pay = read_table(spark, root, "staff_pay")
+    split_into(f"{root}/pay_updates.parquet", paths.source, 1)
+    staff_stream.ingest_pay_updates(spark, paths)
+    os.makedirs(f"{paths.table}/_temporary")
+    assert staff_stream.refresh_pay_updates(spark, paths, pay).count() == pay.count()
+
+
+def test_rows_stamped_after_the_mark_when_the_clock_steps_back(spark, root, scratch):
+    import datetime as dt
+
+    from tablekit.streaming.ingest import save_mark
+
+    paths = staff_stream.StreamPaths(f"{scratch}/in", f"{scratch}/stream")
+    save_mark(spark, paths.state, dt.datetime(2100, 1, 1))
+    split_into(f"{root}/staff_pay.parquet", paths.source, 1)
+    staff_stream.ingest_pay_rows(spark, paths)
+    rows = staff_stream.refresh_audit_log(spark, paths, read_table(spark, root, "pay_audit_log"))
+    assert rows.count() == read_table(spark, root, "staff_pay").count()
