@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from tablekit.llm.arrays import slices
 
-# Text of one block, and text that is handled at once within it.
-BLOCK_BYTES, SLICE_BYTES = 8 << 20, 2 << 20
+# Text of one block, and text that is handled at once within it: arrays of eight bytes for each byte then fit a core's cache.
+BLOCK_BYTES, SLICE_BYTES = 8 << 20, 1 << 18
 # Names that a task gathers before it sends them.
 HELD_NAMES = 2_000_000
 

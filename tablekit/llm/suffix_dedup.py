@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -26,8 +26,8 @@ from tablekit.llm.repeats import SLICE_BYTES, Witnesses, as_table, block_count,
 from tablekit.sources.tables import stage_copy, table_path, workspace
 
 LENGTH = 200
-# Length of witness strings, and one of how many is used.
-SAMPLE, EVERY = 64, 32
+# Length of witness strings, and one of how many is used, as a power of two.
+SAMPLE, EVERY_BITS = 64, 5
 ANCHOR = 16
 # Pieces of one bucket, and those of one transform, in bytes.
 BUCKET_BYTES, TRANSFORM_BYTES = 4 << 20, 1 << 20
@@ -63,18 +63,26 @@ def string_names(data: np.ndarray, size: int) -> np.ndarray:
         part = padded[k:]
         part = part[: len(part) // 8 * 8].view(np.uint64)
         names[k::8] = part[: len(names[k::8])]
-    names = mix(names[: len(data) - 7])
+    names = names[: len(data) - 7]
+    names *= _U(0xBF58476D1CE4E5B9)
+    names ^= names >> _U(32)
+    names *= _U(0x94D049BB133111EB)
     width = 8
     while width < size:
-        names = (names[:-width] ^ (names[:-width] >> _U(31))) * _U(0x9E3779B97F4A7C15) + names[width:]
-        width *= 2
-    return mix(names)
+        joined = names[:-width] >> _U(31)
+        joined ^= names[:-width]
+        joined *= _U(0x9E3779B97F4A7C15)
+        joined += names[width:]
+        names, width = joined, 2 * width
+    names ^= names >> _U(32)
+    names *= _U(0xD6E8FEB86659FD93)
+    return names
 
 
 def _samples(column: pa.Array) -> Witnesses:
     data, first = text_buffers(column)
     names = string_names(data, SAMPLE)
-    low = np.flatnonzero(names % _U(EVERY) == 0)
+    low = np.flatnonzero(names < _U(1 << (64 - EVERY_BITS)))
     inside = np.searchsorted(first, low, side="right") == np.searchsorted(first, low + SAMPLE - 1, side="right")
     low = low[inside]
     return Witnesses(mix(names[low] + _U(1)), low, low + SAMPLE, first)
@@ -93,9 +101,10 @@ def sorted_suffixes(codes: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarr
     key = np.zeros(count, np.int64)
     for k in range(HEAD):
         key = key << 9 | np.where(left >= k, padded[k : k + count], 0)
-    order = np.argsort(key, kind="stable")
-    heads = np.append(True, key[order][1:] != key[order][:-1]) | (left[order] < HEAD)
-    heads[1:] |= left[order][:-1] < HEAD
+    order = np.argsort(key)
+    in_order, alone = key[order], left[order] < HEAD
+    heads = np.append(True, in_order[1:] != in_order[:-1]) | alone
+    heads[1:] |= alone[:-1]
     first_heads = heads.copy()
     reach = HEAD
     while reach < depth:
@@ -106,7 +115,7 @@ def sorted_suffixes(codes: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarr
             break
         held = order[slots]
         group, behind = rank[held], rank[held + reach]
-        turn = np.argsort(group * count + behind, kind="stable")
+        turn = np.argsort(group * count + behind)
         order[slots] = held[turn]
         group, behind = group[turn], behind[turn]
         heads[slots] |= np.append(True, (group[1:] != group[:-1]) | (behind[1:] != behind[:-1]))
@@ -132,13 +141,15 @@ def repeated_windows(pieces: list[bytes], length: int) -> np.ndarray:
         sizes = high[many] - low[many] + 1
         rows = np.repeat(low[many] - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
         key = np.repeat(np.arange(len(many)), sizes) << 9 | transform[rows]
-        turn = np.argsort(key, kind="stable")
-        key, rows = key[turn], rows[turn]
-        change = key[1:] != key[:-1]
-        first, last = np.flatnonzero(np.append(True, change)[: len(key)]), np.flatnonzero(np.append(change, True)[: len(key)])
+        turn = np.argsort(key)
+        key, targets = key[turn], onward[rows[turn]]
+        first = np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)])
         used = key[first] & 511 > 0
-        low = np.append(onward[one], onward[rows[first[used]]])
-        high = np.append(onward[one], onward[rows[last[used]]])
+        if len(first):
+            low = np.append(onward[one], np.minimum.reduceat(targets, first)[used])
+            high = np.append(onward[one], np.maximum.reduceat(targets, first)[used])
+        else:
+            low = high = onward[one]
         new = ~known[high + 1]
         low, high = low[new], high[new]
         known[high + 1] = True
@@ -152,14 +163,15 @@ def repeated_windows(pieces: list[bytes], length: int) -> np.ndarray:
 def _pieces(batch: pa.RecordBatch, length: int) -> Iterator[tuple[int, int, int, int]]:
     """(anchor, text, start, end) of pieces that hold the open windows with one anchor each."""
     data, first = text_buffers(batch.column("text"))
-    names = string_names(data, ANCHOR)
-    place = np.arange(len(names), dtype=np.uint64)
-    least = sliding_minimum(names >> _U(28) << _U(28) | place, length - ANCHOR + 1)
     pairs = [np.frombuffer(x, np.int64).reshape(-1, 2) + first[k] for k, x in enumerate(batch.column("windows").to_pylist())]
     starts, ends = np.concatenate(pairs).T
     at = np.flatnonzero(covered(starts, ends, len(data)))
     text = np.searchsorted(first, at, side="right") - 1
-    anchor = least[at]
+    # Only the bytes of open windows are hashed; a window's bytes stay together, and the leftmost of equal hashes counts.
+    held = np.flatnonzero(covered(starts, ends + length - 1, len(data)))
+    names = string_names(data[held], ANCHOR)
+    least = sliding_minimum(names >> _U(28) << _U(28) | np.arange(len(names), dtype=np.uint64), length - ANCHOR + 1)
+    anchor = least[np.searchsorted(held, at)]
     cut = np.append(True, (anchor[1:] != anchor[:-1]) | (np.diff(at) != 1) | (text[1:] != text[:-1]))
     opens = np.flatnonzero(cut)
     closes = np.append(opens[1:], len(at)) - 1
@@ -201,6 +213,8 @@ def remove_repeats(docs: DataFrame, describe: Callable = kept_text, columns: str
         held: list[tuple[bytes, bytes]] = []
 
         def transform() -> None:
+            if not held:
+                return
             found = repeated_windows([piece for piece, _ in held], length)
             at = 0
             for piece, where in held:
@@ -213,8 +227,12 @@ def remove_repeats(docs: DataFrame, describe: Callable = kept_text, columns: str
                         spans[int(block)].append(moved[where[:, 0] == block])
             held.clear()
 
+        # A piece without another of its anchor has nothing to be compared with.
+        anchors = Counter(anchor for anchor, _ in places)
         filled, last = 0, None
         for (anchor, piece), where in sorted(places.items()):
+            if anchors[anchor] == 1 and len(where) == 24:
+                continue
             if filled > TRANSFORM_BYTES and anchor != last:
                 transform()
                 filled = 0
