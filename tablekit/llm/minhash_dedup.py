@@ -35,9 +35,13 @@ PERCENT = 85
 SLACK = 0.3
 # Members of a bucket that one task compares with as many others.
 BLOCK = 500
+# Members that are compared with one another get longer signatures of one bit a minimum.  Their estimates have a
+# standard error below 0.017 at the threshold and may fall short of it by this much.
+LONG_BITS, LONG_SLACK = 1024, 0.08
 
 _U = np.uint64
 _SEEDS = mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64) * _U(0x9E3779B97F4A7C15)) | _U(1)
+_LONG_SEEDS = mix(np.arange(10_001, 10_001 + LONG_BITS, dtype=np.uint64)) | _U(1)
 _SIGNATURE_WORDS = -(-BANDS * BAND_ROWS * LOW_BITS // 64)
 
 
@@ -136,37 +140,54 @@ def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long")
 
 
-def _across(members: DataFrame) -> DataFrame:
-    """Candidate pairs across components within each bucket, from ``members`` (band, key, id, bits, n, component).
+def _long_signatures(docs: DataFrame) -> DataFrame:
+    """(id, long_bits): the lowest bit of each of ``LONG_BITS`` minima of the documents' sets."""
+
+    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", 1 << 18):
+            values, first = shingle_sets(batch.column("text"))
+            held = np.flatnonzero(np.diff(first))
+            bits = np.zeros((len(held), LONG_BITS), bool)
+            turned = np.empty_like(values)
+            for k, seed in enumerate(_LONG_SEEDS):
+                np.multiply(values, seed, out=turned)
+                bits[:, k] = np.bitwise_count(np.minimum.reduceat(turned, first[held])) & 1
+            rows = pa.array([x.tobytes() for x in np.packbits(bits, axis=1)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(held)), rows], ["id", "long_bits"])
+
+    return docs.mapInArrow(describe, "id long, long_bits binary")
+
+
+def _across(members: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
+    """Candidate pairs across components within each bucket, from ``members`` (band, key, id, n, component).
 
     The members of an unsettled bucket are dealt to blocks; each pair of blocks
     is a group of its own, so no group holds more than two blocks.
     """
     bucket = ["band", "key"]
-    open_buckets = members.groupBy(*bucket).agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members")).where("low < high")
+    unsettled = members.groupBy(*bucket).agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members")).where("low < high")
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    dealt = members.join(open_buckets.select(*bucket, blocks.alias("blocks")), bucket).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    dealt = stage_copy(members.sparkSession, members.join(unsettled.select(*bucket, blocks.alias("blocks")), bucket), f"{folder}/unsettled")
+    held = dealt.select(F.col("id").alias("doc_id")).distinct()
+    signatures = stage_copy(members.sparkSession, _long_signatures(texts.join(held, "doc_id", "left_semi").select("doc_id", "text")), f"{folder}/signatures")
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")).join(signatures, "id")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     dealt = dealt.withColumn("other", other).select(
-        *bucket, F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"), "block", "id", "component", "bits", "n"
+        *bucket, F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"), "block", "id", "component", "long_bits", "n"
     )
 
     def compare(table: pa.Table) -> pa.Table:
         column = lambda name: table.column(name).to_numpy()
         ids, component, block, size = column("id"), column("component"), column("block"), column("n")
-        bits = np.stack(table.column("bits").to_numpy()).view(np.uint64)
-        first = block == table.column("first")[0].as_py()
-        second = block == table.column("second")[0].as_py()
-        found: list[tuple[int, int]] = []
-        right = np.flatnonzero(second)
-        for k in np.flatnonzero(first):
-            differ = bits[right] ^ bits[k]
-            unequal = np.bitwise_count((differ | (differ >> _U(1))) & _U(0x5555555555555555)).sum(1)
-            near = (1 - unequal / (BANDS * BAND_ROWS) - 0.25) / 0.75 >= PERCENT / 100 - SLACK
-            near &= (component[right] != component[k]) & (ids[right] != ids[k])
-            near &= 100 * np.minimum(size[right], size[k]) >= PERCENT * np.maximum(size[right], size[k])
-            found += [(min(ids[k], x), max(ids[k], x)) for x in ids[right[near]]]
-        found = sorted(set(found))
+        bits = np.frombuffer(b"".join(table.column("long_bits").to_pylist()), np.uint64).reshape(len(ids), -1)
+        right = np.flatnonzero(block == table.column("second")[0].as_py())
+        found: set[tuple[int, int]] = set()
+        for k in np.flatnonzero(block == table.column("first")[0].as_py()):
+            rest = right[component[right] != component[k]]
+            rest = rest[100 * np.minimum(size[rest], size[k]) >= PERCENT * np.maximum(size[rest], size[k])]
+            unequal = np.bitwise_count(bits[rest] ^ bits[k]).sum(1, dtype=np.int64)
+            near = 1 - 2 * unequal / LONG_BITS >= PERCENT / 100 - LONG_SLACK
+            found.update((min(ids[k], x), max(ids[k], x)) for x in ids[rest[near]])
         return pa.table({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([y for _, y in found], pa.int64())})
 
     return dealt.groupBy(*bucket, "first", "second").applyInArrow(compare, "a long, b long").distinct()
@@ -208,8 +229,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = stage_copy(spark, _linked(pairs, texts), f"{folder}/links")
     found = connected(links, f"{folder}/components")
     component = F.coalesce("component", F.col("id")).alias("component")
-    placed = shared.join(found, "id", "left").select("band", "key", "id", "n", "bits", component)
-    more = stage_copy(spark, _linked(_across(placed), texts), f"{folder}/more-links")
+    placed = shared.join(found, "id", "left").select("band", "key", "id", "n", component)
+    more = stage_copy(spark, _linked(_across(placed, texts, folder), texts), f"{folder}/more-links")
     same_set = named.join(classes.select("name", F.col("id").alias("a")), "name").select("a", F.col("doc_id").alias("b")).where("a != b")
     groups = connected(links.unionByName(more).unionByName(same_set), f"{folder}/groups")
     group = F.coalesce("component", F.col("doc_id"))
