@@ -18,7 +18,7 @@ _PIECES = re.compile(rb"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
 # Other white space could join the ASCII white space beside it, so such texts are encoded as a whole.
 _ODD_SPACE = re.compile("[\x1c-\x1f\x85\xa0 ᠎ -​    　﻿]")
 # Words remembered by one worker process.
-MEMORY = 800_000
+MEMORY = 500_000
 
 
 def vocabulary(name: str, folder: str | None = None) -> str:
