@@ -101,12 +101,8 @@ def read_table_with_origin(spark: SparkSession, root: str, name: str, balance: b
 
 
 def checkpoint_base(spark: SparkSession) -> str:
-    """The shared folder named by the session's ``spark.checkpoint.dir``."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage or pass an explicit output path"
-        )
+    """The shared folder named by the session's ``spark.checkpoint.dir``; where that is unset, one in the warehouse."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
     return base.rstrip("/")
 
 
