@@ -9,8 +9,8 @@ the full sets of those near the threshold or above it decide.
 
 A band bucket never emits its pairs.  Each member is compared with the
 bucket's first member only.  Where members of one bucket are still in
-different components after that, they are compared across these components,
-in blocks of bounded size.
+different components after that, their full sets are compared across these
+components in blocks of bounded size, and one link joins two components.
 """
 
 from __future__ import annotations
@@ -33,15 +33,11 @@ LOW_BITS = 2
 PERCENT = 85
 # Estimates this far below the threshold still go to the exact comparison: five standard errors and more.
 SLACK = 0.3
-# Members of a bucket that one task compares with as many others.
-BLOCK = 500
-# Members that are compared with one another get longer signatures of one bit a minimum.  Their estimates have a
-# standard error below 0.017 at the threshold and may fall short of it by this much.
-LONG_BITS, LONG_SLACK = 1024, 0.08
+# Shingles of a bucket's members that one task compares with as many others; a longer document comes alone.
+BLOCK = 100_000
 
 _U = np.uint64
 _SEEDS = mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64) * _U(0x9E3779B97F4A7C15)) | _U(1)
-_LONG_SEEDS = mix(np.arange(10_001, 10_001 + LONG_BITS, dtype=np.uint64)) | _U(1)
 _SIGNATURE_WORDS = -(-BANDS * BAND_ROWS * LOW_BITS // 64)
 
 
@@ -140,55 +136,66 @@ def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long")
 
 
-def _long_signatures(docs: DataFrame) -> DataFrame:
-    """(id, long_bits): the lowest bit of each of ``LONG_BITS`` minima of the documents' sets."""
+def _sets(texts: DataFrame) -> DataFrame:
+    """(id, shingles): the distinct shingle hashes of each text as 64-bit integers."""
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 1 << 18):
+        for batch in slices(batches, "text"):
             values, first = shingle_sets(batch.column("text"))
-            held = np.flatnonzero(np.diff(first))
-            bits = np.zeros((len(held), LONG_BITS), bool)
-            turned = np.empty_like(values)
-            for k, seed in enumerate(_LONG_SEEDS):
-                np.multiply(values, seed, out=turned)
-                bits[:, k] = np.bitwise_count(np.minimum.reduceat(turned, first[held])) & 1
-            rows = pa.array([x.tobytes() for x in np.packbits(bits, axis=1)], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(held)), rows], ["id", "long_bits"])
+            sets = [values[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], ["id", "shingles"])
+
+    return texts.select("doc_id", "text").mapInArrow(describe, "id long, shingles binary")
+
 
-    return docs.mapInArrow(describe, "id long, long_bits binary")
+def joining_links(ids: np.ndarray, component: np.ndarray, sets: list[bytes], left: np.ndarray, right: np.ndarray) -> list[tuple[int, int]]:
+    """Links between the documents marked ``left`` and those marked ``right`` that join different components.
+
+    A link that would join what earlier ones have joined is left out, so there are fewer links than components.
+    """
+    component, sizes = component.copy(), np.array([len(x) // 8 for x in sets])
+    _, kind = np.unique(np.frombuffer(b"".join(sets), np.uint64), return_inverse=True)
+    holders = np.repeat(np.arange(len(ids)), sizes)[np.argsort(kind, kind="stable")]
+    start, first = np.append(0, np.cumsum(np.bincount(kind))), np.append(0, np.cumsum(sizes))
+    links = []
+    for k in np.flatnonzero(left):
+        others = right & (component != component[k])
+        if not others.any():
+            continue
+        own = kind[first[k] : first[k + 1]]
+        count = start[own + 1] - start[own]
+        place = np.arange(count.sum()) + np.repeat(start[own] - np.cumsum(count) + count, count)
+        common = np.bincount(holders[place], minlength=len(ids))
+        for other in np.flatnonzero(others & (100 * common >= PERCENT * (sizes + sizes[k] - common))):
+            if component[other] != component[k]:
+                links.append((int(ids[k]), int(ids[other])))
+                component[component == component[other]] = component[k]
+    return links
 
 
 def _across(members: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
-    """Candidate pairs across components within each bucket, from ``members`` (band, key, id, n, component).
+    """Links across components within each bucket, from ``members`` (band, key, id, n, component).
 
     The members of an unsettled bucket are dealt to blocks; each pair of blocks
     is a group of its own, so no group holds more than two blocks.
     """
     bucket = ["band", "key"]
-    unsettled = members.groupBy(*bucket).agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members")).where("low < high")
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    unsettled = members.groupBy(*bucket).agg(F.min("component").alias("low"), F.max("component").alias("high"), F.sum("n").alias("shingles")).where("low < high")
+    blocks = F.ceil(F.col("shingles") / BLOCK).cast("int")
     dealt = stage_copy(members.sparkSession, members.join(unsettled.select(*bucket, blocks.alias("blocks")), bucket), f"{folder}/unsettled")
     held = dealt.select(F.col("id").alias("doc_id")).distinct()
-    signatures = stage_copy(members.sparkSession, _long_signatures(texts.join(held, "doc_id", "left_semi").select("doc_id", "text")), f"{folder}/signatures")
-    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")).join(signatures, "id")
+    sets = _sets(texts.join(held, "doc_id", "left_semi"))
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")).join(sets, "id")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     dealt = dealt.withColumn("other", other).select(
-        *bucket, F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"), "block", "id", "component", "long_bits", "n"
+        *bucket, F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"), "block", "id", "component", "shingles"
     )
 
     def compare(table: pa.Table) -> pa.Table:
-        column = lambda name: table.column(name).to_numpy()
-        ids, component, block, size = column("id"), column("component"), column("block"), column("n")
-        bits = np.frombuffer(b"".join(table.column("long_bits").to_pylist()), np.uint64).reshape(len(ids), -1)
-        right = np.flatnonzero(block == table.column("second")[0].as_py())
-        found: set[tuple[int, int]] = set()
-        for k in np.flatnonzero(block == table.column("first")[0].as_py()):
-            rest = right[component[right] != component[k]]
-            rest = rest[100 * np.minimum(size[rest], size[k]) >= PERCENT * np.maximum(size[rest], size[k])]
-            unequal = np.bitwise_count(bits[rest] ^ bits[k]).sum(1, dtype=np.int64)
-            near = 1 - 2 * unequal / LONG_BITS >= PERCENT / 100 - LONG_SLACK
-            found.update((min(ids[k], x), max(ids[k], x)) for x in ids[rest[near]])
-        return pa.table({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([y for _, y in found], pa.int64())})
+        block = table.column("block").to_numpy()
+        left, right = (block == table.column(side)[0].as_py() for side in ("first", "second"))
+        links = joining_links(table.column("id").to_numpy(), table.column("component").to_numpy(), table.column("shingles").to_pylist(), left, right)
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
     return dealt.groupBy(*bucket, "first", "second").applyInArrow(compare, "a long, b long").distinct()
 
@@ -230,7 +237,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     found = connected(links, f"{folder}/components")
     component = F.coalesce("component", F.col("id")).alias("component")
     placed = shared.join(found, "id", "left").select("band", "key", "id", "n", component)
-    more = stage_copy(spark, _linked(_across(placed, texts, folder), texts), f"{folder}/more-links")
+    more = stage_copy(spark, _across(placed, texts, folder), f"{folder}/more-links")
     same_set = named.join(classes.select("name", F.col("id").alias("a")), "name").select("a", F.col("doc_id").alias("b")).where("a != b")
     groups = connected(links.unionByName(more).unionByName(same_set), f"{folder}/groups")
     group = F.coalesce("component", F.col("doc_id"))

@@ -107,6 +107,16 @@ def test_near_copies(docs, texts, empty):
     assert minhash_dedup.near_duplicates(empty).count() == 0
 
 
+def test_links_join_each_component_once():
+    base = np.arange(100, dtype=np.uint64)
+    sets = [np.append(base[:95], base[:5] + np.uint64(1000 * k)).tobytes() for k in range(1, 9)] + [base[:60].tobytes()]
+    ids, everyone = np.arange(10, 19), np.ones(9, bool)
+    links = minhash_dedup.joining_links(ids, ids, sets, everyone, everyone)
+    assert len(links) == 7 and {x for link in links for x in link} == set(range(10, 18))
+    joined = np.where(ids < 18, 10, 18)
+    assert minhash_dedup.joining_links(ids, joined, sets, everyone, everyone) == []
+
+
 def test_components_of_a_long_chain(spark, scratch):
     links = spark.createDataFrame([(k, k + 1) for k in range(1, 70)] + [(100, 200)], "a long, b long")
     assert {tuple(r) for r in connected(links, scratch).collect()} == {(k, 1) for k in range(2, 71)} | {(200, 100)}
