@@ -82,10 +82,14 @@ def periodic_raise(
     return update_where(df, {column: value.cast(target_type)}, where)
 
 
+def idle_since(ts: str, df: DataFrame, days: int, as_of: str) -> Column:
+    """Whether ``ts`` of ``df`` is earlier than ``as_of`` minus ``days``."""
+    return F.col(ts) < F.lit(as_of).cast(df.schema[ts].dataType) - F.make_dt_interval(days=F.lit(days))
+
+
 def retention_purge(df: DataFrame, ts: str, days: int, as_of: str) -> DataFrame:
     """Delete rows whose ``ts`` is earlier than ``as_of`` minus ``days``; NULL times stay."""
-    cutoff = F.lit(as_of).cast(df.schema[ts].dataType) - F.make_dt_interval(days=F.lit(days))
-    return delete_where(df, F.col(ts) < cutoff)
+    return delete_where(df, idle_since(ts, df, days, as_of))
 
 
 def flag_after_cutoff(df: DataFrame, column: str, cutoff: str, as_of: str, value: int = 1) -> DataFrame:

@@ -26,6 +26,7 @@ from tablekit.operators.mutate import (
     derive_email,
     flag_after_cutoff,
     guarded_delete,
+    idle_since,
     periodic_raise,
     retention_purge,
 )
@@ -178,6 +179,14 @@ def purge_idle_sessions(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_
     return run_table_rewrite(spark, kept, f"{workspace(spark, 'session_purge')}/user_sessions")
 
 
+def session_activity_by_day(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, days: int = 30) -> DataFrame:
+    """Sessions per day of last activity and user, and how many of them a purge with these arguments would delete."""
+    sessions = read_table(spark, root, "user_sessions")
+    return sessions.groupBy(F.to_date("last_activity").alias("activity_date"), "user_id").agg(
+        F.count("*").alias("sessions"), F.count_if(idle_since("last_activity", sessions, days, as_of)).alias("purged_sessions")
+    )
+
+
 def lock_fiscal_year(
     spark: SparkSession, root: str, cutoff: str = LOCK_CUTOFF, as_of: str = LOCK_AS_OF
 ) -> DataFrame:
@@ -245,6 +254,12 @@ SELECT * FROM user_sessions
 WHERE last_activity IS NULL OR last_activity >= TIMESTAMP '2025-01-15 00:00:00' - INTERVAL 30 DAY
 """
 
+SESSION_ACTIVITY_BY_DAY_SQL = """
+SELECT CAST(last_activity AS DATE) AS activity_date, user_id, count(*) AS sessions,
+       count(*) FILTER (WHERE last_activity < TIMESTAMP '2025-01-15 00:00:00' - INTERVAL 30 DAY) AS purged_sessions
+FROM user_sessions GROUP BY ALL
+"""
+
 LOCK_FISCAL_YEAR_SQL = """
 SELECT status_id, unit_name, fiscal_year,
        CASE WHEN TIMESTAMP '2027-01-01 00:00:00' >= TIMESTAMP '2026-12-31 23:59:59' THEN 1 ELSE fiscal_year_locked END
