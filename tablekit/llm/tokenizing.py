@@ -2,14 +2,18 @@
 
 Encoding word by word and remembering each word's ids is several times faster
 than encoding texts, and gives the same ids: both kinds of vocabulary split at
-white space before they merge anything.
+white space before they merge anything.  They also split between letters and
+the punctuation behind them, so new words of plain letters are encoded without
+their punctuation, once for all its variants.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
+from collections.abc import Iterable
 
 from tokenizers import Tokenizer
 
@@ -17,6 +21,11 @@ from tokenizers import Tokenizer
 _PIECES = re.compile(rb"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
 # Other white space could join the ASCII white space beside it, so such texts are encoded as a whole.
 _ODD_SPACE = re.compile("[\x1c-\x1f\x85\xa0 ᠎ -​    　﻿]")
+# Letters of ASCII and Latin-1 that no normalisation changes, and ASCII punctuation without the apostrophe, behind which endings may begin.
+_ANY_CASE, _LOWER_CASE = rb"[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]", rb"[a-z]|\xc3[\x9f-\xb6\xb8-\xbf]"
+_WORD = rb"( ?(?:%s)+)([!-&(-/:-@\[-`{-~]*)"
+# What replaces the splitting rules for a word of letters alone.
+_WHOLE = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
 # Words remembered by one worker process.
 MEMORY = 500_000
 
@@ -40,23 +49,40 @@ class Encoder:
     def __init__(self, model: str, keep_space: bool):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(model)
-        self.tokenizer.encode_special_tokens = True
+        self.letters = Tokenizer.from_str(json.dumps(json.loads(model) | {"normalizer": None, "pre_tokenizer": _WHOLE}))
+        self.tokenizer.encode_special_tokens = self.letters.encode_special_tokens = True
+        self.word = re.compile(_WORD % (_ANY_CASE if keep_space else _LOWER_CASE)).fullmatch
+        self.fold = bytes if keep_space else bytes.lower
         self.split = _PIECES.findall if keep_space else bytes.split
         self.known: dict[bytes, bytes | None] = {}
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    def _ids(self, texts: list[str], tokenizer: Tokenizer | None = None) -> list[bytes]:
+        found = (tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", x.ids).tobytes() for x in found]
 
+    def _learn(self, pieces: Iterable[bytes]) -> None:
+        """Remember the ids of new pieces; None for those with other white space."""
+        known, split, others = self.known, [], []
+        for piece in pieces:
+            found = self.word(self.fold(piece))
+            if found:
+                split.append((piece, *found.groups()))
+            else:
+                others.append(piece)
+        words = list({word for _, word, _ in split} - known.keys())
+        known.update(zip(words, self._ids([x.decode() for x in words], self.letters), strict=True))
+        others += {mark for _, _, mark in split} - known.keys() - set(others)
+        plain = [piece.decode() for piece in others]
+        known.update(zip(others, self._ids(plain), strict=True))
+        known.update((piece, None) for piece, text in zip(others, plain, strict=True) if _ODD_SPACE.search(text))
+        known.update((piece, known[word] + known[mark]) for piece, word, mark in split)
+
     def __call__(self, texts: list[bytes | None]) -> list[bytes]:
         """Ids of each text; null counts as empty."""
         pieces = [self.split(text or b"") for text in texts]
         if len(self.known) > MEMORY:
             self.known.clear()
-        new = list(set().union(*pieces) - self.known.keys())
-        plain = [piece.decode() for piece in new]
-        self.known.update(zip(new, self._ids(plain), strict=True))
-        self.known.update((piece, None) for piece, text in zip(new, plain, strict=True) if _ODD_SPACE.search(text))
+        self._learn(set().union(*pieces) - self.known.keys())
         out = []
         for text, parts in zip(texts, pieces, strict=True):
             try:

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from tablekit.llm import exact_dedup, language_id, licenses, minhash_dedup, mixing, packing, perplexity, substring_dedup, suffix_dedup, token_files
 from tablekit.llm.components import connected
-from tablekit.llm.tokenizing import vocabulary
+from tablekit.llm.tokenizing import Encoder, vocabulary
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, copy string, block int"
 
@@ -140,6 +140,21 @@ def test_packing_holds_each_id_once(docs, texts, empty):
     assert packing.pack_documents(empty, vocabulary("word_bpe_49k.json")).count() == 0
 
 
+@pytest.mark.parametrize("name,keep_space", [("word_bpe_49k.json", False), ("byte_bpe_50k.json", True)])
+def test_remembered_words_encode_as_whole_texts(name, keep_space):
+    tokenizer = Tokenizer.from_str(vocabulary(name))
+    tokenizer.encode_special_tokens = True
+    encode = Encoder(vocabulary(name), keep_space)
+    texts = [
+        "It's ÉTÉ, été. Été!! STRASSE straße''s we'll don't, o'clock' a.b (c) d9, 9d.  x\n\ny\tz ",
+        "e\u0301te\u0301, I\u0307zmir İzmir ΣΑΣ σας× a÷b ª º µ. <|endoftext|> a<|endoftext|>, _x_ `y` 中文, a\u00a0b \u2028c",
+        "'sun 'tis s's 're're x'S. ... , ,, \r\n  end.",
+    ]
+    rng = np.random.default_rng(4)
+    texts += ["".join(rng.choice(list("abSTé É'.,!  \n7ß"), 300)) for _ in range(200)]
+    assert encode([t.encode() for t in texts]) == [np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+
+
 def test_token_files_round_trip(spark, docs, texts, empty, scratch):
     tokenizer = Tokenizer.from_str(vocabulary("byte_bpe_50k.json"))
     token_files.write_token_files(docs, f"{scratch}/ids", vocabulary("byte_bpe_50k.json"))
