@@ -97,6 +97,12 @@ FISCAL_STATUS = T.StructType(
     ]
 )
 
+# Profiles stored before e-mail addresses were kept.
+EARLIER_PROFILES = T.StructType([field for field in STAFF_PROFILES.fields if field.name != "email_address"])
+
+# A delivery of new staff: text fields by position.
+STAFF_INTAKE = T.StructType([T.StructField("line_no", T.LongType()), *[T.StructField(f"field_{k}", T.StringType()) for k in range(1, 5)]])
+
 SCHEMAS: dict[str, T.StructType] = {
     "layoff_reports": LAYOFF_REPORTS,
     "staff_profiles": STAFF_PROFILES,
@@ -106,6 +112,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "user_sessions": USER_SESSIONS,
     "pay_audit_log": PAY_AUDIT_LOG,
     "fiscal_status": FISCAL_STATUS,
+    "earlier_profiles": EARLIER_PROFILES,
+    "staff_intake": STAFF_INTAKE,
 }
 
 # Declared text lengths (Unicode characters) and required columns of the staff schema.

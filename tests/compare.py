@@ -19,6 +19,8 @@ TABLES = [
     "user_sessions",
     "pay_audit_log",
     "fiscal_status",
+    "earlier_profiles",
+    "staff_intake",
 ]
 
 

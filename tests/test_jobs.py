@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablekit.operators.mutate import DeleteRefused, guarded_delete
-from tablekit.plans import layoffs, maintenance
+from tablekit.plans import layoffs, maintenance, records
 from tablekit.sources.schemas import STAFF_PROFILES
 from tablekit.sources.tables import read_table, read_table_with_origin, table_path
 from tests.compare import diff
@@ -89,3 +89,19 @@ def test_purge_is_repeatable(spark, data_dir):
 
     twice = retention_purge(once, "last_activity", 30, maintenance.DEFAULT_AS_OF)
     assert once.count() == twice.count()
+
+
+def test_intake_retry_inserts_no_line_twice(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "sf0.001")
+    stored, lines = read_table(spark, root, "earlier_profiles"), read_table_with_origin(spark, root, "staff_intake")
+    load = lambda batch: sorted(map(str, records.run_staff_intake(spark, stored, lines, scratch, batch).collect()))
+    first = load(1)
+    assert load(1) == first
+    assert diff(spark.read.schema(STAFF_PROFILES).parquet(f"{scratch}/staff_profiles").drop("batch_id"), records.LOAD_STAFF_INTAKE_SQL, root) is None
+    rejected = spark.read.parquet(f"{scratch}/rejected")
+    assert rejected.where("reason IS NULL").count() == 0 < rejected.count()
+    assert rejected.count() + len(first) == stored.count() + lines.count()
+    # The next delivery gets ids of its own.
+    load(2)
+    ids = spark.read.parquet(f"{scratch}/staff_profiles").select("employee_id")
+    assert ids.distinct().count() == ids.count() == 2 * len(first) - stored.count()
