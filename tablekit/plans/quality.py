@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablekit.operators.quality import column_profile, constraint_violations
 from tablekit.sources.schemas import KEYS, MAX_LENGTHS, REQUIRED, SCHEMAS
-from tablekit.sources.tables import read_table
+from tablekit.sources.tables import read_table, table_path
 
 STAFF_TABLES = ["staff_profiles", "staff_pay", "departments"]
 PROFILED_TABLES = [
@@ -39,8 +39,12 @@ def check_table_constraints(spark: SparkSession, root: str) -> DataFrame:
 
 
 def profile_columns(spark: SparkSession, root: str) -> DataFrame:
-    """Columns, types, row counts and NULL counts of every table."""
-    parts = [column_profile(read_table(spark, root, t), t) for t in PROFILED_TABLES]
+    """Columns, types, row counts and NULL counts of every table, as its files hold them.
+
+    The declared schemas play no part, so added, missing and retyped columns show.
+    """
+    stored = spark.read.option("mergeSchema", "true")
+    parts = [column_profile(stored.parquet(table_path(root, t)), t) for t in PROFILED_TABLES]
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -1,7 +1,8 @@
 """Declared schemas of the tables the jobs read and write.
 
-Nothing is inferred: every read passes one of these ``StructType`` s, so a file
-with a drifted schema fails loudly instead of silently changing types.
+Reads pass one of these ``StructType`` s, so types never change silently.  A
+column that a file lacks reads as NULL, and one that is not declared is left
+out; ``profile_columns`` lists what the files really hold.
 """
 
 from __future__ import annotations

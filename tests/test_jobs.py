@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablekit.operators.mutate import DeleteRefused, guarded_delete
-from tablekit.plans import layoffs, maintenance, records
+from tablekit.plans import layoffs, maintenance, quality, records
 from tablekit.sources.schemas import STAFF_PROFILES
 from tablekit.sources.tables import read_table, read_table_with_origin, table_path
 from tests.compare import diff
@@ -105,3 +105,14 @@ def test_intake_retry_inserts_no_line_twice(spark, data_dir, scratch):
     load(2)
     ids = spark.read.parquet(f"{scratch}/staff_profiles").select("employee_id")
     assert ids.distinct().count() == ids.count() == 2 * len(first) - stored.count()
+
+
+def test_profile_lists_the_stored_columns(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "sf0.001")
+    for name in quality.PROFILED_TABLES:
+        table = read_table(spark, root, name)
+        if name == "departments":
+            table = table.drop("department_name").withColumn("floor", F.lit(None).cast("int"))
+        table.write.parquet(table_path(scratch, name))
+    found = quality.profile_columns(spark, scratch).where("table_name = 'departments'").collect()
+    assert {(r.column_name, r.data_type, r.row_count, r.null_count) for r in found} == {("department_id", "int", 40, 0), ("floor", "int", 40, 40)}
