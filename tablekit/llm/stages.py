@@ -15,7 +15,10 @@ from tablekit.llm.tokenizing import vocabulary
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents without any language (no text, no letter)."""
-    unknown = predict_languages(docs, fit_on_sample(docs)).where(F.col("lang_pred") == UNKNOWN).select(F.col("doc_id").alias("_unknown"))
+    model = fit_on_sample(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    unknown = predict_languages(docs, model).where(F.col("lang_pred") == UNKNOWN).select(F.col("doc_id").alias("_unknown"))
     return docs.join(unknown.distinct(), F.col("doc_id").eqNullSafe(F.col("_unknown")), "left_anti")
 
 

@@ -242,3 +242,10 @@ def test_stages_keep_the_columns(spark, docs):
     for stage in (stages.keep_known_languages, stages.keep_first_copies, stages.keep_one_of_near_copies, stages.mix_to_targets):
         assert stage(spark, docs, "").columns == docs.columns
     assert docs.where(F.col("doc_id").isNull()).count() == 0
+
+
+def test_texts_stay_where_no_language_is_given(spark, docs, texts):
+    from tablekit.llm import stages
+
+    kept = {r.doc_id for r in stages.keep_known_languages(spark, docs, "").collect()}
+    assert kept == {k for k, t in texts.items() if any(map(str.isalpha, t or ""))}
