@@ -13,7 +13,7 @@ from __future__ import annotations
 import uuid
 import zlib
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -189,8 +189,8 @@ def label_words(model: Tagger, texts: list[bytes | None]) -> tuple[np.ndarray, n
     return found, scores[:, -1] > 0, sizes
 
 
-def predict_languages(docs: DataFrame, model: Tagger) -> DataFrame:
-    """``docs`` (doc_id, text) with ``lang_pred`` and ``score``, the mean probability of that language over the words with a letter.
+def predict_languages(docs: DataFrame, model: Tagger, columns: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """``columns`` of each row of ``docs`` with ``lang_pred`` and ``score``, the mean probability of that language over the words with a letter.
 
     ``und`` with score 0 if a text is null or has no letter, or if nothing was learned.
     """
@@ -199,18 +199,18 @@ def predict_languages(docs: DataFrame, model: Tagger) -> DataFrame:
         for batch in slices(batches, "text"):
             names, scores = [UNKNOWN] * batch.num_rows, [0.0] * batch.num_rows
             if model.languages:
-                found, lettered, sizes = label_words(model, batch.column("text").to_pylist())
+                found, lettered, sizes = label_words(model, batch.column("text").cast(pa.binary()).to_pylist())
                 text = np.repeat(np.arange(len(sizes)), sizes)[lettered]
                 sums = np.stack([np.bincount(text, found[lettered, k], len(sizes)) for k in range(len(model.languages))], 1)
                 counts = np.bincount(text, minlength=len(sizes))
                 best = sums.argmax(1)
                 names = [model.languages[k] if n else UNKNOWN for k, n in zip(best, counts, strict=True)]
                 scores = np.clip(sums.max(1) / np.maximum(counts, 1), 0, 1)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["doc_id", "lang_pred", "score"])
+            carried = [batch.column(x) for x in columns]
+            yield pa.RecordBatch.from_arrays([*carried, pa.array(names, pa.string()), pa.array(scores, pa.float64())], [*columns, "lang_pred", "score"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text")).mapInArrow(
-        predict, "doc_id long, lang_pred string, score double"
-    )
+    schema = docs.select(*columns).schema.add("lang_pred", "string").add("score", "double")
+    return docs.select(*dict.fromkeys([*columns, "text"])).mapInArrow(predict, schema)
 
 
 def held_out() -> Column:
@@ -222,4 +222,4 @@ def corpus_languages(spark: SparkSession, root: str) -> DataFrame:
     """Language of every document of ``<root>/documents.parquet``, learned from those that are not held out."""
     docs = spark.read.parquet(table_path(root, "documents"))
     model = fit_on_sample(docs.where(~held_out()))
-    return predict_languages(docs, model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+    return predict_languages(docs, model).select(F.col("doc_id").cast("long").alias("doc_id"), held_out().alias("held_out"), "lang_pred", "score")

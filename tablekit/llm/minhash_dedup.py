@@ -248,9 +248,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of near copies, that of the smallest id, in all its columns."""
-    dropped = near_duplicates(docs).where("NOT kept").select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    """``docs`` with one document of each group of near copies, that of the smallest ``doc_id``, in all its columns.
+
+    Rows are told apart by id and text, so a text never goes because another
+    one has its id.  A null id counts as larger than any other.
+    """
+    row = F.xxhash64("doc_id", "text")
+    groups = near_duplicates(docs.select(row.alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    ids = docs.select("doc_id", row.alias("_row")).groupBy("_row").agg(F.min("doc_id").alias("doc_id"))
+    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")).alias("smallest")
+    keep = groups.join(ids, "_row").groupBy("component_id").agg(smallest).select("smallest._row")
+    return docs.withColumn("_row", row).join(keep, "_row", "left_semi").select(*docs.columns)
 
 
 def corpus_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -18,8 +18,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     model = fit_on_sample(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    unknown = predict_languages(docs, model).where(F.col("lang_pred") == UNKNOWN).select(F.col("doc_id").alias("_unknown"))
-    return docs.join(unknown.distinct(), F.col("doc_id").eqNullSafe(F.col("_unknown")), "left_anti")
+    return predict_languages(docs, model, docs.columns).where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -249,3 +249,16 @@ def test_texts_stay_where_no_language_is_given(spark, docs, texts):
 
     kept = {r.doc_id for r in stages.keep_known_languages(spark, docs, "").collect()}
     assert kept == {k for k, t in texts.items() if any(map(str.isalpha, t or ""))}
+
+
+def test_stages_decide_row_by_row(spark):
+    from tablekit.llm import stages
+
+    clean = {k: text for k, text, _ in spoken(8, 6)}
+    near = clean[0] + " ende"
+    rows = [(None, clean[1]), (None, ""), (2, clean[2]), (2, None), (3, clean[0]), (4, near), (4, clean[4]), (None, clean[5]), (None, near + " mo")]
+    docs = spark.createDataFrame([(k, text, "aa", None, None, None, None) for k, text in rows], SCHEMA)
+    read = lambda found: Counter((r.doc_id, r.text) for r in found.collect())
+    lettered = stages.keep_known_languages(spark, docs, "")
+    assert read(lettered) == Counter(x for x in rows if x[1])
+    assert read(stages.keep_one_of_near_copies(spark, lettered, "")) == Counter([rows[k] for k in (0, 2, 4, 6, 7)])
