@@ -27,8 +27,8 @@ def keep_first_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return drop_near_duplicates(docs)
+    """Keep one document of each group of near copies, which have 80 % of their runs of words in common."""
+    return drop_near_duplicates(docs, 80)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -262,3 +262,15 @@ def test_stages_decide_row_by_row(spark):
     lettered = stages.keep_known_languages(spark, docs, "")
     assert read(lettered) == Counter(x for x in rows if x[1])
     assert read(stages.keep_one_of_near_copies(spark, lettered, "")) == Counter([rows[k] for k in (0, 2, 4, 6, 7)])
+
+
+def test_near_copies_from_the_threshold_on(spark):
+    from tablekit.llm import stages
+
+    words = [f"w{k}" for k in range(104)]
+    # 100 runs of five words each, 90 of them in both texts: a similarity of 90 / 110 = 0.82.
+    rows = [(1, " ".join(words)), (2, " ".join(words[:94] + [f"v{k}" for k in range(10)]))]
+    docs = spark.createDataFrame([(k, text, None, None, None, None, None) for k, text in rows], SCHEMA)
+    assert [r.doc_id for r in stages.keep_one_of_near_copies(spark, docs, "").collect()] == [1]
+    assert minhash_dedup.near_duplicates(docs).where("kept").count() == 2
+    assert [minhash_dedup.band_count(p) for p in (80, 85)] == [28, 20]
