@@ -1,9 +1,13 @@
 """Pack documents into training sequences beside their lexical neighbours.
 
-Documents are dealt to shards by a hash.  Each shard holds a BM25 inverted
-index of its documents, with document frequencies counted over the whole
-corpus.  A sequence begins with a seed document; the index returns its best
-unused neighbours, which fill the window in order of score.  The document that
+Documents are dealt to shards by content: each has a few terms drawn by a
+weighted MinHash, in which heavy terms win more often, so documents that share
+heavy terms tend to draw the same ones.  Shards are ranges of about equal size
+in the order of these terms, and a large group with the same first term is
+split by the next.  Each shard scores its documents by BM25, with document
+frequencies counted over the whole corpus.  A sequence begins with a seed
+document; its best unused neighbours by all of its terms fill the window in
+order of score.  The document that
 no longer fits is cut, and its rest seeds the next window, so only the last
 sequence of a shard can be short.
 """
@@ -18,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.llm.arrays import slices
+from tablekit.llm.arrays import mix, slices
 from tablekit.llm.tokenizing import encoder, vocabulary
 from tablekit.sources.tables import table_path, workspace
 
@@ -26,8 +30,8 @@ LENGTH = 4096
 END_ID = 2
 # Tokens of one shard, about: its index and its ids fit a task.
 SHARD_TOKENS = 1_500_000
-# A seed asks for its terms of highest weight.
-QUERY_TERMS = 16
+# Terms that place a document, and documents of a shard whose places set the bounds.
+PLACE_TERMS, BOUND_DOCS = 4, 64
 SATURATION, LENGTH_NORM = 1.2, 0.75
 
 _PIECE = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -67,30 +71,51 @@ def document_frequencies(tokens: DataFrame) -> dict[int, int]:
     return {row["id"]: row["docs"] for row in rows.collect()}
 
 
+def term_weights(ids: list[np.ndarray], rarity: np.ndarray, mean: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(document, term, BM25 weight) of each distinct term of each document, in order; ``mean`` is the usual length."""
+    sizes, width = np.array([len(x) for x in ids]), len(rarity)
+    pairs, counts = np.unique(np.concatenate(ids).astype(np.int64) + np.repeat(np.arange(len(ids)) * width, sizes), return_counts=True)
+    docs, terms = pairs // width, pairs % width
+    weights = rarity[terms] * counts * (SATURATION + 1) / (counts + SATURATION * (1 - LENGTH_NORM + LENGTH_NORM * sizes[docs] / mean))
+    return docs, terms, weights
+
+
+def places(ids: list[np.ndarray], ties: np.ndarray, rarity: np.ndarray, mean: float) -> np.ndarray:
+    """Where each document stands in the order by content: its drawn terms, then ``ties``, as bytes that sort."""
+    docs, terms, weights = term_weights(ids, rarity, mean)
+    chance = ((mix(np.arange(1, len(rarity) + 1, dtype=np.uint64)) >> np.uint64(11)) + np.uint64(1)) / 2.0**53
+    order = np.lexsort((-np.log(chance[terms]) / weights, docs))
+    first = np.searchsorted(docs, np.arange(len(ids) + 1))
+    drawn = first[:-1, None] + np.arange(PLACE_TERMS)
+    key = np.zeros((len(ids), PLACE_TERMS + 1), ">u4")
+    key[:, :-1] = np.where(drawn < first[1:, None], terms[order[np.minimum(drawn, len(terms) - 1)]] + 1, 0)
+    key[:, -1] = ties
+    return key.view(f"S{key.shape[1] * 4}").ravel()
+
+
 class Index:
-    """BM25 inverted index over the documents of one shard."""
+    """BM25 weights of the documents of one shard."""
 
     def __init__(self, ids: list[np.ndarray], rarity: np.ndarray):
-        sizes = np.array([len(x) for x in ids])
-        width = len(rarity)
-        pairs, counts = np.unique(np.concatenate(ids).astype(np.int64) + np.repeat(np.arange(len(ids)) * width, sizes), return_counts=True)
-        docs, terms = pairs // width, pairs % width
-        weights = rarity[terms] * counts * (SATURATION + 1) / (counts + SATURATION * (1 - LENGTH_NORM + LENGTH_NORM * sizes[docs] / sizes.mean()))
-        by_weight = np.lexsort((-weights, docs))
-        first = np.searchsorted(docs, np.arange(len(ids) + 1))
-        self.queries = [terms[by_weight[a : min(b, a + QUERY_TERMS)]] for a, b in zip(first[:-1], first[1:], strict=True)]
-        by_term = np.argsort(terms, kind="stable")
-        self.docs, self.weights = docs[by_term], weights[by_term]
-        self.first = np.searchsorted(terms[by_term], np.arange(width + 1))
+        self.ids, self.width = ids, len(rarity)
+        owner, terms, weights = term_weights(ids, rarity, np.mean([len(x) for x in ids]))
+        self.docs, self.sizes = np.arange(len(ids)), np.bincount(owner, minlength=len(ids))
+        self.terms, self.weights = terms.astype(np.int32), weights.astype(np.float32)
 
     def neighbours(self, doc: int, unused: np.ndarray) -> np.ndarray:
-        """Unused documents that share a query term with ``doc``, best first."""
-        lists = [slice(self.first[t], self.first[t + 1]) for t in self.queries[doc]]
-        scores = np.bincount(
-            np.concatenate([self.docs[x] for x in lists]), np.concatenate([self.weights[x] for x in lists]), minlength=len(unused)
-        )
-        found = np.flatnonzero((scores > 0) & unused)
-        return found[np.argsort(-scores[found], kind="stable")]
+        """Unused documents that share a term with ``doc``, best first."""
+        left = unused[self.docs]
+        if 4 * left.sum() <= 3 * len(left):
+            kept = np.repeat(left, self.sizes)
+            self.terms, self.weights = self.terms[kept], self.weights[kept]
+            self.docs, self.sizes, left = self.docs[left], self.sizes[left], left[left]
+        if not len(left):
+            return self.docs
+        asked = np.zeros(self.width, np.float32)
+        asked[self.ids[doc]] = 1
+        scores = np.add.reduceat(self.weights * asked[self.terms], np.cumsum(self.sizes) - self.sizes)
+        found = np.flatnonzero((scores > 0) & left)
+        return self.docs[found[np.argsort(-scores[found], kind="stable")]]
 
 
 def _visits(index: Index, count: int) -> Iterator[int]:
@@ -131,6 +156,39 @@ def pack_shard(shard: int, doc_ids: list, ids: list[np.ndarray], rarity: np.ndar
             doc = None
 
 
+def dealt_by_content(tokens: DataFrame, rarity: np.ndarray, docs: int, total: int) -> DataFrame:
+    """``tokens`` with ``shard``: ranges of about ``SHARD_TOKENS`` in the order of ``places``."""
+    shards = max(1, math.ceil(total / SHARD_TOKENS))
+    if shards == 1:
+        return tokens.withColumn("shard", F.lit(0).cast("long"))
+    tie = F.xxhash64("doc_id", F.crc32("ids"))
+
+    def placed(batch: pa.RecordBatch) -> np.ndarray:
+        ids = [np.frombuffer(x, "<u4") for x in batch.column("ids").to_pylist()]
+        return places(ids, batch.column("tie").to_numpy() & 0xFFFFFFFF, rarity, total / docs)
+
+    def show(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "ids"):
+            found = [x.tobytes() for x in placed(batch)]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), batch.column("n_tokens")], ["place", "n_tokens"])
+
+    tied = tokens.withColumn("tie", tie)
+    share = min(1.0, BOUND_DOCS * shards / docs)
+    some = tied.where(F.pmod(F.xxhash64("tie"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    sample = sorted((bytes(row["place"]), row["n_tokens"]) for row in some.mapInArrow(show, "place binary, n_tokens long").collect())
+    width = 4 * (PLACE_TERMS + 1)
+    passed = np.cumsum([n for _, n in sample])
+    cuts = np.searchsorted(passed, passed[-1] * np.arange(1, shards) / shards) if sample else []
+    bounds = np.array([sample[k][0] for k in cuts], f"S{width}")
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "ids"):
+            shard = np.searchsorted(bounds, placed(batch), side="right")
+            yield pa.RecordBatch.from_arrays([*(batch.column(x) for x in ("doc_id", "n_tokens", "ids")), pa.array(shard, pa.int64())], ["doc_id", "n_tokens", "ids", "shard"])
+
+    return tied.mapInArrow(deal, "doc_id long, n_tokens long, ids binary, shard long")
+
+
 def pack_documents(docs: DataFrame, model: str, length: int = LENGTH, end_id: int = END_ID) -> DataFrame:
     """Pieces of documents in sequences of ``length`` tokens: doc_id, start, length, doc_tokens, sequence_id, offset, ids.
 
@@ -147,7 +205,6 @@ def pack_documents(docs: DataFrame, model: str, length: int = LENGTH, end_id: in
     held = document_frequencies(tokens)
     rarity = np.zeros(max(held, default=0) + 1)
     rarity[list(held)] = [math.log(1 + (total["docs"] - n + 0.5) / (n + 0.5)) for n in held.values()]
-    shards = max(1, math.ceil((total["tokens"] or 0) / SHARD_TOKENS))
 
     def pack(table: pa.Table) -> pa.Table:
         table = table.sort_by([("doc_id", "ascending"), ("n_tokens", "ascending")])
@@ -157,7 +214,7 @@ def pack_documents(docs: DataFrame, model: str, length: int = LENGTH, end_id: in
         kinds = [pa.int64()] * 6 + [pa.binary()]
         return pa.table([pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), kinds, strict=True)], names=names)
 
-    dealt = tokens.withColumn("shard", F.pmod(F.xxhash64("doc_id", F.crc32("ids")), F.lit(shards)))
+    dealt = dealt_by_content(tokens, rarity, total["docs"], total["tokens"] or 0)
     return dealt.groupBy("shard").applyInArrow(pack, _PIECE)
 
 

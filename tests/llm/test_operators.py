@@ -274,3 +274,27 @@ def test_near_copies_from_the_threshold_on(spark):
     assert [r.doc_id for r in stages.keep_one_of_near_copies(spark, docs, "").collect()] == [1]
     assert minhash_dedup.near_duplicates(docs).where("kept").count() == 2
     assert [minhash_dedup.band_count(p) for p in (80, 85)] == [28, 20]
+
+
+def test_packing_puts_texts_of_one_subject_together(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    known = Tokenizer.from_str(vocabulary("word_bpe_49k.json"))
+    words = [w for a in "bdfgklmnprstvz" for b in "aeiou" for c in "dgklmnprstbw" if len(known.encode(w := a + b + c, add_special_tokens=False).ids) == 1]
+    common, subjects = words[:40], np.reshape(words[40:200], (40, 4))  # each subject has four words of its own
+    rows = [(k, " ".join(rng.permutation([*rng.choice(common, 30), *np.repeat(subjects[k % 40], 8)]))) for k in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    monkeypatch.setattr(packing, "SHARD_TOKENS", 2_000)
+    pieces = packing.pack_documents(docs, vocabulary("word_bpe_49k.json"), length=256).collect()
+    assert {p.doc_id for p in pieces} == set(range(400))
+    shard = {p.doc_id: p.sequence_id >> 32 for p in pieces}
+    assert len(set(shard.values())) > 10 and max(Counter(shard.values()).values()) < 80
+    together = np.mean([shard[a] == shard[b] for a in range(400) for b in range(a % 40, 400, 40) if a != b])
+    assert together > 0.3  # by chance less than 0.1
+
+
+def test_neighbours_by_every_term():
+    ids = [np.arange(40), np.array([39, 50]), np.array([60, 61]), np.array([0, 1, 39])]
+    index = packing.Index(ids, np.linspace(2, 1, 70))
+    assert index.neighbours(0, np.array([False, True, True, True])).tolist() == [3, 1]
+    assert index.neighbours(0, np.array([False, True, False, False])).tolist() == [1]
+    assert index.neighbours(0, np.zeros(4, bool)).tolist() == []
