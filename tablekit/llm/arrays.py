@@ -70,12 +70,22 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def words(data: np.ndarray, offsets: np.ndarray, fold: bool = False, plain: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def folded_bytes(separators: bytes) -> np.ndarray:
+    """A byte table for ``words`` that takes A-Z as a-z and splits at ``separators`` beside white space."""
+    table = _FOLDED.copy()
+    table[list(separators)] = 0
+    return table
+
+
+def words(
+    data: np.ndarray, offsets: np.ndarray, fold: bool = False, plain: bool = False, table: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Words of the rows: 64-bit hashes, first byte, end byte, and the first word of each row (one more at the end).
 
-    ``fold`` takes A-Z as a-z; ``plain`` also takes ASCII punctuation as white space.
+    ``fold`` takes A-Z as a-z; ``plain`` also takes ASCII punctuation as white
+    space; ``table`` gives rules of its own (see ``folded_bytes``).
     """
-    table = _PLAIN if plain else _FOLDED if fold else _BYTE
+    table = table if table is not None else _PLAIN if plain else _FOLDED if fold else _BYTE
     if not len(data):
         none = np.zeros(0, np.int64)
         return np.zeros(0, np.uint64), none, none, np.zeros(len(offsets), np.int64)
