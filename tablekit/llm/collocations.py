@@ -7,10 +7,11 @@ subphrases (without its last and without its first word) have reached the
 threshold, and stops after one full circle, so each count covers every shard
 once.  Phrases of all lengths share the scans.
 
-Tasks learn which phrases count from arrays of a fixed size: a phrase's slot
-holds the scan from which on it counts as frequent.  Phrases that share a slot
-may be counted without need, but a slot never changes once set, so this costs
-time and never alters a count.
+Counts are kept by name, a 64-bit hash of the language and the words.  Tasks
+learn which phrases count from arrays of a fixed size: a phrase's slot holds
+the scan from which on it is frequent.  Phrases that share a slot may be
+counted without need, but a slot never changes once set, so this costs time
+and never alters a count.  A last scan spells out the frequent phrases.
 """
 
 from __future__ import annotations
@@ -25,14 +26,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablekit.llm.arrays import folded_bytes, joined, mix, slices, text_buffers, words
-from tablekit.sources.tables import table_path, workspace
+from tablekit.sources.tables import balance_input, table_path, workspace, write_table
 
 LONGEST = 4
 LEAST_COUNT = 30
 # A phrase is dropped where a longer one around it has this percentage of its occurrences.
 ABSORBED = 80
 BEST = 2000
-SHARDS = 3
+SHARDS = 2
 UNKNOWN = "und"
 # Characters that end a phrase.
 BREAKS = b".,;:!?\n\x0b\x0c\r"
@@ -41,138 +42,156 @@ SLOTS = 1 << 22
 # Text that is counted at once in a task.
 SLICE_BYTES = 8 << 20
 
-_NAMES = [f"w{k}" for k in range(1, LONGEST + 1)]
-_COUNTS = ", ".join(["lang string", "word string", *(f"{w} long" for w in _NAMES), "n long"])
-
-
-def _language_name(lang: str) -> int:
-    return int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest(), "little")
-
-
-def _slot(names: list[np.ndarray], slots: int) -> np.ndarray:
-    """The slot of each phrase given by the names of its words; ``_slot_column`` is the same for columns."""
-    out = names[0]
-    for k, name in enumerate(names[1:], 1):
-        out = out ^ (name << np.int64(k))
-    return out & np.int64(slots - 1)
-
-
-def _slot_column(slots: int) -> Column:
-    out = F.col(_NAMES[0])
-    for k, name in enumerate(_NAMES[1:], 1):
-        out = out.bitwiseXOR(F.shiftleft(name, k))
-    return out.bitwiseAND(F.lit(slots - 1))
-
-
-def _rows(names: list[np.ndarray], lang: pa.Array | None = None, word: pa.Array | None = None, n: np.ndarray | None = None) -> pa.RecordBatch:
-    size = len(names[0])
-    texts = [x if x is not None else pa.nulls(size, pa.string()) for x in (lang, word)]
-    names = names + [np.zeros(size, np.int64)] * (LONGEST - len(names))
-    return pa.RecordBatch.from_arrays([*texts, *map(pa.array, names), pa.array(n, pa.int64())], ["lang", "word", *_NAMES, "n"])
+_TABLE, _BREAKS = folded_bytes(BREAKS), np.zeros(256, bool)
+_BREAKS[list(BREAKS)] = True
+_COUNTS = "name long, since int, n long"
+_SPELLED = "name long, lang string, phrase string, parts array<long>, n long"
+
+
+class Phrases:
+    """All phrases in a batch of texts: for each length, the name at each word and whether the phrase stays within its piece."""
+
+    def __init__(self, batch: pa.RecordBatch):
+        self.data, offsets = text_buffers(batch.column("text"))
+        hashes, self.starts, self.ends, first = words(self.data, offsets, table=_TABLE)
+        langs = batch.column("lang").dictionary_encode()
+        self.languages = langs.dictionary.to_pylist()
+        self.lang = np.repeat(langs.indices.to_numpy(), np.diff(first))
+        own = np.array([int.from_bytes(hashlib.blake2b(x.encode(), digest_size=8).digest(), "little") for x in self.languages], np.uint64)
+        # Words of one piece of one text have the same number.
+        piece = np.cumsum(_BREAKS[self.data])[self.starts] + np.repeat(np.arange(len(offsets) - 1), np.diff(first))
+        word = mix(hashes ^ own[self.lang]) if len(hashes) else hashes
+        key, self.names, self.whole = word, [], []
+        for size in range(1, LONGEST + 1):
+            if size > 1:
+                key = joined(key[:-1], word[size - 1 :])
+            # The last two bits tell the length.
+            self.names.append((key & ~np.uint64(3) | np.uint64(size - 1)).view(np.int64))
+            self.whole.append(piece[: len(key)] == piece[size - 1 :])
+
+    def frequent_since(self, size: int, since: list[np.ndarray]) -> np.ndarray:
+        """The scan from which on each phrase of ``size`` words is frequent; 0 if it is not yet."""
+        slots = since[size - 1]
+        return slots[self.names[size - 1] >> 2 & (len(slots) - 1)].astype(np.int32)
 
 
 def _scan(texts: DataFrame, turn: int, shards: int, since: list[np.ndarray]) -> DataFrame:
-    """Count the phrases of one shard that are active in scan number ``turn``.
-
-    ``since[k]`` holds for phrases of ``k + 1`` words the scan from which on
-    they are frequent, 0 if they are not yet.  Returns the names of the words
-    (0 for none) and n; words alone also come with ``lang`` and their text.
-    """
+    """Count the phrases of one shard that are active in scan number ``turn``: name, scan from which on they count, n."""
     shared = texts.sparkSession.sparkContext.broadcast(since)
-    table, breaks = folded_bytes(BREAKS), np.zeros(256, bool)
-    breaks[list(BREAKS)] = True
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent = shared.value
         for batch in slices(batches, "text", SLICE_BYTES):
-            data, offsets = text_buffers(batch.column("text"))
-            names, starts, ends, first = words(data, offsets, table=table)
-            if not len(names):
-                continue
-            langs = batch.column("lang").dictionary_encode()
-            lang = np.repeat(langs.indices.to_numpy(), np.diff(first))
-            own = np.array([_language_name(x) for x in langs.dictionary.to_pylist()], np.uint64)
-            # 0 stands for no word.
-            names = (mix(names ^ own[lang]) | np.uint64(1)).view(np.int64)
-            if turn < shards:
-                _, at, n = np.unique(names, return_index=True, return_counts=True)
-                found = [data[a:b].tobytes().lower() for a, b in zip(starts[at].tolist(), ends[at].tolist(), strict=True)]
-                yield _rows([names[at]], langs.dictionary.take(pa.array(lang[at])), pa.array(found, pa.binary()).cast(pa.string()), n)
-            # Words of one piece of one text have the same number.
-            piece = np.cumsum(breaks[data])[starts] + np.repeat(np.arange(len(offsets) - 1), np.diff(first))
-            phrase, key = [names], names.view(np.uint64)
-            for size in range(2, LONGEST + 1):
-                reached = frequent[size - 2][_slot(phrase, len(frequent[0]))].astype(np.int64)
-                room = len(names) - size + 1
-                if room <= 0 or not reached.any():
-                    break
-                start = np.maximum(reached[:-1], reached[1:])
-                active = (reached[:-1] > 0) & (reached[1:] > 0) & (start <= turn) & (turn < start + shards) & (piece[:room] == piece[size - 1 :])
-                phrase = [x[:room] for x in phrase] + [names[size - 1 :]]
-                key = joined(key[:room], names[size - 1 :].view(np.uint64))
+            found = Phrases(batch)
+            for size in range(1, LONGEST + 1):
+                start = np.zeros(len(found.names[size - 1]), np.int32)
+                active = found.whole[size - 1] & (turn < shards)
+                if size > 1:
+                    reached = found.frequent_since(size - 1, shared.value)
+                    start = np.maximum(reached[:-1], reached[1:])
+                    active = found.whole[size - 1] & (np.minimum(reached[:-1], reached[1:]) > 0) & (start <= turn) & (turn < start + shards)
                 places = np.flatnonzero(active)
-                _, at, n = np.unique(key[places], return_index=True, return_counts=True)
+                names, at, n = np.unique(found.names[size - 1][places], return_index=True, return_counts=True)
                 if len(at):
-                    yield _rows([x[places[at]] for x in phrase], n=n)
+                    yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(start[places[at]]), pa.array(n, pa.int64())], ["name", "since", "n"])
 
     return texts.mapInArrow(scan, _COUNTS)
 
 
-def _newly_frequent(counts: DataFrame, least: int, since: list[np.ndarray], turn: int) -> bool:
-    """Note in ``since`` which phrases ``counts`` shows to be frequent; whether any was new.
+def _note_frequent(frequent: DataFrame, since: list[np.ndarray], turn: int) -> bool:
+    """Note in ``since`` the phrases of ``frequent`` (name); whether any was new.
 
     At most one bit for each slot comes to the driver.
     """
-    size = F.when(F.col("w2") == 0, 1).when(F.col("w3") == 0, 2).otherwise(3)
-    slot = _slot_column(len(since[0])) + 1  # the functions below number bits from 1
-    bits = (
-        counts.where("w4 = 0").groupBy(*_NAMES).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-        .groupBy(size.alias("size"), F.bitmap_bucket_number(slot).alias("bucket"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
-    )
+    size = F.col("name").bitwiseAND(F.lit(3))
+    slot = F.shiftright("name", 2).bitwiseAND(F.lit(len(since[0]) - 1)) + 1  # the functions below number bits from 1
+    bits = frequent.where(size < LONGEST - 1).groupBy(size.alias("size"), F.bitmap_bucket_number(slot).alias("bucket"))
     new = False
-    for size, bucket, found in bits.collect():
+    for size, bucket, found in bits.agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect():
         found = np.unpackbits(np.frombuffer(found, np.uint8), bitorder="little")
-        part = since[size - 1][(bucket - 1) * len(found) : bucket * len(found)]
+        part = since[size][(bucket - 1) * len(found) : bucket * len(found)]
         fresh = found[: len(part)].astype(bool) & (part == 0)
         part[fresh] = turn + 1
         new |= bool(fresh.any())
     return new
 
 
-def count_phrases(docs: DataFrame, least: int = LEAST_COUNT, shards: int = SHARDS, slots: int = SLOTS) -> DataFrame:
-    """Exact counts of all words, and of all phrases of two to four words that occur at least ``least`` times in a language.
+def _spell(texts: DataFrame, since: list[np.ndarray]) -> DataFrame:
+    """Spell out the phrases of two words or more whose subphrases are frequent, with the names of all phrases within them.
 
-    Returns lang and word (of single words only), w1 to w4 (names of the words, 0 for none) and n.
+    ``parts`` lists those names by length, then by place.  Rows without a name count the words of a language.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(since)
+
+    def spell(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done = [np.zeros(0, np.int64)] * LONGEST
+        for batch in slices(batches, "text", SLICE_BYTES):
+            found = Phrases(batch)
+            langs = pa.array(found.languages, pa.string())
+            none = pa.nulls(len(langs), pa.string())
+            total = np.bincount(found.lang, minlength=len(langs))
+            yield _spelled(pa.nulls(len(langs), pa.int64()), langs, none, np.zeros((len(langs), 0), np.int64), total)
+            for size in range(2, LONGEST + 1):
+                reached = found.frequent_since(size - 1, shared.value) > 0
+                known = found.whole[size - 1] & reached[:-1] & reached[1:]
+                if size < LONGEST:
+                    known &= found.frequent_since(size, shared.value) > 0
+                places = np.flatnonzero(known)
+                names, at = np.unique(found.names[size - 1][places], return_index=True)
+                fresh = ~np.isin(names, done[size - 1], assume_unique=True)
+                names, at = names[fresh], places[at[fresh]]
+                done[size - 1] = np.append(done[size - 1], names)
+                spans = zip(*(found.starts[at + k].tolist() for k in range(size)), strict=True)
+                ends = zip(*(found.ends[at + k].tolist() for k in range(size)), strict=True)
+                text = [b" ".join(found.data[a:b].tobytes() for a, b in zip(*x, strict=True)).lower() for x in zip(spans, ends, strict=True)]
+                parts = np.stack([found.names[part - 1][at + k] for part in range(1, size) for k in range(size - part + 1)], 1)
+                if len(at):
+                    yield _spelled(pa.array(names), langs.take(pa.array(found.lang[at])), pa.array(text, pa.binary()).cast(pa.string()), parts, np.zeros(len(at)))
+
+    return texts.mapInArrow(spell, _SPELLED)
+
+
+def _spelled(names: pa.Array, langs: pa.Array, text: pa.Array, parts: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    offsets = pa.array(np.arange(len(parts) + 1, dtype=np.int32) * parts.shape[1])
+    return pa.RecordBatch.from_arrays(
+        [names, langs, text, pa.ListArray.from_arrays(offsets, pa.array(parts.ravel())), pa.array(n.astype(np.int64))],
+        ["name", "lang", "phrase", "parts", "n"],
+    )
+
+
+def count_phrases(docs: DataFrame, least: int = LEAST_COUNT, shards: int = SHARDS, slots: int = SLOTS) -> tuple[DataFrame, DataFrame]:
+    """Exact counts of all phrases of one to four words that occur at least ``least`` times in a language.
+
+    Returns two tables: (name, n), and the spelling of the longer phrases as
+    ``_spell`` gives it, in which a phrase may be repeated and rare ones may be left.
     """
     spark, base = docs.sparkSession, workspace(docs.sparkSession, "phrases")
     (
-        docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), F.col("text").cast("binary").alias("text"))
+        balance_input(docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), F.col("text").cast("binary").alias("text")))
         .where("text IS NOT NULL")
         .withColumn("shard", F.monotonically_increasing_id() % shards)
-        .write.partitionBy("shard").parquet(f"{base}/texts")
+        .write.partitionBy("shard").option("compression", "zstd").parquet(f"{base}/texts")
     )
     texts = spark.read.schema("lang string, text binary, shard int").parquet(f"{base}/texts")
     since = [np.zeros(slots, np.uint8) for _ in range(LONGEST - 1)]
-    changed = -1
+    changed, ended = -1, []
+    unfinished = spark.createDataFrame([], _COUNTS)
     for turn in count():
         found = _scan(texts.where(F.col("shard") == turn % shards).drop("shard"), turn, shards, since)
-        found.groupBy("lang", "word", *_NAMES).agg(F.sum("n").alias("n")).write.parquet(f"{base}/counts/turn={turn}")
-        # Whoever is still in its circle was counted in the last scans alone.
-        recent = [f"{base}/counts/turn={k}" for k in range(max(0, turn - shards + 1), turn + 1)]
-        if _newly_frequent(spark.read.schema(_COUNTS).parquet(*recent), least, since, turn):
+        total = found.union(unfinished).groupBy("name", "since").agg(F.sum("n").alias("n"))
+        over = F.col("since") + shards - 1 <= turn
+        write_table(total.where(~over | (F.col("n") >= least)).select("name", "since", "n"), f"{base}/counts/{turn}")
+        counts = spark.read.schema(_COUNTS).parquet(f"{base}/counts/{turn}")
+        unfinished = counts.where(~over)
+        ended.append(counts.where(over).select("name", "n"))
+        if _note_frequent(counts.where(F.col("n") >= least), since, turn):
             changed = turn
         if turn - changed >= shards:
             break
-    counts = spark.read.schema(_COUNTS).parquet(*(f"{base}/counts/turn={k}" for k in range(turn + 1)))
-    total = counts.groupBy("lang", "word", *_NAMES).agg(F.sum("n").alias("n")).where((F.col("w2") == 0) | (F.col("n") >= least))
-    total.write.parquet(f"{base}/total")
-    return spark.read.schema(_COUNTS).parquet(f"{base}/total")
-
-
-def _names(*parts: Column) -> Column:
-    """The names of a phrase as one value to join by, filled up with zeros."""
-    return F.struct(*(part.alias(name) for part, name in zip([*parts, *[F.lit(0).cast("long")] * (LONGEST - len(parts))], _NAMES, strict=True)))
+    write_table(_spell(texts.drop("shard"), since), f"{base}/spelled")
+    known = ended[0]
+    for part in ended[1:]:
+        known = known.union(part)
+    return known, spark.read.schema(_SPELLED).parquet(f"{base}/spelled")
 
 
 def mine_collocations(docs: DataFrame, least: int = LEAST_COUNT, absorbed: int = ABSORBED, best: int = BEST, shards: int = SHARDS) -> DataFrame:
@@ -188,45 +207,39 @@ def mine_collocations(docs: DataFrame, least: int = LEAST_COUNT, absorbed: int =
     Null languages count as ``und``, null texts as empty, and repeated rows each
     time.  Other columns are ignored; an empty table gives no rows.
     """
-    counts = count_phrases(docs, least, shards)
-    known = counts.where(F.col("n") >= least).select(_names(*map(F.col, _NAMES)).alias("part"), "n")
-    phrases = counts.where("w2 != 0").select(_names(*map(F.col, _NAMES)).alias("names"), *_NAMES, F.col("n").alias("a"))
-    long = F.when(F.col("w3") == 0, 2).when(F.col("w4") == 0, 3).otherwise(LONGEST)
-    w = [F.col(name) for name in _NAMES]
-
-    def inner(size: int) -> list[Column]:
-        """All shorter phrases, of two words or more, in a phrase of ``size`` words."""
-        return [_names(*w[k : k + part]) for part in range(2, size) for k in range(size - part + 1)]
-
-    covers = (
-        phrases.where("w3 != 0").select(F.explode(F.when(long == 3, F.array(*inner(3))).otherwise(F.array(*inner(4)))).alias("names"), "a")
-        .groupBy("names").agg(F.max("a").alias("around"))
-    )
+    known, spelled = count_phrases(docs, least, shards)
+    once = spelled.where("name IS NOT NULL").select("name", "lang", "phrase", "parts").distinct()
+    phrases = once.join(known.withColumnRenamed("n", "a"), "name").select("name", "lang", "phrase", "parts", "a")
+    path = f"{workspace(docs.sparkSession, 'phrases')}/known"
+    write_table(phrases, path)
+    phrases = docs.sparkSession.read.schema(phrases.schema).parquet(path)
+
+    size = F.col("name").bitwiseAND(F.lit(3)) + 1
+    # The parts begin with the single words, which no longer phrase absorbs.
+    longer = phrases.where(size > 2).select(F.explode(F.slice("parts", size.cast("int") + 1, 99)).alias("name"), "a")
     big = lambda name: F.col(name).cast("decimal(20,0)")
-    free = phrases.join(covers, "names", "left").where(F.col("around").isNull() | (big("around") * 100 < big("a") * absorbed)).drop("around")
+    free = phrases.join(longer.groupBy("name").agg(F.max("a").alias("around")), "name", "left")
+    free = free.where(F.col("around").isNull() | (big("around") * 100 < big("a") * absorbed))
 
     def cuts(size: int) -> Column:
-        return F.array(*(F.struct(F.lit(k).alias("k"), _names(*w[:k]).alias("left"), _names(*w[k:size]).alias("right")) for k in range(1, size)))
-
-    cut = free.select("names", "a", F.explode(F.when(long == 2, cuts(2)).when(long == 3, cuts(3)).otherwise(cuts(4))).alias("cut"))
-    side = lambda name, n: known.select(F.col("part").alias(name), F.col("n").alias(n))
-    scored = (
-        cut.select("names", "a", "cut.*").join(side("left", "l"), "left").join(side("right", "r"), "right")
+        """Each place to cut a phrase, with the names of what lies before and behind it."""
+        part = lambda length, place: F.col("parts")[sum(size - x + 1 for x in range(1, length)) + place]
+        return F.array(*(F.struct(F.lit(k).alias("k"), part(k, 0).alias("left"), part(size - k, k).alias("right")) for k in range(1, size)))
+
+    cut = free.select("name", "lang", "phrase", "a", F.explode(F.when(size == 2, cuts(2)).when(size == 3, cuts(3)).otherwise(cuts(4))).alias("cut"))
+    side = lambda name, n: known.select(F.col("name").alias(name), F.col("n").alias(n))
+    found = (
+        cut.select("name", "lang", "phrase", "a", "cut.*").join(side("left", "l"), "left").join(side("right", "r"), "right")
         .withColumn("score", F.expr("CAST(a AS DECIMAL(20, 0)) * 2000000 div (CAST(l AS DECIMAL(20, 0)) + r)"))
-        .groupBy("names", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("weakest"))
-        .select("names.*", "a", "weakest.l", "weakest.r", "weakest.score")
+        .groupBy("name", "lang", "phrase", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("weakest"))
+        .select("lang", "phrase", "a", "weakest.l", "weakest.r", "weakest.score")
     )
-    vocabulary = counts.where((F.col("w2") == 0) & (F.col("n") >= least))
-    for name in _NAMES:
-        text = vocabulary.select(F.col("w1").alias(name), F.col("word").alias(f"{name}_text"), *(["lang"] if name == "w1" else []))
-        scored = scored.join(text, name, "left")
-    found = scored.withColumn("phrase", F.concat_ws(" ", *(f"{name}_text" for name in _NAMES)))
     order = [F.desc("score"), F.desc("a"), "phrase"]
     # The best of each part first, so that no language is sorted whole in one task.
     part = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(64))).orderBy(*order)
     found = found.withColumn("rank", F.row_number().over(part)).where(F.col("rank") <= best)
     found = found.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("long")).where(F.col("rank") <= best)
-    total = counts.where("w2 = 0").groupBy("lang").agg(F.sum("n").alias("n"))
+    total = spelled.where("name IS NULL").groupBy("lang").agg(F.sum("n").alias("n"))
     return found.join(total, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 

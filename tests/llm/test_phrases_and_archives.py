@@ -108,7 +108,7 @@ def test_phrases(docs, texts, least, best, shards):
 
 
 def test_phrases_that_share_slots_are_counted_once_in_each_shard(docs):
-    read = lambda slots: Counter(map(tuple, collocations.count_phrases(docs, 3, shards=4, slots=slots).collect()))
+    read = lambda slots: Counter(map(tuple, collocations.count_phrases(docs, 3, shards=4, slots=slots)[0].collect()))
     assert read(16) == read(1 << 20)
 
 
