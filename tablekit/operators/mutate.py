@@ -48,14 +48,18 @@ def delete_violations(df: DataFrame, where: Column, protected: Column) -> DataFr
     return df.filter(where & protected)
 
 
+def check_delete(df: DataFrame, where: Column, protected: Column) -> None:
+    """Refuse a delete that targets a protected row, by one small job that stops at the first."""
+    if not delete_violations(df, where, protected).isEmpty():
+        raise DeleteRefused("delete refused: a targeted row is protected")
+
+
 def guarded_delete(df: DataFrame, where: Column, protected: Column) -> DataFrame:
     """Delete targeted rows, refusing the whole delete if any targeted row is protected.
 
-    The check runs eagerly (one small job that stops at the first offender)
-    before anything is returned, so a refused delete can never be written.
+    The check runs before anything is returned, so a refused delete can never be written.
     """
-    if not delete_violations(df, where, protected).isEmpty():
-        raise DeleteRefused("delete refused: a targeted row is protected")
+    check_delete(df, where, protected)
     return delete_where(df, where)
 
 

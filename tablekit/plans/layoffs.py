@@ -167,8 +167,8 @@ def run_yearly_ranking_job(spark: SparkSession, raw_path: str, out_dir: str) ->
 
 
 def max_values(clean: DataFrame) -> DataFrame:
-    """Largest head count, and the largest percentage text compared as text ignoring case."""
-    top_pct = F.max(F.struct(F.lower("percentage_laid_off").alias("k"), F.col("percentage_laid_off").alias("v")))
+    """Largest head count, and the largest percentage text compared as text ignoring case and accents."""
+    top_pct = F.max(F.struct(fold("percentage_laid_off").alias("k"), F.col("percentage_laid_off").alias("v")))
     return clean.agg(
         F.max("total_laid_off").alias("max_total_laid_off"),
         top_pct.getField("v").alias("max_percentage_laid_off"),
@@ -599,7 +599,8 @@ LAYOFFS_FOR_COMPANY_SQL = f"SELECT * FROM layoff_reports WHERE {_fold_sql('compa
 
 LAYOFF_MAX_VALUES_SQL = _over_clean(
     "SELECT max(total_laid_off) AS max_total_laid_off, "
-    "arg_max(percentage_laid_off, lower(percentage_laid_off)) AS max_percentage_laid_off FROM clean"
+    f"(max(struct_pack(k := {_fold_sql('percentage_laid_off')}, v := percentage_laid_off))"
+    " FILTER (WHERE percentage_laid_off IS NOT NULL)).v AS max_percentage_laid_off FROM clean"
 )
 
 FULL_SHUTDOWNS_SQL = _over_clean("SELECT * FROM clean WHERE TRY_CAST(percentage_laid_off AS DECIMAL(38,10)) = 1")

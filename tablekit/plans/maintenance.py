@@ -7,13 +7,17 @@ highly paid staff.  Scheduled jobs (a yearly raise, session retention, a
 fiscal-year lock) take their clock time as an argument, so reruns are
 reproducible.
 
-Jobs write their output to a new location; the ``(spark, root)`` queries run
-them in a fresh workspace folder under ``spark.checkpoint.dir`` and return
-what was written.
+Insert jobs append batches to a folder.  The others change stored tables (see
+``tablekit.sources.versions``) at the paths they are given: all of a change
+takes effect or nothing, and files without a changed row stay.  The
+``(spark, root)`` queries store the table in a fresh workspace folder under
+``spark.checkpoint.dir``, run the job on it and return what the job returns or
+the table as it is then.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,16 +26,29 @@ from pyspark.sql import functions as F
 from tablekit.operators.mutate import (
     apply_requests,
     audit_rows,
+    check_delete,
     delete_violations,
+    delete_where,
     derive_email,
     flag_after_cutoff,
-    guarded_delete,
     idle_since,
     periodic_raise,
-    retention_purge,
 )
 from tablekit.sources.schemas import PAY_AUDIT_LOG, STAFF_PAY, STAFF_PROFILES
 from tablekit.sources.tables import ORIGIN, path_exists, read_table, read_table_with_origin, workspace, write_table
+from tablekit.sources.versions import (
+    Version,
+    changed_rows,
+    commit,
+    current,
+    read_stored,
+    read_version,
+    replacement,
+    revision,
+    store_table,
+    versions,
+    write_data,
+)
 
 NEW_PAY_ACTION = "New employee salary record created"
 DEFAULT_AS_OF = "2025-01-15 00:00:00"
@@ -117,10 +134,127 @@ def run_profile_inserts(
     return spark.read.schema(STAFF_PROFILES).parquet(path)
 
 
-def run_table_rewrite(spark: SparkSession, df: DataFrame, out_path: str) -> DataFrame:
-    """Write the new contents of a table and return them as stored."""
-    write_table(df, out_path)
-    return spark.read.schema(df.schema).parquet(out_path)
+def run_raise(spark: SparkSession, pay_path: str, dept: int = 1, factor: str = "1.05", periods: int = 1) -> None:
+    """Raise one department's salaries in the stored pay table; each run raises again."""
+    commit(spark, _raised(spark, current(spark, pay_path), dept, factor, periods))
+
+
+def _raised(spark: SparkSession, pay: Version, dept: int, factor: str, periods: int = 1) -> Version:
+    target = F.col("dept_id") == dept
+    return revision(spark, pay, target & F.col("salary").isNotNull(), lambda rows: periodic_raise(rows, "salary", Decimal(factor), target, periods))
+
+
+def run_pay_requests(spark: SparkSession, pay_path: str, requests: DataFrame) -> None:
+    """Apply salary change requests to the stored pay table, refusing 0 or below."""
+    updated = apply_requests(
+        read_stored(spark, pay_path),
+        requests,
+        key="employee_id",
+        column="salary",
+        value="new_salary",
+        order=["requested_at", "update_id"],
+        accept=lambda v: v.isNull() | (v > 0),
+    )
+    store_table(updated, pay_path)
+
+
+def run_pay_delete(spark: SparkSession, pay_path: str, target: Column | None = None) -> None:
+    """Delete the targeted rows of the stored pay table; if one of them is protected, nothing changes and the job fails."""
+    target = target if target is not None else default_delete_target()
+    pay = current(spark, pay_path)
+    check_delete(read_version(spark, pay), target, _protected())
+    commit(spark, revision(spark, pay, target, lambda rows: delete_where(rows, target)))
+
+
+def store_sessions(sessions: DataFrame, path: str) -> str:
+    """Store sessions with a folder for each day of last activity, as ``run_session_purge`` needs them."""
+    return store_table(sessions.withColumn("day", F.to_date("last_activity")).hint("rebalance", "day"), path, partition_by="day")
+
+
+def run_session_purge(spark: SparkSession, path: str, as_of: str = DEFAULT_AS_OF, days: int = 30) -> None:
+    """Delete the stored sessions that were idle for more than ``days`` at ``as_of``.
+
+    Whole days go without being read.  Only the day on which the limit falls is rewritten.
+    """
+    sessions = current(spark, path)
+    limit = dt.datetime.fromisoformat(as_of) - dt.timedelta(days=days)
+    # Sessions without a last activity lie in a folder whose name is no date.
+    day_of = lambda folder: folder.rpartition("day=")[2]
+    dated = lambda folder: day_of(folder)[:1].isdigit()
+    kept = [x for x in sessions.folders if not dated(x) or day_of(x) > f"{limit:%Y-%m-%d}"]
+    edge = [x for x in sessions.folders if day_of(x) == f"{limit:%Y-%m-%d}"]
+    if edge:
+        rows = read_version(spark, Version(path, sessions.schema, tuple(edge), sessions.without))
+        rows = delete_where(rows, idle_since("last_activity", rows, days, as_of))
+        kept += write_data(rows.withColumn("day", F.to_date("last_activity")), path, partition_by="day")
+    commit(spark, Version(path, sessions.schema, tuple(kept), sessions.without))
+
+
+def run_fiscal_lock(spark: SparkSession, status_path: str, cutoff: str = LOCK_CUTOFF, as_of: str = LOCK_AS_OF) -> None:
+    """Set the fiscal-year lock on every row of the stored status table once ``as_of`` reaches ``cutoff``."""
+    store_table(flag_after_cutoff(read_stored(spark, status_path), "fiscal_year_locked", cutoff, as_of), status_path)
+
+
+def run_year_end_close(
+    spark: SparkSession,
+    pay_path: str,
+    status_path: str,
+    as_of: str = LOCK_AS_OF,
+    cutoff: str = LOCK_CUTOFF,
+    dept: int = 1,
+    factor: str = "1.05",
+) -> DataFrame:
+    """Give one department its yearly raise and lock the fiscal year, both or neither; returns the changed salaries.
+
+    Runs once ``as_of`` reaches ``cutoff``, and only while a status row is not
+    locked, so another run for a closed year changes nothing and returns no rows.
+    """
+    pay, status = current(spark, pay_path), read_stored(spark, status_path)
+    unlocked = F.col("fiscal_year_locked").isNull() | (F.col("fiscal_year_locked") != 1)
+    due = dt.datetime.fromisoformat(as_of) >= dt.datetime.fromisoformat(cutoff) and not status.where(unlocked).isEmpty()
+    if due:
+        locked = flag_after_cutoff(status, "fiscal_year_locked", cutoff, as_of)
+        commit(spark, _raised(spark, pay, dept, factor), replacement(locked, status_path))
+    # The version before the close stays readable, so the list needs no copy of its own.
+    before = read_version(spark, pay).where((F.col("dept_id") == dept) & F.lit(due)).withColumn("old_salary", F.col("salary"))
+    after = periodic_raise(before, "salary", Decimal(factor), F.lit(True))
+    return after.where("salary != old_salary").select(
+        "employee_id", "first_name", "last_name", "occupation", "old_salary", F.col("salary").alias("new_salary")
+    )
+
+
+# --------------------------------------------------------------------------
+# Logs of what changed
+# --------------------------------------------------------------------------
+
+
+def change_log(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each distinct row that two versions of a table without a key hold a different number of times.
+
+    Returns the row with ``copies_before`` and ``copies_after``.  Both versions
+    are counted in one pass, combined before the shuffle, so rows that repeat
+    very often meet as one row from each task.
+    """
+    counted = old.withColumns({"_old": F.lit(1), "_new": F.lit(0)}).unionByName(new.withColumns({"_old": F.lit(0), "_new": F.lit(1)}))
+    counts = counted.groupBy(*old.columns).agg(F.sum("_old").alias("copies_before"), F.sum("_new").alias("copies_after"))
+    return counts.where("copies_before != copies_after")
+
+
+def apply_log(old: DataFrame, log: DataFrame) -> DataFrame:
+    """The new version of a table from the old one and the log between them; with the two counts exchanged, the reverse."""
+    same = [F.col(f"old.{name}").eqNullSafe(F.col(f"log.{name}")) for name in old.columns]
+    unchanged = old.alias("old").join(log.alias("log"), same, "left_anti")
+    copies = F.explode(F.sequence(F.lit(1), F.col("copies_after").cast("int")))
+    return unchanged.unionByName(log.where("copies_after > 0").select(*old.columns, copies.alias("_copy")).drop("_copy"))
+
+
+def log_changes(spark: SparkSession, old: Version, new: Version, log_path: str) -> DataFrame:
+    """Write the change log between two stored versions at ``log_path`` and return it.
+
+    Files that both versions share are not read.
+    """
+    write_table(change_log(*changed_rows(spark, old, new)), log_path)
+    return spark.read.parquet(log_path)
 
 
 # --------------------------------------------------------------------------
@@ -128,13 +262,16 @@ def run_table_rewrite(spark: SparkSession, df: DataFrame, out_path: str) -> Data
 # --------------------------------------------------------------------------
 
 
-def annual_raise(
-    spark: SparkSession, root: str, dept: int = 1, factor: str = "1.05", periods: int = 1
-) -> DataFrame:
-    """Raise one department's pay once and store the updated pay table."""
-    pay = read_table(spark, root, "staff_pay")
-    raised = periodic_raise(pay, "salary", Decimal(factor), F.col("dept_id") == dept, periods)
-    return run_table_rewrite(spark, raised, f"{workspace(spark, 'annual_raise')}/staff_pay")
+def _stored(spark: SparkSession, root: str, name: str) -> str:
+    """A stored copy of a table in a new workspace folder, for a job to change."""
+    return store_table(read_table(spark, root, name), f"{workspace(spark, 'maintenance')}/{name}")
+
+
+def annual_raise(spark: SparkSession, root: str, dept: int = 1, factor: str = "1.05", periods: int = 1) -> DataFrame:
+    """The stored pay table after one department's yearly raise."""
+    pay = _stored(spark, root, "staff_pay")
+    run_raise(spark, pay, dept, factor, periods)
+    return read_stored(spark, pay)
 
 
 def compound_raise(spark: SparkSession, root: str, dept: int = 1, factor: str = "1.05", periods: int = 5) -> DataFrame:
@@ -143,27 +280,32 @@ def compound_raise(spark: SparkSession, root: str, dept: int = 1, factor: str =
     return periodic_raise(pay, "salary", Decimal(factor), F.col("dept_id") == dept, periods)
 
 
+def year_end_close(spark: SparkSession, root: str, as_of: str = LOCK_AS_OF) -> DataFrame:
+    """The salaries that closing the fiscal year changes in the stored pay table."""
+    return run_year_end_close(spark, _stored(spark, root, "staff_pay"), _stored(spark, root, "fiscal_status"), as_of)
+
+
 def guarded_pay_update(spark: SparkSession, root: str) -> DataFrame:
-    """Apply the salary change requests (refusing 0 or below) and store the updated pay table."""
-    pay = read_table(spark, root, "staff_pay")
-    updates = read_table(spark, root, "pay_updates")
-    updated = apply_requests(
-        pay,
-        updates,
-        key="employee_id",
-        column="salary",
-        value="new_salary",
-        order=["requested_at", "update_id"],
-        accept=lambda v: v.isNull() | (v > 0),
-    )
-    return run_table_rewrite(spark, updated, f"{workspace(spark, 'pay_update')}/staff_pay")
+    """The stored pay table after all salary change requests (0 or below is refused)."""
+    pay = _stored(spark, root, "staff_pay")
+    run_pay_requests(spark, pay, read_table(spark, root, "pay_updates"))
+    return read_stored(spark, pay)
 
 
 def guarded_pay_delete(spark: SparkSession, root: str, target: Column | None = None) -> DataFrame:
-    """Delete the targeted pay rows unless a targeted row is protected, and store the result."""
-    pay = read_table(spark, root, "staff_pay")
-    kept = guarded_delete(pay, target if target is not None else default_delete_target(), _protected())
-    return run_table_rewrite(spark, kept, f"{workspace(spark, 'pay_delete')}/staff_pay")
+    """The stored pay table without the targeted rows, unless one of them is protected."""
+    pay = _stored(spark, root, "staff_pay")
+    run_pay_delete(spark, pay, target)
+    return read_stored(spark, pay)
+
+
+def pay_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """What the salary change requests and the default delete change in the stored pay table."""
+    pay = _stored(spark, root, "staff_pay")
+    run_pay_requests(spark, pay, read_table(spark, root, "pay_updates"))
+    run_pay_delete(spark, pay)
+    found = versions(spark, pay)
+    return log_changes(spark, found[0], found[-1], f"{workspace(spark, 'pay_changes')}/log")
 
 
 def pay_delete_violations(spark: SparkSession, root: str, target: Column | None = None) -> DataFrame:
@@ -173,10 +315,10 @@ def pay_delete_violations(spark: SparkSession, root: str, target: Column | None
 
 
 def purge_idle_sessions(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, days: int = 30) -> DataFrame:
-    """Drop sessions idle for more than ``days`` before ``as_of`` and store the kept sessions."""
-    sessions = read_table(spark, root, "user_sessions")
-    kept = retention_purge(sessions, "last_activity", days, as_of)
-    return run_table_rewrite(spark, kept, f"{workspace(spark, 'session_purge')}/user_sessions")
+    """The stored sessions after those idle for more than ``days`` before ``as_of`` were deleted."""
+    path = store_sessions(read_table(spark, root, "user_sessions"), f"{workspace(spark, 'session_purge')}/user_sessions")
+    run_session_purge(spark, path, as_of, days)
+    return read_stored(spark, path)
 
 
 def session_activity_by_day(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, days: int = 30) -> DataFrame:
@@ -187,13 +329,11 @@ def session_activity_by_day(spark: SparkSession, root: str, as_of: str = DEFAULT
     )
 
 
-def lock_fiscal_year(
-    spark: SparkSession, root: str, cutoff: str = LOCK_CUTOFF, as_of: str = LOCK_AS_OF
-) -> DataFrame:
-    """Set the fiscal-year lock on every status row once ``as_of`` reaches ``cutoff``; store the table."""
-    status = read_table(spark, root, "fiscal_status")
-    locked = flag_after_cutoff(status, "fiscal_year_locked", cutoff, as_of)
-    return run_table_rewrite(spark, locked, f"{workspace(spark, 'fiscal_lock')}/fiscal_status")
+def lock_fiscal_year(spark: SparkSession, root: str, cutoff: str = LOCK_CUTOFF, as_of: str = LOCK_AS_OF) -> DataFrame:
+    """The stored status table after the fiscal-year lock."""
+    status = _stored(spark, root, "fiscal_status")
+    run_fiscal_lock(spark, status, cutoff, as_of)
+    return read_stored(spark, status)
 
 
 def audit_pay_inserts(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -260,6 +400,20 @@ SELECT CAST(last_activity AS DATE) AS activity_date, user_id, count(*) AS sessio
 FROM user_sessions GROUP BY ALL
 """
 
+YEAR_END_CLOSE_SQL = """
+WITH raised AS (SELECT *, CAST(round(salary * 1.05) AS INTEGER) AS new_salary FROM staff_pay WHERE dept_id = 1)
+SELECT employee_id, first_name, last_name, occupation, salary AS old_salary, new_salary FROM raised
+WHERE new_salary > 0 AND new_salary <> salary AND EXISTS (FROM fiscal_status WHERE fiscal_year_locked IS DISTINCT FROM 1)
+"""
+
+PAY_CHANGE_LOG_SQL = f"""
+WITH after AS (SELECT * FROM ({GUARDED_PAY_UPDATE_SQL}) WHERE salary <> 0),
+counted AS (SELECT *, 1 AS a, 0 AS b FROM staff_pay UNION ALL SELECT *, 0, 1 FROM after)
+SELECT employee_id, first_name, last_name, occupation, salary, dept_id,
+       CAST(sum(a) AS BIGINT) AS copies_before, CAST(sum(b) AS BIGINT) AS copies_after
+FROM counted GROUP BY ALL HAVING sum(a) <> sum(b)
+"""
+
 LOCK_FISCAL_YEAR_SQL = """
 SELECT status_id, unit_name, fiscal_year,
        CASE WHEN TIMESTAMP '2027-01-01 00:00:00' >= TIMESTAMP '2026-12-31 23:59:59' THEN 1 ELSE fiscal_year_locked END

@@ -6,6 +6,7 @@ from tablekit.operators.clean import deduplicate
 from tablekit.operators.mutate import delete_violations, delete_where, guarded_delete, update_where
 from tablekit.operators.numbering import assign_ids
 from tablekit.operators.ranking import dense_rank_within, global_ranks
+from tablekit.plans import layoffs
 from tablekit.plans.layoffs import clean_layoff_rows, rank_company_years
 from tablekit.sources.schemas import LAYOFF_REPORTS, STAFF_PAY
 
@@ -46,3 +47,12 @@ def test_checkpoints_go_to_the_session_folder(spark):
     assert df.count() == 5
     base = checkpoint_base(spark).removeprefix("file:")
     assert base in spark.sparkContext.getCheckpointDir()
+
+
+def test_largest_percentage_ignores_accents(spark):
+    largest = lambda *texts: layoffs.max_values(
+        spark.createDataFrame([(1, t) for t in texts], "total_laid_off int, percentage_laid_off string")
+    ).first()[1]
+    assert largest("é", "f", None) == "f"
+    assert largest("e", "É", "E") == "É"
+    assert largest(None) is None

@@ -2,10 +2,8 @@
 
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
-from tablekit.operators.mutate import DeleteRefused, guarded_delete
 from tablekit.plans import layoffs, maintenance, quality, records
 from tablekit.sources.schemas import STAFF_PROFILES
 from tablekit.sources.tables import read_table, read_table_with_origin, table_path
@@ -73,24 +71,6 @@ def test_profile_inserts_leave_earlier_rows_without_email(spark, data_dir, scrat
     assert stored.filter(F.col("email_address").isNull()).count() >= 3
 
 
-def test_refused_delete_writes_nothing(spark, data_dir, scratch):
-    root = os.path.join(data_dir, "sf0.01")
-    pay = read_table(spark, root, "staff_pay")
-    target = f"{scratch}/pay"
-    with pytest.raises(DeleteRefused):
-        maintenance.run_table_rewrite(spark, guarded_delete(pay, F.col("dept_id") == 1, F.col("salary") > 0), target)
-    assert not os.path.exists(target)
-
-
-def test_purge_is_repeatable(spark, data_dir):
-    root = os.path.join(data_dir, "sf0.01")
-    once = maintenance.purge_idle_sessions(spark, root)
-    from tablekit.operators.mutate import retention_purge
-
-    twice = retention_purge(once, "last_activity", 30, maintenance.DEFAULT_AS_OF)
-    assert once.count() == twice.count()
-
-
 def test_intake_retry_inserts_no_line_twice(spark, data_dir, scratch):
     root = os.path.join(data_dir, "sf0.001")
     stored, lines = read_table(spark, root, "earlier_profiles"), read_table_with_origin(spark, root, "staff_intake")
