@@ -1,27 +1,25 @@
 """Language of documents and of their words by a linear-chain conditional random field.
 
-Each word has features: the whole word, its affixes, its character n-grams and
-the languages whose lexicon holds it.  Learned weights of these and learned
+A word is a run of letters; text without spaces is cut into short runs.  Each
+word has features: the whole word, its affixes, its character n-grams and the
+languages whose lexicon holds it.  Learned weights of these and learned
 transitions between the languages of neighbouring words give each word's
 probability of each language by forward-backward over the whole text, so that
 texts that switch between languages are labelled word by word.  A document's
-language is the one that most of its words have.
+language is the one that most of its letters have.
 """
 
 from __future__ import annotations
 
-import uuid
-import zlib
-from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.llm.arrays import slices, word_table
+from tablekit.llm.arrays import mix, slices, text_buffers
 from tablekit.sources.tables import table_path
 
 UNKNOWN = "und"
@@ -32,22 +30,62 @@ BUCKETS = 1 << 17
 ROUNDS = 30
 # Words of one training sequence, and of one stretch of a document within it.
 SEQUENCE, STRETCH = 48, (3, 24)
-
-
-def _features(word: bytes) -> list[int]:
-    """Hashed features of a word: itself, affixes and 3-byte grams; no letters, no features."""
-    text = word.decode("utf-8", "replace").lower()
-    core = "".join(filter(str.isalpha, text))
-    if not core:
-        return []
-    edged = f"^{core}$".encode()
-    crc = zlib.crc32
-    grams = [crc(edged[i : i + 3]) for i in range(len(edged) - 2)] if len(edged) < 66 else [crc(edged[i : i + 3]) for i in range(0, len(edged) - 2, len(edged) // 64)]
-    return [x % BUCKETS for x in (crc(edged), crc(edged[:5], 1), crc(edged[-5:], 2), crc(edged[-4:], 2), *grams)]
-
-
-def _core(word: bytes) -> str:
-    return "".join(filter(str.isalpha, word.decode("utf-8", "replace").lower()))
+# A run of letters is cut behind about so many bytes.
+RUN_BYTES = 24
+# Text whose features are computed at once; they take about a hundred times as much memory.
+FEATURE_BYTES = 1 << 20
+# Long texts are labelled in spans of so many words, each with so many of its neighbours; those further off have no influence left.
+SPAN, CONTEXT = 1000, 32
+
+_LETTER = np.zeros(256, bool)
+_LETTER[97:123] = _LETTER[128:] = True
+_EDGE = np.uint64(1)
+_U = np.uint64
+
+
+class Words:
+    """The words of some lower-case texts and their hashed features."""
+
+    def __init__(self, texts: Iterable[bytes | None]):
+        texts = [(x or b"").decode("utf-8", "replace").lower() for x in texts]
+        # Bytes beyond ASCII count as letters, so other signs there become spaces.
+        signs = {ord(c): " " for c in set().union(*texts) if c >= "\x80" and not c.isalpha()}
+        raw = [(x.translate(signs) if signs and not x.isascii() else x).encode() for x in texts]
+        data = np.frombuffer(b" ".join([*raw, b""]), np.uint8)
+        ends = np.cumsum([len(x) + 1 for x in raw], dtype=np.int64)
+        letter = _LETTER[data]
+        first = letter.copy()
+        first[1:] &= ~letter[:-1]
+        runs = np.flatnonzero(first)
+        # Cut long runs at the first character behind each full stretch of bytes.
+        heads = np.flatnonzero(letter & (data & 0xC0 != 0x80))
+        run = np.searchsorted(runs, heads, side="right") - 1
+        stretch = (heads - runs[run]) // RUN_BYTES if len(runs) else heads
+        new = np.ones(len(heads), bool)
+        new[1:] = (run[1:] != run[:-1]) | (stretch[1:] != stretch[:-1])
+        self.starts = heads[new]
+        at = np.flatnonzero(new)
+        self.letters = np.diff(np.append(at, len(heads)))
+        self.sizes = np.diff(np.append(0, np.searchsorted(self.starts, ends)))
+        if not len(self.starts):
+            self.names, self.flat, self.edges = np.zeros(0, _U), np.zeros(0, np.int64), np.zeros(1, np.int64)
+            return
+        # Each word's bytes between two edges.
+        inside = data[letter].astype(_U)
+        lengths = np.diff(np.append(np.searchsorted(np.flatnonzero(letter), self.starts), len(inside)))
+        self.edges = np.append(0, np.cumsum(lengths + 2))
+        begin = self.edges[:-1]
+        text = np.full(self.edges[-1] + 2, _EDGE)
+        text[np.arange(len(inside)) + np.repeat(2 * np.arange(len(lengths)) + 1, lengths)] = inside
+        grams = text[:-2] | text[1:-1] << _U(8) | text[2:] << _U(16)
+        # The two last places of each word have no n-gram within it, and hold its prefix and suffix instead.
+        place = np.arange(self.edges[-1]) - np.repeat(begin, lengths + 2)
+        self.names = mix(np.add.reduceat(mix(text[:-2] << _U(16) | place.astype(_U)), begin))
+        prefix = grams[begin] | text[np.minimum(begin + 3, self.edges[1:] - 1)] << _U(24) | _U(1 << 40)
+        last = np.maximum(self.edges[1:] - 5, begin)
+        suffix = grams[last] | text[last + 3] << _U(24) | _U(2 << 40)
+        grams[self.edges[1:] - 2], grams[self.edges[1:] - 1] = prefix, suffix
+        self.flat = (mix(grams) & _U(BUCKETS - 1)).astype(np.int64)
 
 
 def marginals(scores: np.ndarray, sizes: np.ndarray, start: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -85,77 +123,80 @@ def marginals(scores: np.ndarray, sizes: np.ndarray, start: np.ndarray, moves: n
 
 @dataclass
 class Tagger:
-    """A fitted model: languages, feature weights, start and transition weights, and lexicons."""
+    """A fitted model: languages, feature weights, start and transition weights, and the lexicons' words.
+
+    ``lexicon`` has the sorted names of words, and ``listed`` a row for each
+    that tells which languages list it.
+    """
 
     languages: list[str]
     weights: np.ndarray
     start: np.ndarray
     moves: np.ndarray
-    lexicon: dict[str, list[int]]
-    key: str = field(default_factory=lambda: uuid.uuid4().hex)
-
-    def features(self, words: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Features of all words in one array, and the first of each word (one more at the end)."""
-        found = [f + [BUCKETS + k for k in self.lexicon.get(_core(w), ())] if (f := _features(w)) else f for w in words]
-        edges = np.zeros(len(found) + 1, np.int64)
-        np.cumsum([len(f) for f in found], out=edges[1:])
-        return np.fromiter((x for f in found for x in f), np.int64, edges[-1]), edges
-
-    def scores(self, words: list[bytes]) -> np.ndarray:
-        """Log weights of the languages for each word; the last column tells whether it has a letter."""
-        flat, edges = self.features(words)
-        sums = np.zeros((len(words), len(self.languages) + 1), np.float32)
-        lettered = np.flatnonzero(np.diff(edges))
-        if len(lettered):
-            sums[lettered, :-1] = np.add.reduceat(self.weights[flat], edges[lettered])
-        sums[lettered, -1] = 1
-        return sums
-
-
-def _sequences(texts: list[tuple[list[bytes], int]], rng: np.random.Generator) -> tuple[list[bytes], np.ndarray]:
-    """Stretches of documents of all languages in random order, so that neighbouring words switch languages."""
-    stretches = []
-    for words, label in texts:
-        at = 0
-        while at < len(words):
-            size = int(rng.integers(*STRETCH))
-            stretches.append((words[at : at + size], label))
-            at += size
-    order = rng.permutation(len(stretches))
-    words = [w for k in order for w in stretches[k][0]]
-    return words, np.repeat([stretches[k][1] for k in order], [len(stretches[k][0]) for k in order])
+    lexicon: np.ndarray
+    listed: np.ndarray
+
+    def own(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The feature that each whole word is, and the languages that list it."""
+        place = np.minimum(np.searchsorted(self.lexicon, words.names), len(self.lexicon) - 1)
+        return (words.names >> _U(20) & _U(BUCKETS - 1)).astype(np.int64), self.listed[place] * (self.lexicon[place] == words.names)[:, None]
+
+    def scores(self, words: Words) -> np.ndarray:
+        """Log weights of the languages for each word."""
+        whole, listed = self.own(words)
+        return np.add.reduceat(self.weights[words.flat], words.edges[:-1]) + self.weights[whole] + listed @ self.weights[BUCKETS:]
+
+
+def _stretches(sizes: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """All words in short stretches of their texts, in random order, so that neighbouring words switch languages."""
+    cuts, at = [], 0
+    for size in sizes.tolist():
+        steps = np.cumsum(rng.integers(*STRETCH, size // STRETCH[0] + 1))
+        cuts.append(at + np.append(0, steps[steps < size]))
+        at += size
+    cuts = np.concatenate(cuts)[: at or None]
+    parts = np.split(np.arange(at), cuts[1:])
+    return np.concatenate([parts[k] for k in rng.permutation(len(parts))])
 
 
 def fit(texts: list[tuple[bytes, str]]) -> Tagger:
     """Fit a model to (text, language) pairs by gradient steps on the likelihood of the words' languages."""
     languages = sorted({lang for _, lang in texts})
-    labelled = [(text.split(), languages.index(lang)) for text, lang in texts]
-    lexicon: dict[str, list[int]] = {}
-    for k in range(len(languages)):
-        counts = Counter(core for words, label in labelled if label == k for w in words if (core := _core(w)))
-        for core, _ in counts.most_common(LEXICON):
-            lexicon.setdefault(core, []).append(k)
     count = len(languages)
-    model = Tagger(languages, np.zeros((BUCKETS + count, count), np.float32), np.zeros(count), np.zeros((count, count)), lexicon)
-    words, labels = _sequences(labelled, np.random.default_rng(11))
-    if count < 2 or not words:
+    words = Words(text for text, _ in texts)
+    names, place, kind = np.unique(words.names, return_index=True, return_inverse=True)
+    labels = np.repeat([languages.index(lang) for _, lang in texts], words.sizes).astype(np.int64)
+    listed = np.zeros((len(names), count), np.float32)
+    for k in range(count):
+        often = np.bincount(kind[labels == k], minlength=len(names))
+        common = np.argsort(-often, kind="stable")[:LEXICON]
+        listed[common[often[common] > 0], k] = 1
+    known = listed.any(1)
+    model = Tagger(languages, np.zeros((BUCKETS + count, count), np.float32), np.zeros(count), np.zeros((count, count)), names[known], listed[known])
+    if count < 2 or not len(names):
+        model.lexicon, model.listed = np.zeros(1, _U), np.zeros((1, count), np.float32)
         return model
-    kinds = {w: i for i, w in enumerate(dict.fromkeys(words))}
-    flat, edges = model.features(kinds)
-    kind = np.fromiter(map(kinds.__getitem__, words), np.int64, len(words))
-    owner = np.repeat(np.arange(len(kinds)), np.diff(edges))
-    sizes = np.diff(np.append(np.arange(0, len(words), SEQUENCE), len(words)))
+    order = _stretches(words.sizes, np.random.default_rng(11))
+    order, labels = kind[order], labels[order]
+    # Features of each distinct word once, with the whole word and its lexicons among them.
+    length = np.diff(words.edges)[place]
+    within = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
+    whole = model.own(words)[0][place]
+    of_lexicon = np.nonzero(listed)
+    flat = np.concatenate([words.flat[np.repeat(words.edges[place], length) + within], whole, BUCKETS + of_lexicon[1]])
+    owner = np.concatenate([np.repeat(np.arange(len(names)), length), np.arange(len(names)), of_lexicon[0]])
+    sizes = np.diff(np.append(np.arange(0, len(order), SEQUENCE), len(order)))
     firsts = np.cumsum(sizes) - sizes
     truth = np.eye(count)[labels]
-    inner = np.setdiff1d(np.arange(1, len(words)), firsts)
+    inner = np.setdiff1d(np.arange(1, len(order)), firsts)
     seen = np.bincount(labels[inner - 1] * count + labels[inner], minlength=count * count).reshape(count, count)
     params = [model.weights, model.start, model.moves]
     first, second = [np.zeros(p.shape) for p in params], [np.zeros(p.shape) for p in params]
     for step in range(1, ROUNDS + 1):
-        by_kind = np.stack([np.bincount(owner, model.weights[flat, k], len(kinds)) for k in range(count)], 1)
-        found, expected = marginals(by_kind[kind], sizes, model.start, model.moves)
+        by_kind = np.stack([np.bincount(owner, model.weights[flat, k], len(names)) for k in range(count)], 1)
+        found, expected = marginals(by_kind[order], sizes, model.start, model.moves)
         miss = truth - found
-        miss_of_kind = np.stack([np.bincount(kind, miss[:, k], len(kinds)) for k in range(count)], 1)
+        miss_of_kind = np.stack([np.bincount(order, miss[:, k], len(names)) for k in range(count)], 1)
         gradients = [
             np.stack([np.bincount(flat, miss_of_kind[owner, k], len(model.weights)) for k in range(count)], 1) - 0.05 * model.weights,
             miss[firsts].sum(0),
@@ -169,48 +210,103 @@ def fit(texts: list[tuple[bytes, str]]) -> Tagger:
 
 
 def fit_on_sample(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Tagger:
-    """Fit on about ``sample_docs`` documents of each language of ``docs`` (doc_id, text, lang), chosen by a hash of their id."""
+    """Fit on about ``sample_docs`` documents of each language of ``docs`` (doc_id, text, lang), chosen by a hash of id and text.
+
+    The driver holds at most twice as many; equal rows beyond that are left out.
+    """
     labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", "lang")
     counts = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
-    place = F.pmod(F.xxhash64(F.lit(3), "doc_id"), F.lit(1 << 30)) / float(1 << 30)
+    place = F.pmod(F.xxhash64(F.lit(3), "doc_id", "text"), F.lit(1 << 30)) / float(1 << 30)
     chosen = F.lit(False)
     for lang, count in counts.items():
         chosen = chosen | ((F.col("lang") == lang) & (place < sample_docs / count))
-    rows = labelled.where(chosen).select(F.col("text").cast("binary").alias("text"), "lang", place.alias("place")).limit(2 * sample_docs * len(counts) + 100)
-    return fit([(bytes(row["text"]), row["lang"]) for row in sorted(rows.collect(), key=lambda row: (row["place"], row["lang"]))])
+    rows = labelled.where(chosen).select(F.col("text").cast("binary").alias("text"), "lang", place.alias("place"))
+    rows = rows.orderBy("place", "lang").limit(2 * sample_docs * len(counts) + 100).collect()
+    return fit([(bytes(row["text"]), row["lang"]) for row in rows])
+
+
+def _parts(texts: Iterable[bytes | None]) -> Iterator[tuple[list[int], list[bytes]]]:
+    """Texts in groups of about ``FEATURE_BYTES`` with their places; a longer text is cut between characters."""
+    places, group, size = [], [], 0
+    for k, text in enumerate(texts):
+        text, at = text or b"", 0
+        while True:
+            end = at + FEATURE_BYTES
+            while end < len(text) and text[end] & 0xC0 == 0x80:
+                end += 1
+            places.append(k)
+            group.append(text[at:end])
+            size, at = size + len(group[-1]), end
+            if size >= FEATURE_BYTES:
+                yield places, group
+                places, group, size = [], [], 0
+            if at >= len(text):
+                break
+    yield places, group
 
 
 def label_words(model: Tagger, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's probabilities of the languages, whether it has a letter, and the words of each text."""
-    words = [(text or b"").split() for text in texts]
-    sizes = np.array([len(x) for x in words], np.int64)
-    scores = word_table(model.key, model.scores)(words)
-    found, _ = marginals(scores[:, :-1].astype(np.float64), sizes, model.start, model.moves)
-    return found, scores[:, -1] > 0, sizes
+    """Each word's probabilities of the languages, its letters, and the number of words of each text."""
+    sizes, scores, letters = np.zeros(len(texts), np.int64), [np.zeros((0, len(model.languages)))], [np.zeros(0, np.int64)]
+    for places, group in _parts(texts):
+        words = Words(group)
+        np.add.at(sizes, places, words.sizes)
+        if len(words.starts):
+            scores.append(model.scores(words).astype(np.float64))
+            letters.append(words.letters)
+    scores, letters = np.concatenate(scores), np.concatenate(letters)
+    last = np.cumsum(sizes)
+    count = -(-sizes // SPAN)
+    text = np.repeat(np.arange(len(sizes)), count)
+    begin = (last - sizes)[text] + SPAN * (np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count))
+    end = np.minimum(begin + SPAN, last[text])
+    low, high = np.maximum(begin - CONTEXT, (last - sizes)[text]), np.minimum(end + CONTEXT, last[text])
+    length = high - low
+    word = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length - low, length)
+    found, _ = marginals(scores[word], length, model.start, model.moves)
+    return found[(word >= np.repeat(begin, length)) & (word < np.repeat(end, length))], letters, sizes
+
+
+def _predict(model: Tagger, texts: pa.Array) -> tuple[list[str], np.ndarray]:
+    """Language and score of each text."""
+    if not model.languages:
+        return [UNKNOWN] * len(texts), np.zeros(len(texts))
+    data, offsets = text_buffers(texts)
+    raw = data.tobytes()
+    found, letters, sizes = label_words(model, [raw[a:b] for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)])
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    sums = np.stack([np.bincount(text, found[:, k] * letters, len(sizes)) for k in range(len(model.languages))], 1)
+    total = np.bincount(text, letters, len(sizes))
+    names = [model.languages[k] if n else UNKNOWN for k, n in zip(sums.argmax(1), total, strict=True)]
+    return names, np.clip(sums.max(1) / np.maximum(total, 1), 0, 1)
+
+
+def predict_languages(docs: DataFrame, model: Tagger) -> DataFrame:
+    """``doc_id``, ``lang_pred`` and ``score`` of each row of ``docs``: the mean probability of that language over all letters.
+
+    ``und`` with score 0 if a text is null or has no letter, or if nothing was
+    learned.  Rows that repeat an id each get an answer.  Other columns are
+    ignored, and an empty table gives no rows.
+    """
 
+    def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            names, scores = _predict(model, batch.column("text"))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["doc_id", "lang_pred", "score"])
 
-def predict_languages(docs: DataFrame, model: Tagger, columns: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """``columns`` of each row of ``docs`` with ``lang_pred`` and ``score``, the mean probability of that language over the words with a letter.
+    schema = docs.select("doc_id").schema.add("lang_pred", "string").add("score", "double")
+    return docs.select("doc_id", "text").mapInArrow(predict, schema)
 
-    ``und`` with score 0 if a text is null or has no letter, or if nothing was learned.
-    """
 
-    def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def with_known_language(docs: DataFrame, model: Tagger) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text has a language."""
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            names, scores = [UNKNOWN] * batch.num_rows, [0.0] * batch.num_rows
-            if model.languages:
-                found, lettered, sizes = label_words(model, batch.column("text").cast(pa.binary()).to_pylist())
-                text = np.repeat(np.arange(len(sizes)), sizes)[lettered]
-                sums = np.stack([np.bincount(text, found[lettered, k], len(sizes)) for k in range(len(model.languages))], 1)
-                counts = np.bincount(text, minlength=len(sizes))
-                best = sums.argmax(1)
-                names = [model.languages[k] if n else UNKNOWN for k, n in zip(best, counts, strict=True)]
-                scores = np.clip(sums.max(1) / np.maximum(counts, 1), 0, 1)
-            carried = [batch.column(x) for x in columns]
-            yield pa.RecordBatch.from_arrays([*carried, pa.array(names, pa.string()), pa.array(scores, pa.float64())], [*columns, "lang_pred", "score"])
-
-    schema = docs.select(*columns).schema.add("lang_pred", "string").add("score", "double")
-    return docs.select(*dict.fromkeys([*columns, "text"])).mapInArrow(predict, schema)
+            names, _ = _predict(model, batch.column("text"))
+            yield batch.filter(pa.array([name != UNKNOWN for name in names], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def held_out() -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.llm.exact_dedup import drop_exact_duplicates
-from tablekit.llm.language_id import UNKNOWN, fit_on_sample, predict_languages
+from tablekit.llm.language_id import fit_on_sample, with_known_language
 from tablekit.llm.minhash_dedup import drop_near_duplicates
 from tablekit.llm.mixing import mix_sources
 from tablekit.llm.packing import pack_documents
@@ -18,7 +18,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     model = fit_on_sample(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return predict_languages(docs, model, docs.columns).where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    return with_known_language(docs, model)
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -3,7 +3,7 @@
 Encoding word by word and remembering each word's ids is several times faster
 than encoding texts, and gives the same ids: both kinds of vocabulary split at
 white space before they merge anything.  They also split between letters and
-the punctuation behind them, so new words of plain letters are encoded without
+the punctuation behind them, so words of plain letters are remembered without
 their punctuation, once for all its variants.
 """
 
@@ -17,13 +17,16 @@ from collections.abc import Iterable
 
 from tokenizers import Tokenizer
 
-# A piece is white space and the word behind it; white space may also end a text.
-_PIECES = re.compile(rb"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
+# Letters of ASCII and Latin-1 that no normalisation changes; runs of them are written so that most steps take a whole stretch of ASCII.
+_ANY_CASE = rb"(?:[A-Za-z]+|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+"
+_LOWER_CASE = rb"(?:[a-z]+|\xc3[\x9f-\xb6\xb8-\xbf])+"
+# ASCII punctuation without the apostrophe, behind which endings may begin.
+_MARKS = rb"[!-&(-/:-@\[-`{-~]"
+# A word of letters with marks alone behind it, such marks, or else all up to the next white space.
+_PIECES = rb"%s(?=%s*(?:[ \t-\r]|\Z))|%s+(?=[ \t-\r]|\Z)|"
+_REST, _REST_WITH_SPACE = rb"[^ \t-\r]+", rb"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+"
 # Other white space could join the ASCII white space beside it, so such texts are encoded as a whole.
-_ODD_SPACE = re.compile("[\x1c-\x1f\x85\xa0 ᠎ -​    　﻿]")
-# Letters of ASCII and Latin-1 that no normalisation changes, and ASCII punctuation without the apostrophe, behind which endings may begin.
-_ANY_CASE, _LOWER_CASE = rb"[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]", rb"[a-z]|\xc3[\x9f-\xb6\xb8-\xbf]"
-_WORD = rb"( ?(?:%s)+)([!-&(-/:-@\[-`{-~]*)"
+_ODD_SPACE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200b\u2028\u2029\u202f\u205f\u2060\u3000\ufeff]")
 # What replaces the splitting rules for a word of letters alone.
 _WHOLE = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
 # Words remembered by one worker process.
@@ -51,9 +54,10 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(model)
         self.letters = Tokenizer.from_str(json.dumps(json.loads(model) | {"normalizer": None, "pre_tokenizer": _WHOLE}))
         self.tokenizer.encode_special_tokens = self.letters.encode_special_tokens = True
-        self.word = re.compile(_WORD % (_ANY_CASE if keep_space else _LOWER_CASE)).fullmatch
+        letters, rest = (b" ?" + _ANY_CASE, _REST_WITH_SPACE) if keep_space else (_LOWER_CASE, _REST)
+        self.word = re.compile(letters).fullmatch
+        self.split = re.compile(_PIECES % (letters, _MARKS, _MARKS) + rest).findall
         self.fold = bytes if keep_space else bytes.lower
-        self.split = _PIECES.findall if keep_space else bytes.split
         self.known: dict[bytes, bytes | None] = {}
 
     def _ids(self, texts: list[str], tokenizer: Tokenizer | None = None) -> list[bytes]:
@@ -62,24 +66,17 @@ class Encoder:
 
     def _learn(self, pieces: Iterable[bytes]) -> None:
         """Remember the ids of new pieces; None for those with other white space."""
-        known, split, others = self.known, [], []
+        words, others = [], []
         for piece in pieces:
-            found = self.word(self.fold(piece))
-            if found:
-                split.append((piece, *found.groups()))
-            else:
-                others.append(piece)
-        words = list({word for _, word, _ in split} - known.keys())
-        known.update(zip(words, self._ids([x.decode() for x in words], self.letters), strict=True))
-        others += {mark for _, _, mark in split} - known.keys() - set(others)
+            (words if self.word(piece) else others).append(piece)
+        self.known.update(zip(words, self._ids([x.decode() for x in words], self.letters), strict=True))
         plain = [piece.decode() for piece in others]
-        known.update(zip(others, self._ids(plain), strict=True))
-        known.update((piece, None) for piece, text in zip(others, plain, strict=True) if _ODD_SPACE.search(text))
-        known.update((piece, known[word] + known[mark]) for piece, word, mark in split)
+        self.known.update(zip(others, self._ids(plain), strict=True))
+        self.known.update((piece, None) for piece, text in zip(others, plain, strict=True) if _ODD_SPACE.search(text))
 
     def __call__(self, texts: list[bytes | None]) -> list[bytes]:
         """Ids of each text; null counts as empty."""
-        pieces = [self.split(text or b"") for text in texts]
+        pieces = [self.split(self.fold(text or b"")) for text in texts]
         if len(self.known) > MEMORY:
             self.known.clear()
         self._learn(set().union(*pieces) - self.known.keys())

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -298,3 +299,36 @@ def test_neighbours_by_every_term():
     assert index.neighbours(0, np.array([False, True, True, True])).tolist() == [3, 1]
     assert index.neighbours(0, np.array([False, True, False, False])).tolist() == [1]
     assert index.neighbours(0, np.zeros(4, bool)).tolist() == []
+
+
+def test_languages_without_spaces_count_by_letters():
+    rng = np.random.default_rng(9)
+    run = lambda size: "".join(rng.choice(list("的一是不了在人有我他这中大来上国个到说们"), size))
+    learn = [(text.encode(), lang) for _, text, lang in spoken(1, 60)] + [(run(300).encode(), "zz") for _ in range(20)]
+    model = language_id.fit(learn)
+    other = next(text for _, text, lang in spoken(2, 9) if lang == "aa")
+    page = run(3000) + " " + " ".join(other.split()[:10])
+    found, letters, sizes = language_id.label_words(model, [page.encode(), None, other.encode()])
+    assert sizes.sum() == len(found) and sizes[1] == 0
+    assert letters[: sizes[0]].sum() == sum(map(str.isalpha, page))  # every letter counts once
+    names, _ = language_id._predict(model, pa.array([page, other, "— 12 …", run(5)]))
+    assert names == ["zz", "aa", "und", "zz"]
+
+
+def test_languages_of_a_text_do_not_depend_on_its_cuts(monkeypatch):
+    model = language_id.fit([(text.encode(), lang) for _, text, lang in spoken(1, 60)])
+    long = " ".join(text for _, text, _ in spoken(3, 90)).encode()
+    whole, _, sizes = language_id.label_words(model, [long, b"mo", long])
+    assert sizes[0] == len(long.split()) > 5 * language_id.SPAN
+    monkeypatch.setattr(language_id, "SPAN", 10**9)
+    monkeypatch.setattr(language_id, "FEATURE_BYTES", 1 << 30)
+    assert np.abs(whole - language_id.label_words(model, [long, b"mo", long])[0]).max() < 1e-3
+
+
+def test_the_language_stage_carries_any_column(spark):
+    from tablekit.llm import stages
+
+    rows = [(k, text, lang, 1, "x", None) for k, text, lang in spoken(4, 30)] + [(40, "12", "aa", 2, "y", 1.0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score int, lang_pred string, place double")
+    kept = stages.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns and Counter(map(tuple, kept.collect())) == Counter(rows[:30])
