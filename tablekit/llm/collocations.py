@@ -17,6 +17,7 @@ and never alters a count.  A last scan spells out the frequent phrases.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterable, Iterator
 from itertools import count
 
@@ -69,24 +70,33 @@ class Phrases:
             self.names.append((key & ~np.uint64(3) | np.uint64(size - 1)).view(np.int64))
             self.whole.append(piece[: len(key)] == piece[size - 1 :])
 
-    def frequent_since(self, size: int, since: list[np.ndarray]) -> np.ndarray:
+    def frequent_since(self, size: int, since: np.ndarray) -> np.ndarray:
         """The scan from which on each phrase of ``size`` words is frequent; 0 if it is not yet."""
         slots = since[size - 1]
         return slots[self.names[size - 1] >> 2 & (len(slots) - 1)].astype(np.int32)
 
 
+def _packed(since: list[np.ndarray]) -> bytes:
+    return zlib.compress(np.stack(since).tobytes(), 1)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed), np.uint8).reshape(LONGEST, -1)
+
+
 def _scan(texts: DataFrame, turn: int, shards: int, since: list[np.ndarray]) -> DataFrame:
     """Count the phrases of one shard that are active in scan number ``turn``: name, scan from which on they count, n."""
-    shared = texts.sparkSession.sparkContext.broadcast(since)
+    packed = _packed(since)
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        since = _unpacked(packed)
         for batch in slices(batches, "text", SLICE_BYTES):
             found = Phrases(batch)
             for size in range(1, LONGEST + 1):
                 start = np.zeros(len(found.names[size - 1]), np.int32)
                 active = found.whole[size - 1] & (turn < shards)
                 if size > 1:
-                    reached = found.frequent_since(size - 1, shared.value)
+                    reached = found.frequent_since(size - 1, since)
                     start = np.maximum(reached[:-1], reached[1:])
                     active = found.whole[size - 1] & (np.minimum(reached[:-1], reached[1:]) > 0) & (start <= turn) & (turn < start + shards)
                 places = np.flatnonzero(active)
@@ -98,31 +108,32 @@ def _scan(texts: DataFrame, turn: int, shards: int, since: list[np.ndarray]) ->
 
 
 def _note_frequent(frequent: DataFrame, since: list[np.ndarray], turn: int) -> bool:
-    """Note in ``since`` the phrases of ``frequent`` (name); whether any was new.
+    """Note in ``since`` the phrases of ``frequent`` (name); whether a longer phrase may now begin to count.
 
     At most one bit for each slot comes to the driver.
     """
     size = F.col("name").bitwiseAND(F.lit(3))
     slot = F.shiftright("name", 2).bitwiseAND(F.lit(len(since[0]) - 1)) + 1  # the functions below number bits from 1
-    bits = frequent.where(size < LONGEST - 1).groupBy(size.alias("size"), F.bitmap_bucket_number(slot).alias("bucket"))
+    bits = frequent.groupBy(size.alias("size"), F.bitmap_bucket_number(slot).alias("bucket"))
     new = False
     for size, bucket, found in bits.agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect():
         found = np.unpackbits(np.frombuffer(found, np.uint8), bitorder="little")
         part = since[size][(bucket - 1) * len(found) : bucket * len(found)]
         fresh = found[: len(part)].astype(bool) & (part == 0)
         part[fresh] = turn + 1
-        new |= bool(fresh.any())
+        new |= size < LONGEST - 1 and bool(fresh.any())
     return new
 
 
 def _spell(texts: DataFrame, since: list[np.ndarray]) -> DataFrame:
-    """Spell out the phrases of two words or more whose subphrases are frequent, with the names of all phrases within them.
+    """Spell out the frequent phrases of two words or more, with the names of all phrases within them.
 
     ``parts`` lists those names by length, then by place.  Rows without a name count the words of a language.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(since)
+    packed = _packed(since)
 
     def spell(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        since = _unpacked(packed)
         done = [np.zeros(0, np.int64)] * LONGEST
         for batch in slices(batches, "text", SLICE_BYTES):
             found = Phrases(batch)
@@ -131,11 +142,8 @@ def _spell(texts: DataFrame, since: list[np.ndarray]) -> DataFrame:
             total = np.bincount(found.lang, minlength=len(langs))
             yield _spelled(pa.nulls(len(langs), pa.int64()), langs, none, np.zeros((len(langs), 0), np.int64), total)
             for size in range(2, LONGEST + 1):
-                reached = found.frequent_since(size - 1, shared.value) > 0
-                known = found.whole[size - 1] & reached[:-1] & reached[1:]
-                if size < LONGEST:
-                    known &= found.frequent_since(size, shared.value) > 0
-                places = np.flatnonzero(known)
+                reached = found.frequent_since(size - 1, since) > 0
+                places = np.flatnonzero(found.whole[size - 1] & reached[:-1] & reached[1:] & (found.frequent_since(size, since) > 0))
                 names, at = np.unique(found.names[size - 1][places], return_index=True)
                 fresh = ~np.isin(names, done[size - 1], assume_unique=True)
                 names, at = names[fresh], places[at[fresh]]
@@ -172,7 +180,7 @@ def count_phrases(docs: DataFrame, least: int = LEAST_COUNT, shards: int = SHARD
         .write.partitionBy("shard").option("compression", "zstd").parquet(f"{base}/texts")
     )
     texts = spark.read.schema("lang string, text binary, shard int").parquet(f"{base}/texts")
-    since = [np.zeros(slots, np.uint8) for _ in range(LONGEST - 1)]
+    since = [np.zeros(slots, np.uint8) for _ in range(LONGEST)]
     changed, ended = -1, []
     unfinished = spark.createDataFrame([], _COUNTS)
     for turn in count():
