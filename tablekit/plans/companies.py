@@ -10,7 +10,7 @@ from tablekit.functions.text import fold
 from tablekit.operators.clean import backfill_by_key, blank_to_null, copy_keys, deduplicate, drop_unusable_rows, trim_columns
 from tablekit.plans.layoffs import CLEAN_LAYOFFS_CTE, DEDUP_LAYOFFS_SQL, MEASURES, cleaned, standardize_labels
 from tablekit.sources.schemas import LAYOFF_COLUMNS
-from tablekit.sources.tables import checkpointed, read_table
+from tablekit.sources.tables import checkpointed, read_table, stage_copy, workspace
 
 
 def layoff_rounds(clean: DataFrame) -> DataFrame:
@@ -72,6 +72,58 @@ def typo_suggestions(clean: DataFrame) -> DataFrame:
     )
 
 
+def filled_history(clean: DataFrame) -> DataFrame:
+    """``clean`` with missing stages and funds filled from what the company's other reports say.
+
+    The value comes from the latest date up to the report's own that has one,
+    or else from the earliest date after it: of several on a day the smallest
+    stage and the largest funds.  Reports without a company or a date neither
+    give nor get values.
+
+    The history has one row for each company and day, so a company with very
+    many reports has no more rows there than days, and the reports are joined
+    to it by company and day.
+    """
+    keyed = clean.withColumn("_company", fold("company"))
+    days = keyed.where("_company IS NOT NULL AND date IS NOT NULL").groupBy("_company", "date")
+    days = days.agg(F.min("stage").alias("stage"), F.max("funds_raised_millions").alias("funds_raised_millions"))
+    by_date = Window.partitionBy("_company").orderBy("date")
+    until, since = by_date.rowsBetween(Window.unboundedPreceding, 0), by_date.rowsBetween(0, Window.unboundedFollowing)
+    gaps = ["stage", "funds_raised_millions"]
+    known = days.select("_company", "date", *(F.coalesce(F.last(c, True).over(until), F.first(c, True).over(since)).alias(f"_{c}") for c in gaps))
+    filled = keyed.join(known, ["_company", "date"], "left").withColumns({c: F.coalesce(c, f"_{c}") for c in gaps})
+    return filled.select(*clean.columns)
+
+
+def company_records(clean: DataFrame) -> DataFrame:
+    """One record for each company: what most of its reports say, what was last known, and its layoffs in all.
+
+    Industry, location and country are those on the most reports, the smallest
+    of equals.  Stage and funds are those of the latest date that has them,
+    undated reports counting as oldest.  Reports are counted by value and summed
+    by company before they meet, so no company is gathered row by row.
+    """
+    keyed = clean.where("company IS NOT NULL").withColumn("_company", fold("company"))
+    usual = ["industry", "location", "country"]
+    named = F.explode(F.array(*(F.struct(F.lit(c).alias("name"), F.col(c).alias("value")) for c in usual)))
+    counts = keyed.select("_company", named.alias("x")).where("x.value IS NOT NULL").groupBy("_company", "x").agg((-F.count("*")).alias("less"))
+    most = counts.groupBy("_company").agg(*(F.min(F.when(F.col("x.name") == c, F.struct("less", "x.value"))).getField("value").alias(c) for c in usual))
+    day = F.coalesce(F.unix_date("date"), F.lit(-(1 << 30)))
+    known = lambda c, sign: F.when(F.col(c).isNotNull(), F.struct((sign * day).alias("day"), F.col(c).alias("value")))
+    totals = keyed.groupBy("_company").agg(
+        F.min("company").alias("company"),
+        F.min(known("stage", -1)).getField("value").alias("stage"),
+        F.max(known("funds_raised_millions", 1)).getField("value").alias("funds_raised_millions"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.count("*").alias("row_count"),
+        F.sum("total_laid_off").alias("sum_of_layoffs"),
+    )
+    return totals.join(most, "_company", "left").select(
+        "company", *usual, "stage", "funds_raised_millions", "first_date", "last_date", "row_count", "sum_of_layoffs"
+    )
+
+
 def cleaning_steps(raw: DataFrame) -> DataFrame:
     """Rows before, affected by and after each step of the layoff cleaning, and the copies that survive it."""
     raw = raw.select(*LAYOFF_COLUMNS)
@@ -118,6 +170,16 @@ def company_typo_suggestions(spark: SparkSession, root: str) -> DataFrame:
     return typo_suggestions(cleaned(spark, root))
 
 
+def fill_funding_history(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned reports with stage and funds filled from the company's history."""
+    return filled_history(cleaned(spark, root))
+
+
+def company_master(spark: SparkSession, root: str) -> DataFrame:
+    """Write the company table and return it."""
+    return stage_copy(spark, company_records(cleaned(spark, root)), f"{workspace(spark, 'companies')}/company_master")
+
+
 def layoff_cleaning_report(spark: SparkSession, root: str) -> DataFrame:
     """What each step of the cleaning does to the raw feed."""
     return cleaning_steps(read_table(spark, root, "layoff_reports", balance=True))
@@ -180,3 +242,34 @@ UNION ALL SELECT 6, 'backfill_industry', uniq, filled, uniq FROM n
 UNION ALL SELECT 7, 'drop_unusable', uniq, uniq - clean, clean FROM n
 UNION ALL SELECT 8, 'remaining_copies', clean, clean - sets, clean FROM n
 """
+
+_SOURCE_SQL = "SELECT {pick} FROM days d WHERE d.k = r.k AND d.\"date\" {side} r.\"date\" AND d.{column} IS NOT NULL"
+
+
+def _known_sql(column: str) -> str:
+    before = _SOURCE_SQL.format(pick=f'arg_max(d.{column}, d."date")', side="<=", column=column)
+    after = _SOURCE_SQL.format(pick=f'arg_min(d.{column}, d."date")', side=">", column=column)
+    return f"coalesce(r.{column}, ({before}), ({after})) AS {column}"
+
+
+FILL_FUNDING_HISTORY_SQL = f"""
+WITH {CLEAN_LAYOFFS_CTE}, keyed AS (SELECT *, strip_accents(lower(company)) AS k FROM clean),
+days AS (SELECT k, "date", min(stage) AS stage, max(funds_raised_millions) AS funds_raised_millions FROM keyed GROUP BY ALL)
+SELECT company, location, industry, total_laid_off, percentage_laid_off, "date",
+       {_known_sql("stage")}, country, {_known_sql("funds_raised_millions")}
+FROM keyed r
+"""
+
+COMPANY_MASTER_SQL = f"""
+WITH {CLEAN_LAYOFFS_CTE}, keyed AS (
+  SELECT *, strip_accents(lower(company)) AS k, coalesce("date", DATE '0001-01-01') AS day FROM clean WHERE company IS NOT NULL
+), {", ".join(f"_{c} AS (SELECT k, {c} FROM keyed WHERE {c} IS NOT NULL GROUP BY k, {c} QUALIFY row_number() OVER (PARTITION BY k ORDER BY count(*) DESC, {c}) = 1)" for c in ("industry", "location", "country"))},
+_stage AS (SELECT k, stage FROM keyed WHERE stage IS NOT NULL QUALIFY row_number() OVER (PARTITION BY k ORDER BY day DESC, stage) = 1),
+_funds AS (SELECT k, funds_raised_millions FROM keyed WHERE funds_raised_millions IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY k ORDER BY day DESC, funds_raised_millions DESC) = 1),
+totals AS (SELECT k, min(company) AS company, min("date") AS first_date, max("date") AS last_date, count(*) AS row_count,
+                  CAST(sum(total_laid_off) AS BIGINT) AS sum_of_layoffs FROM keyed GROUP BY k)
+SELECT company, industry, location, country, stage, funds_raised_millions, first_date, last_date, row_count, sum_of_layoffs
+FROM totals LEFT JOIN _industry USING (k) LEFT JOIN _location USING (k) LEFT JOIN _country USING (k)
+LEFT JOIN _stage USING (k) LEFT JOIN _funds USING (k)
+"""

@@ -4,10 +4,10 @@ import os
 
 import pytest
 
-from tablekit.plans import companies, layoffs, maintenance, quality, records, staff
+from tablekit.plans import companies, labels, layoffs, maintenance, quality, records, staff
 from tests.compare import diff
 
-MODULES = [layoffs, companies, staff, records, maintenance, quality]
+MODULES = [layoffs, companies, labels, staff, records, maintenance, quality]
 CASES = [
     (m, name[: -len("_SQL")].lower())
     for m in MODULES
