@@ -64,13 +64,15 @@ def token_positions(spark: SparkSession, path: str) -> DataFrame:
     """Where each document's ids begin in the whole sequence: (doc_id, start, n_tokens, file, row).
 
     Reads no token pages.  The running sum is taken within each file, and the
-    files' totals (one row per file) give where each file begins.
+    files' totals (one row per file) give where each file begins.  Files follow
+    one another by their numbers, however many digits these have.
     """
     rows = spark.read.parquet(path).select(
         "doc_id", F.col("n_tokens").cast("long").alias("n_tokens"), F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row")
     )
     files = rows.groupBy("file").agg(F.sum("n_tokens").alias("total"))
-    before = F.sum("total").over(Window.orderBy("file")) - F.col("total")
+    number = F.regexp_extract("file", r"part-(\d+)", 1).cast("long")
+    before = F.sum("total").over(Window.orderBy(number, "file")) - F.col("total")
     inside = F.sum("n_tokens").over(Window.partitionBy("file").orderBy("row")) - F.col("n_tokens")
     return rows.withColumn("inside", inside).join(files.select("file", before.alias("before")), "file").select(
         "doc_id", (F.col("before") + F.col("inside")).alias("start"), "n_tokens", "file", "row"

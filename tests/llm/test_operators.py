@@ -1,7 +1,9 @@
 """Corpus operators against brute force, exact round trips and held-out accuracy, on small invented texts."""
 
 import hashlib
+import os
 import re
+import shutil
 import zlib
 from collections import Counter, defaultdict
 
@@ -332,3 +334,21 @@ def test_the_language_stage_carries_any_column(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score int, lang_pred string, place double")
     kept = stages.keep_known_languages(spark, docs, "")
     assert kept.columns == docs.columns and Counter(map(tuple, kept.collect())) == Counter(rows[:30])
+
+
+def test_clean_texts_without_a_language_are_kept(spark):
+    rows = [(k, text, None) for k, text, _ in spoken(5, 90)] + [(900, None, None)]
+    found = {r.doc_id: r for r in perplexity.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert all(found[k].kept for k in range(90)) and not found[900].kept
+
+
+def test_files_are_in_order_of_their_numbers(spark, scratch):
+    for number, doc in ((99999, 1), (100000, 2), (9, 0)):
+        rows = spark.createDataFrame([(doc, 10 + doc, [1])], "doc_id long, n_tokens int, ids array<int>")
+        path = f"{scratch}/one{doc}"
+        rows.coalesce(1).write.parquet(path)
+        part = next(name for name in os.listdir(path) if name.startswith("part-"))
+        os.makedirs(f"{scratch}/all", exist_ok=True)
+        shutil.copy(f"{path}/{part}", f"{scratch}/all/part-{number:05d}-x.parquet")
+    places = token_files.token_positions(spark, f"{scratch}/all").collect()
+    assert {r.doc_id: r.start for r in places} == {0: 0, 1: 10, 2: 21}
