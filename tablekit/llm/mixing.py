@@ -17,6 +17,8 @@ from tablekit.sources.tables import table_path
 SEED = 17
 # Weight of a source when none are given: its size to this power, which damps large sources.
 TEMPER = 0.5
+# Mean copies of a document at most; a few texts repeated more often would be learned by heart.
+MOST = 16.0
 
 
 def _uniform(*parts: Column) -> Column:
@@ -37,12 +39,13 @@ def poisson_steps(rate: Column) -> Column:
     return F.when(rate > 0, F.aggregate(F.sequence(F.lit(1), last), start, add, lambda state: state["steps"])).otherwise(F.array(F.lit(1.0)))
 
 
-def source_rates(docs: DataFrame, weights: dict[str, float] | None = None, epochs: float = 1.0) -> DataFrame:
+def source_rates(docs: DataFrame, weights: dict[str, float] | None = None, epochs: float = 1.0, most: float = MOST) -> DataFrame:
     """Mean copies of a document by source: (source, share, target, rate).
 
     Shares are of characters.  ``weights`` names the target weight of each
     source, and sources it leaves out get none; without it a source weighs its
-    size to the power ``TEMPER``.  The output is ``epochs`` times the input.
+    size to the power ``TEMPER``.  The output is ``epochs`` times the input, or
+    less where a source is so small that it would need a rate above ``most``.
     """
     sizes = docs.groupBy("source").agg(F.sum(F.length(F.coalesce("text", F.lit(""))) + F.lit(1)).cast("double").alias("size"))
     if weights is None:
@@ -55,7 +58,7 @@ def source_rates(docs: DataFrame, weights: dict[str, float] | None = None, epoch
     share = F.col("size") / F.sum("size").over(everywhere)
     target = F.col("weight") / F.nullif(F.sum("weight").over(everywhere), F.lit(0.0))
     return sizes.select(
-        "source", share.alias("share"), F.coalesce(target, F.lit(0.0)).alias("target"), F.coalesce(epochs * target / share, F.lit(0.0)).alias("rate")
+        "source", share.alias("share"), F.coalesce(target, F.lit(0.0)).alias("target"), F.least(F.coalesce(epochs * target / share, F.lit(0.0)), F.lit(float(most))).alias("rate")
     )
 
 

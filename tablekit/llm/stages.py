@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,15 @@ from tablekit.llm.packing import pack_documents
 from tablekit.llm.tokenizing import vocabulary
 
 
+def with_other_columns(docs: DataFrame, used: Sequence[str], operate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``operate`` on ``docs``, which needs the columns ``used``; all others travel in one column, so none of their names can clash."""
+    others = [name for name in docs.columns if name not in used]
+    if not others:
+        return operate(docs).select(*docs.columns)
+    found = operate(docs.select(*used, F.struct(*others).alias("others")))
+    return found.select(*(F.col("others").getField(name).alias(name) if name in others else name for name in docs.columns))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents without any language (no text, no letter)."""
     model = fit_on_sample(docs)
@@ -23,17 +34,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    return drop_exact_duplicates(docs)
+    return with_other_columns(docs, ["doc_id", "text"], drop_exact_duplicates)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of near copies, which have 80 % of their runs of words in common."""
-    return drop_near_duplicates(docs, 80)
+    return with_other_columns(docs, ["doc_id", "text"], lambda part: drop_near_duplicates(part, 80))
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat or drop documents so that large sources weigh less; as much text comes out as went in."""
-    return mix_sources(docs).select(*docs.columns)
+    return with_other_columns(docs, ["doc_id", "text", "source"], mix_sources)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

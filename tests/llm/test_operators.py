@@ -352,3 +352,21 @@ def test_files_are_in_order_of_their_numbers(spark, scratch):
         shutil.copy(f"{path}/{part}", f"{scratch}/all/part-{number:05d}-x.parquet")
     places = token_files.token_positions(spark, f"{scratch}/all").collect()
     assert {r.doc_id: r.start for r in places} == {0: 0, 1: 10, 2: 21}
+
+
+def test_stages_leave_clashing_columns_alone(spark):
+    from tablekit.llm import stages
+
+    names = ["score", "_steps", "_source", "_row", "_digest_of_row", "copy", "others", "digest"]
+    rows = [(k, text, lang, "web", *(f"{name} {k}" for name in names)) for k, text, lang in spoken(6, 40)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "lang", "source", *names])
+    for stage in (stages.keep_known_languages, stages.keep_first_copies, stages.keep_one_of_near_copies):
+        assert sorted(map(tuple, stage(spark, docs, "").collect())) == rows
+    mixed = stages.mix_to_targets(spark, docs, "")
+    assert mixed.columns == docs.columns and {tuple(r) for r in mixed.collect()} <= set(rows)
+
+
+def test_no_text_is_repeated_without_end(spark):
+    rows = [(k, "w" * 2000, "large") for k in range(3000)] + [(9000, "w" * 20, "tiny")]
+    rates = mixing.source_rates(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r.source: r.rate for r in rates.collect()}["tiny"] == mixing.MOST
