@@ -18,12 +18,12 @@ from collections.abc import Iterable
 from tokenizers import Tokenizer
 
 # Letters of ASCII and Latin-1 that no normalisation changes; runs of them are written so that most steps take a whole stretch of ASCII.
-_ANY_CASE = rb"(?:[A-Za-z]+|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+"
-_LOWER_CASE = rb"(?:[a-z]+|\xc3[\x9f-\xb6\xb8-\xbf])+"
+_ANY_CASE = rb"(?:[A-Za-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])(?:\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]|[A-Za-z]++)*+"
+_LOWER_CASE = rb"(?:[a-z]++|\xc3[\x9f-\xb6\xb8-\xbf])(?:\xc3[\x9f-\xb6\xb8-\xbf]|[a-z]++)*+"
 # ASCII punctuation without the apostrophe, behind which endings may begin.
 _MARKS = rb"[!-&(-/:-@\[-`{-~]"
 # A word of letters with marks alone behind it, such marks, or else all up to the next white space.
-_PIECES = rb"%s(?=%s*(?:[ \t-\r]|\Z))|%s+(?=[ \t-\r]|\Z)|"
+_PIECES = rb"%s(?=[ \t-\r]|%s*+(?:[ \t-\r]|\Z))|%s++(?=[ \t-\r]|\Z)|"
 _REST, _REST_WITH_SPACE = rb"[^ \t-\r]+", rb"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+"
 # Other white space could join the ASCII white space beside it, so such texts are encoded as a whole.
 _ODD_SPACE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200b\u2028\u2029\u202f\u205f\u2060\u3000\ufeff]")
