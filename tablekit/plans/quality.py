@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablekit.operators.keys import table_keys
 from tablekit.operators.quality import column_profile, constraint_violations
 from tablekit.sources.schemas import KEYS, MAX_LENGTHS, REQUIRED, SCHEMAS
 from tablekit.sources.tables import read_table, table_path
@@ -21,6 +22,7 @@ PROFILED_TABLES = [
     "pay_audit_log",
     "fiscal_status",
 ]
+KEYED_TABLES = [*PROFILED_TABLES, "earlier_profiles", "staff_intake"]
 
 
 def check_table_constraints(spark: SparkSession, root: str) -> DataFrame:
@@ -48,6 +50,11 @@ def profile_columns(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def find_table_keys(spark: SparkSession, root: str) -> DataFrame:
+    """The columns that could serve as a key of each table, as several are stored without a declared one."""
+    return reduce(DataFrame.unionByName, [table_keys(read_table(spark, root, t), t) for t in KEYED_TABLES])
+
+
 # --------------------------------------------------------------------------
 # DuckDB SQL stating what each report returns, generated from the declared schemas.
 # --------------------------------------------------------------------------
@@ -86,5 +93,32 @@ def _profile_sql() -> str:
     return "\nUNION ALL\n".join(parts)
 
 
+def _keys_sql() -> str:
+    """Group each table by every set of its columns, and keep the sets without repeats that hold no smaller one."""
+    parts = []
+    for t in KEYED_TABLES:
+        names = SCHEMAS[t].fieldNames()
+        bits = {c: 1 << (len(names) - 1 - k) for k, c in enumerate(names)}
+        in_key = " OR ".join(f'(g & {bit} = 0 AND "{c}" IS NULL)' for c, bit in bits.items())
+        listed = ", ".join(f"CASE WHEN g & {bit} = 0 THEN '{c}' END" for c, bit in bits.items())
+        columns = ", ".join(f'"{c}"' for c in names)
+        parts.append(
+            f"""SELECT '{t}' AS table_name, concat_ws(',', {listed}) AS key_columns,
+    (SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT {columns} FROM {t})) AS surplus_rows, null_rows
+FROM (
+    SELECT g, null_rows, list(g) OVER () AS all_keys
+    FROM (
+        SELECT g, CAST(count(*) FILTER (WHERE {in_key}) AS BIGINT) AS null_rows
+        FROM (SELECT {columns}, GROUPING_ID({columns}) AS g, count(*) AS n FROM (SELECT DISTINCT {columns} FROM {t}) GROUP BY CUBE ({columns}))
+        WHERE g < {(1 << len(names)) - 1}
+        GROUP BY g HAVING max(n) = 1
+    )
+)
+WHERE len(list_filter(all_keys, lambda k: k <> g AND k | g = k)) = 0"""
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
 CHECK_TABLE_CONSTRAINTS_SQL = _constraints_sql()
 PROFILE_COLUMNS_SQL = _profile_sql()
+FIND_TABLE_KEYS_SQL = _keys_sql()

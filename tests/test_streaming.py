@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tablekit.plans import layoffs, maintenance
 from tablekit.sources.tables import read_table
-from tablekit.streaming import layoff_stream, staff_stream
+from tablekit.streaming import industry_stream, layoff_stream, staff_stream
 from tests.compare import diff
 
 
@@ -145,3 +145,40 @@ def test_rows_stamped_after_the_mark_when_the_clock_steps_back(spark, root, scra
     staff_stream.ingest_pay_rows(spark, paths)
     rows = staff_stream.refresh_audit_log(spark, paths, read_table(spark, root, "pay_audit_log"))
     assert rows.count() == read_table(spark, root, "staff_pay").count()
+
+
+def test_industry_totals_after_late_reports_and_a_crash(spark, root, scratch, monkeypatch):
+    paths = layoff_stream.LayoffStreamPaths(f"{scratch}/in", f"{scratch}/stream")
+    reports = f"{root}/layoff_reports.parquet"
+    split_into(reports, paths.source, 3, range(1, 3))
+    layoff_stream.run_layoff_stream(spark, paths)
+    with monkeypatch.context() as broken:
+        broken.setattr(industry_stream, "save_mark", lambda *_: (_ for _ in ()).throw(RuntimeError("lost")))
+        with pytest.raises(RuntimeError):
+            industry_stream.refresh_industry_sums(spark, paths)
+    split_into(reports, paths.source, 3, range(0, 1))
+    layoff_stream.run_layoff_stream(spark, paths)
+    assert industry_stream.refresh_industry_sums(spark, paths)
+    assert industry_stream.refresh_industry_sums(spark, paths) == []
+    assert diff(industry_stream.stored_industry_totals(spark, paths), industry_stream.STREAM_INDUSTRY_TOTALS_SQL, root) is None
+
+
+def test_industry_totals_of_odd_rows_and_none(spark, data_dir, scratch):
+    odd = os.path.join(data_dir, "odd")
+    assert diff(industry_stream.stream_industry_totals(spark, odd), industry_stream.STREAM_INDUSTRY_TOTALS_SQL, odd) is None
+    os.makedirs(f"{scratch}/in")
+    paths = layoff_stream.LayoffStreamPaths(f"{scratch}/in", f"{scratch}/stream")
+    layoff_stream.run_layoff_stream(spark, paths)
+    assert industry_stream.refresh_industry_sums(spark, paths) == []
+    assert industry_stream.stored_industry_totals(spark, paths).count() == 0
+
+
+def test_total_to_date_with_unknown_counts(spark):
+    from datetime import date
+
+    days = [("Aero", date(2020, 1, 5), None), ("aero", date(2020, 3, 1), 4), ("Aero", date(2021, 3, 2), 5), (None, date(2021, 3, 2), 1)]
+    sums = [(name, level, str(day)[:size], n) for name, day, n in days for level, size in (("year", 4), ("month", 7), ("day", 10))]
+    rows = industry_stream.totals_to_date(spark.createDataFrame(sums, industry_stream.PERIOD_SCHEMA)).collect()
+    found = {(r.industry, r.period): r.total_to_date for r in rows}
+    aero = {"2020": 4, "2021": 9, "2020-01": None, "2020-03": 4, "2021-03": 9, "2020-01-05": None, "2020-03-01": 4, "2021-03-02": 9}
+    assert found == {("Aero", k): n for k, n in aero.items()} | {(None, k): 1 for k in ("2021", "2021-03", "2021-03-02")}
