@@ -11,7 +11,8 @@ Counts are kept by name, a 64-bit hash of the language and the words.  Tasks
 learn which phrases count from arrays of a fixed size: a phrase's slot holds
 the scan from which on it is frequent.  Phrases that share a slot may be
 counted without need, but a slot never changes once set, so this costs time
-and never alters a count.  A last scan spells out the frequent phrases.
+and never alters a count.  Each count keeps the first text that holds the
+phrase, and a last scan of those texts alone spells out each frequent phrase once.
 """
 
 from __future__ import annotations
@@ -45,8 +46,8 @@ SLICE_BYTES = 8 << 20
 
 _TABLE, _BREAKS = folded_bytes(BREAKS), np.zeros(256, bool)
 _BREAKS[list(BREAKS)] = True
-_COUNTS = "name long, since int, n long"
-_SPELLED = "name long, lang string, phrase string, parts array<long>, n long"
+_COUNTS = "name long, since int, n long, text_id long"
+_SPELLED = "name long, lang string, phrase string, parts array<long>, whole long, a long"
 
 
 class Phrases:
@@ -60,7 +61,10 @@ class Phrases:
         self.lang = np.repeat(langs.indices.to_numpy(), np.diff(first))
         own = np.array([int.from_bytes(hashlib.blake2b(x.encode(), digest_size=8).digest(), "little") for x in self.languages], np.uint64)
         # Words of one piece of one text have the same number.
-        piece = np.cumsum(_BREAKS[self.data])[self.starts] + np.repeat(np.arange(len(offsets) - 1), np.diff(first))
+        self.text = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
+        piece = np.cumsum(_BREAKS[self.data])[self.starts] + self.text
+        # All words of a language together count under its own name, like one more word.
+        self.language_names = (own & ~np.uint64(3)).view(np.int64)
         word = mix(hashes ^ own[self.lang]) if len(hashes) else hashes
         key, self.names, self.whole = word, [], []
         for size in range(1, LONGEST + 1):
@@ -85,13 +89,17 @@ def _unpacked(packed: bytes) -> np.ndarray:
 
 
 def _scan(texts: DataFrame, turn: int, shards: int, since: list[np.ndarray]) -> DataFrame:
-    """Count the phrases of one shard that are active in scan number ``turn``: name, scan from which on they count, n."""
+    """Count the phrases of one shard that are active in scan number ``turn``: name, scan from which on they count, n, first text."""
     packed = _packed(since)
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         since = _unpacked(packed)
         for batch in slices(batches, "text", SLICE_BYTES):
             found = Phrases(batch)
+            text_ids = batch.column("text_id").to_numpy()
+            if turn < shards:
+                total = np.bincount(found.lang, minlength=len(found.languages))
+                yield _counted(found.language_names, np.zeros(len(total), np.int32), total, np.zeros(len(total), np.int64))
             for size in range(1, LONGEST + 1):
                 start = np.zeros(len(found.names[size - 1]), np.int32)
                 active = found.whole[size - 1] & (turn < shards)
@@ -102,11 +110,16 @@ def _scan(texts: DataFrame, turn: int, shards: int, since: list[np.ndarray]) ->
                 places = np.flatnonzero(active)
                 names, at, n = np.unique(found.names[size - 1][places], return_index=True, return_counts=True)
                 if len(at):
-                    yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(start[places[at]]), pa.array(n, pa.int64())], ["name", "since", "n"])
+                    # Words need no spelling.
+                    yield _counted(names, start[places[at]], n, text_ids[found.text[places[at]]] if size > 1 else np.zeros(len(at), np.int64))
 
     return texts.mapInArrow(scan, _COUNTS)
 
 
+def _counted(names: np.ndarray, since: np.ndarray, n: np.ndarray, text_ids: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(names), pa.array(since), pa.array(n, pa.int64()), pa.array(text_ids)], ["name", "since", "n", "text_id"])
+
+
 def _note_frequent(frequent: DataFrame, since: list[np.ndarray], turn: int) -> bool:
     """Note in ``since`` the phrases of ``frequent`` (name); whether a longer phrase may now begin to count.
 
@@ -125,81 +138,79 @@ def _note_frequent(frequent: DataFrame, since: list[np.ndarray], turn: int) -> b
     return new
 
 
-def _spell(texts: DataFrame, since: list[np.ndarray]) -> DataFrame:
-    """Spell out the frequent phrases of two words or more, with the names of all phrases within them.
+def _spell(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """Spell out the phrases of two words or more in ``known`` (name, n, text_id), with the names of all phrases within them.
 
-    ``parts`` lists those names by length, then by place.  Rows without a name count the words of a language.
+    ``parts`` lists those names by length, then by place; ``whole`` is the name
+    under which the words of the language are counted.
     """
-    packed = _packed(since)
+    longer = known.where(F.col("name").bitwiseAND(F.lit(3)) > 0)
+    wanted = longer.groupBy("text_id").agg(F.collect_list(F.struct("name", "n")).alias("wanted"))
 
     def spell(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        since = _unpacked(packed)
-        done = [np.zeros(0, np.int64)] * LONGEST
         for batch in slices(batches, "text", SLICE_BYTES):
             found = Phrases(batch)
             langs = pa.array(found.languages, pa.string())
-            none = pa.nulls(len(langs), pa.string())
-            total = np.bincount(found.lang, minlength=len(langs))
-            yield _spelled(pa.nulls(len(langs), pa.int64()), langs, none, np.zeros((len(langs), 0), np.int64), total)
+            wanted, amounts = (x.to_numpy() for x in batch.column("wanted").flatten().flatten())
             for size in range(2, LONGEST + 1):
-                reached = found.frequent_since(size - 1, since) > 0
-                places = np.flatnonzero(found.whole[size - 1] & reached[:-1] & reached[1:] & (found.frequent_since(size, since) > 0))
-                names, at = np.unique(found.names[size - 1][places], return_index=True)
-                fresh = ~np.isin(names, done[size - 1], assume_unique=True)
-                names, at = names[fresh], places[at[fresh]]
-                done[size - 1] = np.append(done[size - 1], names)
+                chosen = wanted & 3 == size - 1
+                places = np.flatnonzero(found.whole[size - 1])
+                held, at = np.unique(found.names[size - 1][places], return_index=True)
+                names = wanted[chosen]
+                if not len(names):
+                    continue
+                at = places[at[np.searchsorted(held, names)]]
                 spans = zip(*(found.starts[at + k].tolist() for k in range(size)), strict=True)
                 ends = zip(*(found.ends[at + k].tolist() for k in range(size)), strict=True)
                 text = [b" ".join(found.data[a:b].tobytes() for a, b in zip(*x, strict=True)).lower() for x in zip(spans, ends, strict=True)]
                 parts = np.stack([found.names[part - 1][at + k] for part in range(1, size) for k in range(size - part + 1)], 1)
-                if len(at):
-                    yield _spelled(pa.array(names), langs.take(pa.array(found.lang[at])), pa.array(text, pa.binary()).cast(pa.string()), parts, np.zeros(len(at)))
+                offsets = pa.array(np.arange(len(parts) + 1, dtype=np.int32) * parts.shape[1])
+                lang = found.lang[at]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(names), langs.take(pa.array(lang)), pa.array(text, pa.binary()).cast(pa.string()),
+                        pa.ListArray.from_arrays(offsets, pa.array(parts.ravel())), pa.array(found.language_names[lang]), pa.array(amounts[chosen]),
+                    ],
+                    ["name", "lang", "phrase", "parts", "whole", "a"],
+                )
 
-    return texts.mapInArrow(spell, _SPELLED)
-
-
-def _spelled(names: pa.Array, langs: pa.Array, text: pa.Array, parts: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-    offsets = pa.array(np.arange(len(parts) + 1, dtype=np.int32) * parts.shape[1])
-    return pa.RecordBatch.from_arrays(
-        [names, langs, text, pa.ListArray.from_arrays(offsets, pa.array(parts.ravel())), pa.array(n.astype(np.int64))],
-        ["name", "lang", "phrase", "parts", "n"],
-    )
+    return texts.join(wanted, "text_id").select("lang", "text", "wanted").mapInArrow(spell, _SPELLED)
 
 
 def count_phrases(docs: DataFrame, least: int = LEAST_COUNT, shards: int = SHARDS, slots: int = SLOTS) -> tuple[DataFrame, DataFrame]:
     """Exact counts of all phrases of one to four words that occur at least ``least`` times in a language.
 
-    Returns two tables: (name, n), and the spelling of the longer phrases as
-    ``_spell`` gives it, in which a phrase may be repeated and rare ones may be left.
+    Returns two tables: (name, n), in which each language also has a row for all
+    its words, and the longer phrases as ``_spell`` gives them.
     """
     spark, base = docs.sparkSession, workspace(docs.sparkSession, "phrases")
     (
         balance_input(docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), F.col("text").cast("binary").alias("text")))
         .where("text IS NOT NULL")
-        .withColumn("shard", F.monotonically_increasing_id() % shards)
+        .withColumn("text_id", F.monotonically_increasing_id()).withColumn("shard", F.col("text_id") % shards)
         .write.partitionBy("shard").option("compression", "zstd").parquet(f"{base}/texts")
     )
-    texts = spark.read.schema("lang string, text binary, shard int").parquet(f"{base}/texts")
+    texts = spark.read.schema("lang string, text binary, text_id long, shard int").parquet(f"{base}/texts")
     since = [np.zeros(slots, np.uint8) for _ in range(LONGEST)]
     changed, ended = -1, []
     unfinished = spark.createDataFrame([], _COUNTS)
     for turn in count():
         found = _scan(texts.where(F.col("shard") == turn % shards).drop("shard"), turn, shards, since)
-        total = found.union(unfinished).groupBy("name", "since").agg(F.sum("n").alias("n"))
+        total = found.union(unfinished).groupBy("name", "since").agg(F.sum("n").alias("n"), F.min("text_id").alias("text_id"))
         over = F.col("since") + shards - 1 <= turn
-        write_table(total.where(~over | (F.col("n") >= least)).select("name", "since", "n"), f"{base}/counts/{turn}")
+        write_table(total.where(~over | (F.col("n") >= least)).select("name", "since", "n", "text_id"), f"{base}/counts/{turn}")
         counts = spark.read.schema(_COUNTS).parquet(f"{base}/counts/{turn}")
         unfinished = counts.where(~over)
-        ended.append(counts.where(over).select("name", "n"))
+        ended.append(counts.where(over).select("name", "n", "text_id"))
         if _note_frequent(counts.where(F.col("n") >= least), since, turn):
             changed = turn
         if turn - changed >= shards:
             break
-    write_table(_spell(texts.drop("shard"), since), f"{base}/spelled")
     known = ended[0]
     for part in ended[1:]:
         known = known.union(part)
-    return known, spark.read.schema(_SPELLED).parquet(f"{base}/spelled")
+    write_table(_spell(texts.drop("shard"), known), f"{base}/spelled")
+    return known.drop("text_id"), spark.read.schema(_SPELLED).parquet(f"{base}/spelled")
 
 
 def mine_collocations(docs: DataFrame, least: int = LEAST_COUNT, absorbed: int = ABSORBED, best: int = BEST, shards: int = SHARDS) -> DataFrame:
@@ -215,13 +226,7 @@ def mine_collocations(docs: DataFrame, least: int = LEAST_COUNT, absorbed: int =
     Null languages count as ``und``, null texts as empty, and repeated rows each
     time.  Other columns are ignored; an empty table gives no rows.
     """
-    known, spelled = count_phrases(docs, least, shards)
-    once = spelled.where("name IS NOT NULL").select("name", "lang", "phrase", "parts").distinct()
-    phrases = once.join(known.withColumnRenamed("n", "a"), "name").select("name", "lang", "phrase", "parts", "a")
-    path = f"{workspace(docs.sparkSession, 'phrases')}/known"
-    write_table(phrases, path)
-    phrases = docs.sparkSession.read.schema(phrases.schema).parquet(path)
-
+    known, phrases = count_phrases(docs, least, shards)
     size = F.col("name").bitwiseAND(F.lit(3)) + 1
     # The parts begin with the single words, which no longer phrase absorbs.
     longer = phrases.where(size > 2).select(F.explode(F.slice("parts", size.cast("int") + 1, 99)).alias("name"), "a")
@@ -234,21 +239,21 @@ def mine_collocations(docs: DataFrame, least: int = LEAST_COUNT, absorbed: int =
         part = lambda length, place: F.col("parts")[sum(size - x + 1 for x in range(1, length)) + place]
         return F.array(*(F.struct(F.lit(k).alias("k"), part(k, 0).alias("left"), part(size - k, k).alias("right")) for k in range(1, size)))
 
-    cut = free.select("name", "lang", "phrase", "a", F.explode(F.when(size == 2, cuts(2)).when(size == 3, cuts(3)).otherwise(cuts(4))).alias("cut"))
+    cut = free.select("name", "a", F.explode(F.when(size == 2, cuts(2)).when(size == 3, cuts(3)).otherwise(cuts(4))).alias("cut"))
     side = lambda name, n: known.select(F.col("name").alias(name), F.col("n").alias(n))
     found = (
-        cut.select("name", "lang", "phrase", "a", "cut.*").join(side("left", "l"), "left").join(side("right", "r"), "right")
+        cut.select("name", "a", "cut.*").join(side("left", "l"), "left").join(side("right", "r"), "right")
         .withColumn("score", F.expr("CAST(a AS DECIMAL(20, 0)) * 2000000 div (CAST(l AS DECIMAL(20, 0)) + r)"))
-        .groupBy("name", "lang", "phrase", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("weakest"))
-        .select("lang", "phrase", "a", "weakest.l", "weakest.r", "weakest.score")
+        .groupBy("name").agg(F.min(F.struct("score", "k", "l", "r")).alias("weakest"))
+        .join(phrases.select("name", "lang", "phrase", "whole", "a"), "name")
+        .select("lang", "phrase", "whole", "a", "weakest.l", "weakest.r", "weakest.score")
     )
     order = [F.desc("score"), F.desc("a"), "phrase"]
     # The best of each part first, so that no language is sorted whole in one task.
     part = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(64))).orderBy(*order)
     found = found.withColumn("rank", F.row_number().over(part)).where(F.col("rank") <= best)
     found = found.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("long")).where(F.col("rank") <= best)
-    total = spelled.where("name IS NULL").groupBy("lang").agg(F.sum("n").alias("n"))
-    return found.join(total, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    return found.join(side("whole", "n"), "whole").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
 def corpus_collocations(spark: SparkSession, root: str) -> DataFrame:

@@ -112,6 +112,12 @@ def test_phrases_that_share_slots_are_counted_once_in_each_shard(docs):
     assert read(16) == read(1 << 20)
 
 
+def test_each_frequent_phrase_is_spelled_once(docs):
+    known, spelled = collocations.count_phrases(docs.repartition(4), 3)
+    longer = sorted((name, n) for name, n in known.collect() if name & 3)
+    assert longer and longer == sorted((row.name, row.a) for row in spelled.select("name", "a").collect())
+
+
 def test_no_phrases_in_an_empty_table(docs):
     assert collocations.mine_collocations(docs.limit(0)).count() == 0
     assert collocations.mine_collocations(docs.where("doc_id = 100")).count() == 0
