@@ -97,3 +97,10 @@ def test_row_origin_is_stable_across_reads(spark, data_dir, small_cells):
     second = tables.read_table_with_origin(spark, root, "staff_pay")
     assert Counter(map(tuple, first.collect())) == Counter(map(tuple, second.collect()))
     assert first.select("_origin").distinct().count() > 1
+
+
+def test_a_larger_table_is_spread_over_more_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_A_TASK", 100)
+    spark.range(2000).selectExpr("CAST(id AS INT) AS employee_id").coalesce(1).write.parquet(f"{scratch}/staff_pay.parquet")
+    for read in (tables.read_table, tables.read_table_with_origin):
+        assert read(spark, scratch, "staff_pay", balance=True).rdd.getNumPartitions() == 20
