@@ -104,3 +104,9 @@ def test_a_larger_table_is_spread_over_more_tasks(spark, scratch, monkeypatch):
     spark.range(2000).selectExpr("CAST(id AS INT) AS employee_id").coalesce(1).write.parquet(f"{scratch}/staff_pay.parquet")
     for read in (tables.read_table, tables.read_table_with_origin):
         assert read(spark, scratch, "staff_pay", balance=True).rdd.getNumPartitions() == 20
+
+
+def test_numbering_copies_shuffles_each_row_once(spark, data_dir, capsys):
+    layoffs.number_layoff_copies(spark, os.path.join(data_dir, "sf0.01")).explain()
+    # The cells by place, the cells by group, and the rows.
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 3
