@@ -5,8 +5,10 @@ smallest keys are of interest: those that are no longer one without any of
 their columns.  The search tests the smallest and the largest sets in turn:
 whatever holds a key is one, and no part of a set with repeated values is, so
 few sets in between are left to test.  Of the small sets, a sketch of their
-distinct values rules out most in one pass that shuffles only sketches;
-grouping the rows decides on the rest.
+distinct values rules out most in one pass that shuffles only sketches.
+Grouping decides on the rest.  What is grouped are 128-bit names of the values,
+first only those in a small part of the range of names: a set with repeats
+there is no key, and only sets without any are grouped in full.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablekit.operators.numbering import value_name
 from tablekit.sources.tables import checkpointed
 
 # Sketches of 2^12 registers have a standard error of 1.6 %.  A set whose estimate lies more than twelve of
@@ -25,33 +28,39 @@ SKETCH_BITS = 12
 LEAST_DISTINCT = 0.8
 # Column sets looked at in one job: bounds the sketches of a task, and how often a row is sent for grouping.
 SETS_A_JOB = 36
+# Parts of the range of names that are searched for repeats in turn, each as one part in so many; the last is the whole.
+SHARES = (1024, 32, 1)
+# A part is searched on its own if it holds about this many rows.
+LEAST_ROWS = 10_000
 
 
 def _batches(sets: Sequence[tuple[int, ...]]) -> Iterator[Sequence[tuple[int, ...]]]:
     return (sets[k : k + SETS_A_JOB] for k in range(0, len(sets), SETS_A_JOB))
 
 
-def _value(columns: Sequence[int]) -> Column:
-    """Hash of the values of some columns; their numbers keep NULLs in different columns apart."""
-    return F.xxhash64(*[part for c in columns for part in (F.lit(c), F.col(f"c{c}"))])
+def _name(columns: Sequence[int]) -> dict[str, Column]:
+    return value_name([f"c{c}" for c in columns], "v")
 
 
 def _likely(rows: DataFrame, total: int, sets: Sequence[tuple[int, ...]]) -> list[tuple[int, ...]]:
     """The sets that have about as many distinct values as there are rows."""
-    sketches = [F.hll_sketch_estimate(F.hll_sketch_agg(_value(s), F.lit(SKETCH_BITS))) for s in sets]
+    sketches = [F.hll_sketch_estimate(F.hll_sketch_agg(_name(s)["v1"], F.lit(SKETCH_BITS))) for s in sets]
     estimates = rows.agg(*[x.alias(f"e{k}") for k, x in enumerate(sketches)]).first()
     return [s for s, estimate in zip(sets, estimates, strict=True) if (estimate or 0) >= LEAST_DISTINCT * total]
 
 
-def _repeating(rows: DataFrame, sets: Sequence[tuple[int, ...]]) -> set[tuple[int, ...]]:
-    """The sets in which two rows agree, by one grouping for all of them."""
-    used = sorted({c for s in sets for c in s})
-    grouped = rows.groupingSets([[F.col(f"c{c}") for c in s] for s in sets], *[F.col(f"c{c}") for c in used])
-    # One bit for each column, the last one lowest; it is set where the column is not part of the grouping.
-    counts = grouped.agg(F.grouping_id().alias("_left_out"), F.count(F.lit(1)).alias("_rows"))
-    found = {r[0] for r in counts.where("_rows > 1").select("_left_out").distinct().collect()}
-    bits = {c: 1 << (len(used) - 1 - k) for k, c in enumerate(used)}
-    return {s for s in sets if sum(bits[c] for c in used if c not in s) in found}
+def _repeating(rows: DataFrame, total: int, sets: Sequence[tuple[int, ...]]) -> set[tuple[int, ...]]:
+    """The sets in which two rows agree, by one grouping for all sets that are still open."""
+    found: set[tuple[int, ...]] = set()
+    for share in SHARES:
+        left = [s for s in sets if s not in found]
+        if not left or share > 1 and total < share * LEAST_ROWS:
+            continue
+        names = [F.struct(F.lit(k).alias("set"), *[x.alias(n) for n, x in _name(s).items()]) for k, s in enumerate(left)]
+        named = rows.select(F.inline(F.array(*names))).where(F.pmod("v1", F.lit(share)) == 0)
+        repeated = named.groupBy("set", "v1", "v2").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+        found |= {left[r[0]] for r in repeated.select("set").distinct().collect()}
+    return found
 
 
 def smallest_keys(rows: DataFrame, total: int) -> list[tuple[int, ...]]:
@@ -66,7 +75,7 @@ def smallest_keys(rows: DataFrame, total: int) -> list[tuple[int, ...]]:
             open_sets = [s for s in batch if not any(set(k) <= set(s) for k in keys) and not any(set(s) <= set(o) for o in others)]
             # Large sets are seldom far from unique, so a sketch would tell little.
             likely = _likely(rows, total, open_sets) if open_sets and small else open_sets
-            repeating = _repeating(rows, likely) if likely else set()
+            repeating = _repeating(rows, total, likely) if likely else set()
             found = [s for s in likely if s not in repeating]
             keys += found
             others += [s for s in open_sets if s not in set(found)]
