@@ -182,7 +182,7 @@ def company_master(spark: SparkSession, root: str) -> DataFrame:
 
 def layoff_cleaning_report(spark: SparkSession, root: str) -> DataFrame:
     """What each step of the cleaning does to the raw feed."""
-    return cleaning_steps(read_table(spark, root, "layoff_reports", balance=True))
+    return cleaning_steps(read_table(spark, root, "layoff_reports"))
 
 
 # --------------------------------------------------------------------------

@@ -8,6 +8,7 @@ from tablekit.operators.numbering import assign_ids
 from tablekit.operators.ranking import dense_rank_within, global_ranks
 from tablekit.plans import layoffs
 from tablekit.plans.layoffs import clean_layoff_rows, rank_company_years
+from tablekit.sources import tables
 from tablekit.sources.schemas import LAYOFF_REPORTS, STAFF_PAY
 
 
@@ -56,3 +57,12 @@ def test_largest_percentage_ignores_accents(spark):
     assert largest("é", "f", None) == "f"
     assert largest("e", "É", "E") == "É"
     assert largest(None) is None
+
+
+def test_copies_are_removed_by_more_tasks_in_a_larger_table(spark, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_A_TASK", 50)
+    rows = [("Alder" if k % 2 else "alder", k % 7 if k < 600 else k, None) for k in range(1000)]
+    found = deduplicate(spark.createDataFrame(rows, "company string, total int, note string"))
+    assert found.rdd.getNumPartitions() == 20
+    want = [("Alder", k, None) for k in range(7)] + [("Alder" if k % 2 else "alder", k, None) for k in range(600, 1000)]
+    assert sorted(map(tuple, found.collect()), key=lambda r: r[1]) == want
