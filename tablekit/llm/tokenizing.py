@@ -31,6 +31,8 @@ _ODD_SPACE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200b\u2028\u2029
 _WHOLE = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
 # Words remembered by one worker process.
 MEMORY = 500_000
+# Text that is split into words at once; the words take many times as much memory.
+GROUP_BYTES = 256 << 10
 
 
 def vocabulary(name: str, folder: str | None = None) -> str:
@@ -74,12 +76,11 @@ class Encoder:
         self.known.update(zip(others, self._ids(plain), strict=True))
         self.known.update((piece, None) for piece, text in zip(others, plain, strict=True) if _ODD_SPACE.search(text))
 
-    def __call__(self, texts: list[bytes | None]) -> list[bytes]:
-        """Ids of each text; null counts as empty."""
-        pieces = [self.split(self.fold(text or b"")) for text in texts]
+    def _encode(self, texts: list[bytes]) -> list[bytes]:
+        pieces = [self.split(self.fold(text)) for text in texts]
         if len(self.known) > MEMORY:
             self.known.clear()
-        self._learn(set().union(*pieces) - self.known.keys())
+        self._learn(set().union(*pieces).difference(self.known))
         out = []
         for text, parts in zip(texts, pieces, strict=True):
             try:
@@ -88,6 +89,17 @@ class Encoder:
                 out.append(self._ids([text.decode()])[0])
         return out
 
+    def __call__(self, texts: list[bytes | None]) -> list[bytes]:
+        """Ids of each text; null counts as empty."""
+        out, group, size = [], [], 0
+        for text in texts:
+            group.append(text or b"")
+            size += len(group[-1])
+            if size >= GROUP_BYTES:
+                out += self._encode(group)
+                group, size = [], 0
+        return out + self._encode(group)
+
 
 _encoders: dict[tuple[int, bool], Encoder] = {}
 

@@ -158,6 +158,15 @@ def test_remembered_words_encode_as_whole_texts(name, keep_space):
     assert encode([t.encode() for t in texts]) == [np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
 
 
+def test_few_words_are_learned_at_once(monkeypatch):
+    encode, learned = Encoder(vocabulary("word_bpe_49k.json"), False), []
+    learn = encode._learn
+    monkeypatch.setattr(encode, "_learn", lambda pieces: (learned.append(len(pieces)), learn(pieces)))
+    texts = [" ".join(f"w{k}" for k in range(n, n + 1000)).encode() for n in range(0, 200_000, 1000)]
+    assert len(encode([*texts, None])) == 201
+    assert sum(learned) == 200_000 and max(learned) < 60_000
+
+
 def test_token_files_round_trip(spark, docs, texts, empty, scratch):
     tokenizer = Tokenizer.from_str(vocabulary("byte_bpe_50k.json"))
     token_files.write_token_files(docs, f"{scratch}/ids", vocabulary("byte_bpe_50k.json"))
