@@ -231,6 +231,24 @@ def test_quality_counts_and_bands(spark, empty):
     assert perplexity.judge_quality(empty).count() == 0
 
 
+def test_words_in_random_order_are_rejected(spark):
+    # Made-up language in which each word has three successors.
+    rng = np.random.default_rng(11)
+    vocab = ["".join(rng.choice(list("abdegiklmnorstu"), 5)) for _ in range(300)]
+    rows = []
+    for k in range(200):
+        at = [int(rng.integers(300))]
+        while len(at) < 150:
+            at.append((at[-1] * 7 + int(rng.integers(3))) % 300)
+        rows.append((k, " ".join(vocab[i] for i in at), "aa"))
+    rows += [(1000 + k, " ".join(rng.permutation(rows[k][1].split())), "aa") for k in range(5)]
+    found = {r.doc_id: r for r in perplexity.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert sum(found[k].kept for k in range(200)) > 195
+    for k in range(5):
+        assert found[1000 + k].perplexity == pytest.approx(found[k].perplexity) and found[1000 + k].word_perplexity > 5 * found[k].word_perplexity
+        assert not found[1000 + k].kept and not found[1000 + k].base_failed
+
+
 def test_smoothed_probabilities_sum_to_one():
     keys, _ = perplexity.ngram_keys([text.encode() for _, t, _ in spoken(7, 9) for text in t.split()])
     model = perplexity.Smoothed(*np.unique(keys, return_counts=True))
