@@ -9,10 +9,10 @@ their punctuation, once for all its variants.
 
 from __future__ import annotations
 
-import json
 import os
 import re
 from array import array
+from codecs import charmap_decode
 from collections.abc import Iterable
 
 from tokenizers import Tokenizer
@@ -27,8 +27,9 @@ _PIECES = rb"%s(?=[ \t-\r]|%s*+(?:[ \t-\r]|\Z))|%s++(?=[ \t-\r]|\Z)|"
 _REST, _REST_WITH_SPACE = rb"[^ \t-\r]+", rb"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+"
 # Other white space could join the ASCII white space beside it, so such texts are encoded as a whole.
 _ODD_SPACE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200b\u2028\u2029\u202f\u205f\u2060\u3000\ufeff]")
-# What replaces the splitting rules for a word of letters alone.
-_WHOLE = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+# The characters that stand for the 256 bytes in byte-level vocabularies: printable Latin-1 for itself, the rest from U+0100 on.
+_PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_SHOWN = "".join(chr(b if b in _PRINTED else 256 + sum(x not in _PRINTED for x in range(b))) for b in range(256))
 # Words remembered by one worker process.
 MEMORY = 500_000
 # Text that is split into words at once; the words take many times as much memory.
@@ -54,24 +55,29 @@ class Encoder:
     def __init__(self, model: str, keep_space: bool):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(model)
-        self.letters = Tokenizer.from_str(json.dumps(json.loads(model) | {"normalizer": None, "pre_tokenizer": _WHOLE}))
-        self.tokenizer.encode_special_tokens = self.letters.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = True
+        self.merge = self.tokenizer.model.tokenize
         letters, rest = (b" ?" + _ANY_CASE, _REST_WITH_SPACE) if keep_space else (_LOWER_CASE, _REST)
         self.word = re.compile(letters).fullmatch
         self.split = re.compile(_PIECES % (letters, _MARKS, _MARKS) + rest).findall
         self.fold = bytes if keep_space else bytes.lower
         self.known: dict[bytes, bytes | None] = {}
 
-    def _ids(self, texts: list[str], tokenizer: Tokenizer | None = None) -> list[bytes]:
-        found = (tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", x.ids).tobytes() for x in found]
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _word_ids(self, word: bytes) -> bytes:
+        """Ids of a word of letters alone, which no rule changes or splits, so only the vocabulary's merges are left to do."""
+        return array("I", [x.id for x in self.merge(charmap_decode(word, "strict", _SHOWN)[0])]).tobytes()
 
     def _learn(self, pieces: Iterable[bytes]) -> None:
         """Remember the ids of new pieces; None for those with other white space."""
-        words, others = [], []
+        others = []
         for piece in pieces:
-            (words if self.word(piece) else others).append(piece)
-        self.known.update(zip(words, self._ids([x.decode() for x in words], self.letters), strict=True))
+            if self.word(piece):
+                self.known[piece] = self._word_ids(piece)
+            else:
+                others.append(piece)
         plain = [piece.decode() for piece in others]
         self.known.update(zip(others, self._ids(plain), strict=True))
         self.known.update((piece, None) for piece, text in zip(others, plain, strict=True) if _ODD_SPACE.search(text))
