@@ -60,10 +60,11 @@ def document_frequencies(tokens: DataFrame) -> dict[int, int]:
         total = np.zeros(0, np.int64)
         for batch in batches:
             for ids in batch.column("ids").to_pylist():
-                found = np.bincount(np.frombuffer(ids, "<u4"), minlength=len(total)) > 0
-                if len(found) > len(total):
-                    total = np.pad(total, (0, len(found) - len(total)))
-                total[: len(found)] += found
+                terms = np.frombuffer(ids, "<u4")
+                missing = int(terms.max(initial=0)) + 1 - len(total)
+                if missing > 0:
+                    total = np.pad(total, (0, missing))
+                total[terms] += 1  # once for each distinct id
         held = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], ["id", "docs"])
 
@@ -84,11 +85,15 @@ def places(ids: list[np.ndarray], ties: np.ndarray, rarity: np.ndarray, mean: fl
     """Where each document stands in the order by content: its drawn terms, then ``ties``, as bytes that sort."""
     docs, terms, weights = term_weights(ids, rarity, mean)
     chance = ((mix(np.arange(1, len(rarity) + 1, dtype=np.uint64)) >> np.uint64(11)) + np.uint64(1)) / 2.0**53
-    order = np.lexsort((-np.log(chance[terms]) / weights, docs))
-    first = np.searchsorted(docs, np.arange(len(ids) + 1))
-    drawn = first[:-1, None] + np.arange(PLACE_TERMS)
+    waits = -np.log(chance)[terms] / weights
+    _, first, sizes = np.unique(docs, return_index=True, return_counts=True)
     key = np.zeros((len(ids), PLACE_TERMS + 1), ">u4")
-    key[:, :-1] = np.where(drawn < first[1:, None], terms[order[np.minimum(drawn, len(terms) - 1)]] + 1, 0)
+    for k in range(PLACE_TERMS):  # the least that is left of each document
+        least = np.repeat(np.minimum.reduceat(waits, first), sizes)
+        at = np.flatnonzero((waits == least) & (waits < np.inf))
+        at = at[np.unique(docs[at], return_index=True)[1]]
+        key[docs[at], k] = terms[at] + 1
+        waits[at] = np.inf
     key[:, -1] = ties
     return key.view(f"S{key.shape[1] * 4}").ravel()
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tablekit.llm import exact_dedup, language_id, licenses, minhash_dedup, mixing, packing, perplexity, substring_dedup, suffix_dedup, token_files
+from tablekit.llm.arrays import mix
 from tablekit.llm.components import connected
 from tablekit.llm.tokenizing import Encoder, vocabulary
 
@@ -167,6 +168,22 @@ def test_few_words_are_learned_at_once(monkeypatch):
     assert sum(learned) == 200_000 and max(learned) < 60_000
 
 
+def test_documents_are_counted_once_for_each_id(spark):
+    rows = [(bytes(np.array(ids, "<u4")),) for ids in ([5, 5, 2], [2], [70_000, 5, 70_000, 2])]
+    assert packing.document_frequencies(spark.createDataFrame(rows, "ids binary")) == {2: 3, 5: 2, 70_000: 1}
+
+
+def test_documents_are_placed_by_their_least_waits():
+    rng = np.random.default_rng(3)
+    ids, rarity = [rng.integers(0, 40, n).astype("<u4") for n in (1, 2, 3, 50, 200)], np.linspace(0.1, 4, 40)
+    docs, terms, weights = packing.term_weights(ids, rarity, 50.0)
+    chance = ((mix(np.arange(1, 41, dtype=np.uint64)) >> np.uint64(11)) + np.uint64(1)) / 2.0**53
+    for doc, place in enumerate(packing.places(ids, np.arange(5), rarity, 50.0)):
+        own = sorted((-np.log(chance[t]) / w, t) for d, t, w in zip(docs, terms, weights, strict=True) if d == doc)
+        drawn = [t + 1 for _, t in own[: packing.PLACE_TERMS]]
+        assert place.ljust(20, b"\0") == np.array([*drawn, *[0] * (packing.PLACE_TERMS - len(drawn)), doc], ">u4").tobytes()
+
+
 @pytest.mark.parametrize("name,keep_space", [("word_bpe_49k.json", False), ("byte_bpe_50k.json", True)])
 def test_plain_words_need_only_merges(monkeypatch, name, keep_space):
     tokenizer, encode, others = Tokenizer.from_str(vocabulary(name)), Encoder(vocabulary(name), keep_space), []
