@@ -10,7 +10,7 @@ from tablekit.functions.text import fold
 from tablekit.operators.clean import backfill_by_key, blank_to_null, copy_keys, deduplicate, drop_unusable_rows, trim_columns
 from tablekit.plans.layoffs import CLEAN_LAYOFFS_CTE, DEDUP_LAYOFFS_SQL, MEASURES, cleaned, standardize_labels
 from tablekit.sources.schemas import LAYOFF_COLUMNS
-from tablekit.sources.tables import checkpointed, read_table, stage_copy, workspace
+from tablekit.sources.tables import checkpointed, read_table, stage_copy, task_count, workspace
 
 
 def layoff_rounds(clean: DataFrame) -> DataFrame:
@@ -144,7 +144,8 @@ def cleaning_steps(raw: DataFrame) -> DataFrame:
     missing = filled.where("industry IS NULL").count()
     clean = drop_unusable_rows(filled, MEASURES)
     left = clean.count()
-    groups = copy_keys(clean).select(*[f"_k{k}" for k in range(len(LAYOFF_COLUMNS))]).distinct().count()
+    keys = [f"_k{k}" for k in range(len(LAYOFF_COLUMNS))]
+    groups = copy_keys(clean).select(*keys).repartition(task_count(clean, left), *keys).distinct().count()
     total, rows = raw.count(), first["rows"]
     steps = [
         ("deduplicate", total, total - rows, rows),

@@ -6,7 +6,7 @@ from tablekit.operators.clean import deduplicate
 from tablekit.operators.mutate import delete_violations, delete_where, guarded_delete, update_where
 from tablekit.operators.numbering import assign_ids
 from tablekit.operators.ranking import dense_rank_within, global_ranks
-from tablekit.plans import layoffs
+from tablekit.plans import companies, layoffs
 from tablekit.plans.layoffs import clean_layoff_rows, rank_company_years
 from tablekit.sources import tables
 from tablekit.sources.schemas import LAYOFF_REPORTS, STAFF_PAY
@@ -66,3 +66,12 @@ def test_copies_are_removed_by_more_tasks_in_a_larger_table(spark, monkeypatch):
     assert found.rdd.getNumPartitions() == 20
     want = [("Alder", k, None) for k in range(7)] + [("Alder" if k % 2 else "alder", k, None) for k in range(600, 1000)]
     assert sorted(map(tuple, found.collect()), key=lambda r: r[1]) == want
+
+
+def test_surviving_copies_are_counted_by_as_many_tasks_as_the_rows_ask_for(spark, monkeypatch):
+    asked = []
+    monkeypatch.setattr(companies, "task_count", lambda df, rows: asked.append(rows) or 3)
+    schema = "company string, location string, industry string, total_laid_off int, percentage_laid_off string, date string, stage string, country string, funds_raised_millions int"
+    rows = [(name, "Oslo", "Retail", 5, None, "1/2/2022", "Seed", "Norway", 1) for name in ("Alder", " Alder", "Birch")]
+    steps = companies.cleaning_steps(spark.createDataFrame(rows, schema)).orderBy("step_no").collect()
+    assert asked == [3] and tuple(steps[-1])[1:] == ("remaining_copies", 3, 1, 3)
